@@ -2,7 +2,8 @@
 
 Each statement lives in ``sql/<job name>.sql`` beside the plans and reads the
 input tables as views under their own names. ``{sessions}`` stands for the
-shared sessionization prefix in ``sql/_hit_sessions.sql``.
+shared sessionization prefix, ``{typed}`` for typed raw rows and
+``{typed_dates}`` for raw rows with parsed dates.
 """
 
 from __future__ import annotations
@@ -12,10 +13,16 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+# Placeholders for shared WITH prefixes.
+PREFIXES = {"sessions": "_hit_sessions.sql", "typed": "_typed_raw.sql",
+            "typed_dates": "_typed_dates.sql"}
+
+
 def statement(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{sessions}" in text:
-        text = text.replace("{sessions}", (SQL_DIR / "_hit_sessions.sql").read_text())
+    for key, prefix in PREFIXES.items():
+        if "{" + key + "}" in text:
+            text = text.replace("{" + key + "}", (SQL_DIR / prefix).read_text())
     return text
 
 
