@@ -15,7 +15,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Placeholders for shared WITH prefixes.
 PREFIXES = {"sessions": "_hit_sessions.sql", "typed": "_typed_raw.sql",
-            "typed_dates": "_typed_dates.sql"}
+            "typed_dates": "_typed_dates.sql", "landing": "_landing_docs.sql"}
 
 
 def statement(name: str) -> str:

@@ -27,23 +27,22 @@ def _local_path(uri: str) -> str:
     return re.sub(_SCHEME, "", uri).rstrip("/") or "/"
 
 
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if re.match(r"^file:", root) or root.startswith("/"):
-        return pafs.LocalFileSystem(), _local_path(root)
-    fs, path = pafs.FileSystem.from_uri(root)
-    return fs, path.rstrip("/")
-
-
 def _document_writer(root: str):
+    """The per-partition writer; self-contained so executors need only pyarrow."""
+    scheme = _SCHEME
+
     def write(batches):
+        import re as _re
         import uuid
 
         import pandas as pd
         import pyarrow.fs as pafs
 
-        fs, base = _filesystem(root)
+        if root.startswith("/") or _re.match(r"^file:", root):
+            fs, base = pafs.LocalFileSystem(), _re.sub(scheme, "", root).rstrip("/")
+        else:
+            fs, base = pafs.FileSystem.from_uri(root)
+            base = base.rstrip("/")
         for pdf in batches:
             sizes, written = [], []
             for rel, body in zip(pdf["file_path"], pdf["body"]):
@@ -121,8 +120,7 @@ def documents_from_scan(df: DataFrame, root: str) -> DataFrame:
 
 def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
     """Every landing file as one whole text, with its path below the root."""
-    df = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*.json").text(root))
+    df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
                      F.col("value").alias("text"))
 
