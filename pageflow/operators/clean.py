@@ -10,9 +10,13 @@ from pageflow.schemas import (
 )
 
 
-def typed_projection(raw: DataFrame) -> DataFrame:
-    """Renames and types raw columns; bad values become NULL, no row is dropped."""
+def typed_projection(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Renames and types raw columns; bad values become NULL, no row is dropped.
+
+    ``keep`` names extra columns (such as ``property_id``) carried in front.
+    """
     return raw.select(
+        *(keep or []),
         parse_date("date").alias("event_date"),
         F.col("page_path"),
         F.col("source").alias("traffic_source"),
@@ -31,9 +35,9 @@ def required_keys_filter(typed: DataFrame) -> DataFrame:
     return typed.where(has_required_keys())
 
 
-def clean(raw: DataFrame) -> DataFrame:
+def clean(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed raw rows that have a date and a page: what the loader writes."""
-    return required_keys_filter(typed_projection(raw))
+    return required_keys_filter(typed_projection(raw, keep))
 
 
 def has_valid_metrics() -> Column:
@@ -67,6 +71,6 @@ def fits_limits() -> Column:
 
 def split_by_limits(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(loadable rows, over-long rows with the ``violated`` columns listed)."""
-    ok = cleaned.where(fits_limits()).select(*CLEANED_COLUMNS)
+    ok = cleaned.where(fits_limits())
     bad = cleaned.where(~fits_limits()).withColumn("violated", length_violations(cleaned))
     return ok, bad

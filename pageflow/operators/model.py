@@ -35,12 +35,17 @@ def stamp(df: DataFrame, name: str, now: datetime | None = None) -> DataFrame:
     return df.withColumn(name, clock(now))
 
 
-def enhance(cleaned: DataFrame, now: datetime | None = None) -> DataFrame:
-    """Valid rows, the three KPIs, the carried ``processed_at`` and ``updated_at``."""
+def enhance(cleaned: DataFrame, now: datetime | None = None,
+            keep: list[str] | None = None) -> DataFrame:
+    """Valid rows, the three KPIs, the carried ``processed_at`` and ``updated_at``.
+
+    ``keep`` names extra key columns carried in front of the model's columns.
+    """
+    keep = keep or []
     rows = valid_rows(cleaned)
     return rows.select(
-        *CLEANED_COLUMNS[:8], *[kpi(k) for k in KPIS], "processed_at",
-        clock(now).alias("updated_at")).select(*ENHANCED_COLUMNS)
+        *keep, *CLEANED_COLUMNS[:8], *[kpi(k) for k in KPIS], "processed_at",
+        clock(now).alias("updated_at")).select(*keep, *ENHANCED_COLUMNS)
 
 
 def summarize(enhanced: DataFrame, by: list[str]) -> DataFrame:

@@ -15,14 +15,20 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 # Placeholders for shared WITH prefixes.
 PREFIXES = {"sessions": "_hit_sessions.sql", "typed": "_typed_raw.sql",
-            "typed_dates": "_typed_dates.sql", "landing": "_landing_docs.sql"}
+            "typed_dates": "_typed_dates.sql", "landing": "_landing_docs.sql",
+            "incoming": "_cleaned_raw.sql", "newest_raw": "_newest_raw.sql"}
 
 
 def statement(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    for key, prefix in PREFIXES.items():
-        if "{" + key + "}" in text:
-            text = text.replace("{" + key + "}", (SQL_DIR / prefix).read_text())
+    # Prefixes may themselves start with another prefix, so expand until none is left.
+    changed = True
+    while changed:
+        changed = False
+        for key, prefix in PREFIXES.items():
+            if "{" + key + "}" in text:
+                text = text.replace("{" + key + "}", (SQL_DIR / prefix).read_text())
+                changed = True
     return text
 
 

@@ -48,10 +48,9 @@ def valid_metrics_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enhanced_model(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
     """The enhanced model rows: valid rows with the three KPIs and an update time.
 
-    Without a configured clock the update time is the run time.
+    The update time is the run's clock (the current time unless configured).
     """
-    now = clock if clock is not None else None
-    return M.enhance(warehouse_table_rows(spark, tables_dir), now)
+    return M.enhance(warehouse_table_rows(spark, tables_dir), run_clock(spark, clock))
 
 
 def audit_timestamps(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pageflow.schemas import RAW, RAW_COLUMNS
 
@@ -31,9 +31,7 @@ def read_raw(spark: SparkSession, path: str, extra: list | None = None) -> DataF
     Partition folders are parsed as text (``date=20240101`` stays the string
     ``20240101``) because the schema is given; a NULL date comes back NULL.
     """
-    schema = RAW
-    for field in extra or []:
-        schema = schema.add(field)
+    schema = T.StructType(RAW.fields + list(extra or []))
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select(*[f.name for f in schema.fields])
 
