@@ -9,11 +9,15 @@ from pageflow.schemas import RAW_METRICS
 NOT_NULL_COLUMNS = ["event_date", "page_path", *RAW_METRICS]
 
 # Rules a cleaned row must pass to reach the model, in reporting order.
-RULES = [
-    ("event_date_not_null", F.col("event_date").isNotNull()),
-    ("page_path_not_null", F.col("page_path").isNotNull()),
-    *[(f"{m}_non_negative", F.col(m) >= 0) for m in RAW_METRICS],
-]
+RULE_NAMES = ["event_date_not_null", "page_path_not_null",
+              *[f"{m}_non_negative" for m in RAW_METRICS]]
+
+
+def rules() -> list:
+    """(name, condition) of each rule; a NULL condition counts as broken."""
+    conds = [F.col("event_date").isNotNull(), F.col("page_path").isNotNull(),
+             *[F.col(m) >= 0 for m in RAW_METRICS]]
+    return list(zip(RULE_NAMES, conds))
 
 
 def not_null_checks(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS) -> DataFrame:
@@ -30,7 +34,7 @@ def not_null_checks(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS) -> Dat
 def failed_rules():
     """Array of the names of the rules a row breaks; a NULL breaks its rule."""
     return F.array_compact(F.array(*[
-        F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in RULES]))
+        F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules()]))
 
 
 def rejected_rows(typed: DataFrame) -> DataFrame:
