@@ -47,17 +47,14 @@ def yesterday(clock: datetime) -> date:
 def true_daily_users(hits: DataFrame) -> DataFrame:
     """Distinct users, hits and page-view users per property and UTC day.
 
-    The first level folds each (property, day, user) to one row, counting
-    its distinct hits, so the busiest client becomes one row per day before
-    the final, small aggregation.
+    Each distinct count groups by its own value first, so copies of a hit
+    and repeated hits of the busiest client collapse map-side.
     """
-    per_user = hits.withColumn("date", utc_date("ts")).groupBy("property_id", "date", "user_id").agg(
-        F.count_distinct("hit_id").alias("_hits"),
-        F.max((F.col("event_name") == PAGE_VIEW).cast("int")).alias("_viewer"))
-    return per_user.groupBy("property_id", "date").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum("_hits").alias("hits"),
-        F.sum("_viewer").alias("page_view_users"))
+    pv = F.col("event_name") == PAGE_VIEW
+    return hits.withColumn("date", utc_date("ts")).groupBy("property_id", "date").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count_distinct("hit_id").alias("hits"),
+        F.count_distinct(F.when(pv, F.col("user_id"))).alias("page_view_users"))
 
 
 def property_overview(properties: DataFrame, hits: DataFrame) -> DataFrame:
@@ -66,12 +63,9 @@ def property_overview(properties: DataFrame, hits: DataFrame) -> DataFrame:
     Hits are aggregated per property before the join, so the join input is
     one row per property on both sides.
     """
-    per_user = hits.groupBy("property_id", "user_id").agg(
-        F.count_distinct("hit_id").alias("_hits"),
-        F.min("ts").alias("_first"), F.max("ts").alias("_last"))
-    per_prop = per_user.groupBy("property_id").agg(
-        F.sum("_hits").alias("hits"), F.count(F.lit(1)).alias("users"),
-        F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"))
+    per_prop = hits.groupBy("property_id").agg(
+        F.count_distinct("hit_id").alias("hits"), F.count_distinct("user_id").alias("users"),
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     return properties.select("property_id", "property_name").join(
         per_prop, "property_id", "left").select(
         "property_id", "property_name",
@@ -82,14 +76,12 @@ def property_overview(properties: DataFrame, hits: DataFrame) -> DataFrame:
 
 def hourly_traffic(hits: DataFrame) -> DataFrame:
     """Distinct hits, page views and distinct users per property and UTC hour."""
-    per_user = (hits.withColumn("window_start", hour_start("ts"))
-                .groupBy("property_id", "window_start", "user_id")
-                .agg(F.count_distinct("hit_id").alias("_hits"),
-                     F.count_distinct(F.when(F.col("event_name") == PAGE_VIEW, F.col("hit_id")))
-                     .alias("_views")))
-    return per_user.groupBy("property_id", "window_start").agg(
-        F.sum("_hits").alias("hits"), F.sum("_views").alias("page_views"),
-        F.count(F.lit(1)).alias("users"))
+    pv = F.col("event_name") == PAGE_VIEW
+    return (hits.withColumn("window_start", hour_start("ts"))
+            .groupBy("property_id", "window_start").agg(
+                F.count_distinct("hit_id").alias("hits"),
+                F.count_distinct(F.when(pv, F.col("hit_id"))).alias("page_views"),
+                F.count_distinct("user_id").alias("users")))
 
 
 def late_hits_audit(hits: DataFrame, late_seconds: int = 3_600) -> DataFrame:

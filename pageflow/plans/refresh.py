@@ -18,7 +18,7 @@ from pageflow.operators import clean as C, flatten as FL, hits as H, landing as
 from pageflow.operators import quality as Q, report as R
 from pageflow.operators.sessions import sessionize as sessionize_hits
 from pageflow.plans.params import report_day, run_clock, span, table
-from pageflow.plans.traffic import SESSION_COLUMNS, day_report
+from pageflow.plans.traffic import day_report, distinct_hits
 from pageflow.plans.zones import Zones
 from pageflow.schemas import CLEANED_COLUMNS, CLEANED_DDL, RAW, RAW_COLUMNS
 from pageflow.sources import catalog, landing as LZ, raw_zone, warehouse as W
@@ -96,7 +96,7 @@ def backfill_reports(spark: SparkSession, tables_dir: str, clock: datetime | Non
     zones = zones or Zones.fresh(spark, "backfill")
     now = run_clock(spark, clock)
     start, end = span(spark, now)
-    hits = (H.in_window(table(spark, tables_dir, "hits"), start, end).select(*SESSION_COLUMNS)
+    hits = (H.in_window(distinct_hits(table(spark, tables_dir, "hits")), start, end)
             .withColumn("report_date", utc_date("ts")))
     done = _documented_days(spark, zones)
     if done is not None:

@@ -23,9 +23,19 @@ def hits_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "hits")
 
 
+def distinct_hits(hits: DataFrame, columns: list[str] = SESSION_COLUMNS) -> DataFrame:
+    """One row per ``hit_id``, the earliest arrival of its copies, with ``columns``.
+
+    Copies are grouped by ``hit_id`` (a shuffle on a uniformly spread key)
+    before anything else reads them, so a copy that differs from the first
+    arrival in any column never counts.
+    """
+    return H.first_arrivals(hits.select(*columns, "received_at")).select(*columns)
+
+
 def session_hits(hits: DataFrame, columns: list[str] = SESSION_COLUMNS) -> DataFrame:
     """Distinct hits with their session index, keeping only ``columns``."""
-    return S.sessionize(hits.select(*columns))
+    return S.sessionize(distinct_hits(hits, columns))
 
 
 def report_window(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
@@ -49,12 +59,13 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_report(spark: SparkSession, tables_dir: str, day, row_limit) -> DataFrame:
     """One day's per-property report, capped per property.
 
-    Hits are restricted to the day before sessionizing: the visits touching a
-    day are separated only by gaps inside that day, so the distinct counts are
-    those of the whole-table sessions, at the cost of one day's hits.
+    Distinct hits are restricted to the day before sessionizing: the visits
+    touching a day are separated only by gaps inside that day, so the
+    distinct counts are those of the whole-table sessions while only one
+    day's hits are sorted.
     """
-    hits = H.in_window(hits_table(spark, tables_dir), day, day)
-    s = session_hits(hits).withColumn("report_date", F.lit(day))
+    hits = H.in_window(distinct_hits(hits_table(spark, tables_dir)), day, day)
+    s = S.sessionize(hits).withColumn("report_date", F.lit(day))
     return R.daily_report(s, row_limit=row_limit)
 
 
