@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -49,3 +50,9 @@ class Zones:
 
     def staging(self, name: str) -> str:
         return self.path("staging", name)
+
+    def table(self, name: str) -> str:
+        """A catalog table name owned by these zones: the same across restarts of
+        a job on them, distinct from the tables of any other zones."""
+        tag = hashlib.sha1(self.root.encode()).hexdigest()[:10]
+        return f"{name}_{tag}"

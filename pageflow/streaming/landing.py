@@ -55,7 +55,7 @@ RESTATED_DDL = ("date STRING, page_path STRING, source STRING, medium STRING, se
 
 
 def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
-                 files_per_batch: int = 50) -> DataFrame:
+                 files_per_batch: int = 50, table_name: str | None = None) -> DataFrame:
     """Keeps the raw zone equal to the newest valid fetch of each property and day.
 
     Valid documents are kept by report date. A batch recomputes the winner of
@@ -64,10 +64,11 @@ def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
     nothing, and a day whose newest fetch is empty loses its partition.
     """
     store = zones.path("state", "documents")
+    table_name = table_name or zones.table(RESTATED_TABLE)
     catalog.create_database(spark, RESTATED_DATABASE, zones.path("catalog", f"{RESTATED_DATABASE}.db"))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {RESTATED_TABLE} ({RESTATED_DDL}) USING parquet "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({RESTATED_DDL}) USING parquet "
               "OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY (property_id, report_date)")
-    columns = spark.table(RESTATED_TABLE).columns
+    columns = spark.table(table_name).columns
     day = ["property_id", "report_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -87,13 +88,13 @@ def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
                    .where(F.col("_was").isNull() | (F.col("_was") != F.col("file_path"))))
         changed = changed.checkpoint()
         rows = FL.flatten_report(changed, F.current_timestamp(), keep=day)
-        rows.select(*columns).write.insertInto(RESTATED_TABLE, overwrite=True)
+        rows.select(*columns).write.insertInto(table_name, overwrite=True)
         # Days whose newest document holds no rows: their partitions are dropped.
         empty = changed.where(F.coalesce(F.size("rows"), F.lit(0)) == 0).select(*day)
         for p, d in empty.collect():
-            spark.sql(f"ALTER TABLE {RESTATED_TABLE} DROP IF EXISTS PARTITION "
+            spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION "
                       f"(property_id={int(p)}, report_date='{d.isoformat()}')")
 
     run_available(landing_stream(spark, landing_root, files_per_batch), zones.checkpoints, handle)
-    return spark.table(RESTATED_TABLE).select(
+    return spark.table(table_name).select(
         "property_id", "report_date", *RAW_COLUMNS)

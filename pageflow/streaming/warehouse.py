@@ -21,16 +21,19 @@ def raw_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> Da
 
 
 def incremental_warehouse_merge(spark: SparkSession, stream: DataFrame, start: DataFrame,
-                                zones: Zones, table_name: str = MERGED_TABLE) -> DataFrame:
+                                zones: Zones, table_name: str | None = None) -> DataFrame:
     """Loads raw rows as they arrive; each batch replaces the dates it carries.
 
     ``start`` is the table's content before the first batch. For every date,
     the table holds the loadable rows of that date's latest ``processed_at``
     seen so far, whichever batch brought them, so an older load arriving
     late never replaces a newer one and a load split over batches stays
-    whole. Over-long rows go to the quarantine.
+    whole. Over-long rows go to the quarantine. The table is seeded with
+    ``start`` only when it is created, so a restart keeps what was merged.
     """
-    load(spark, start.select(*CLEANED_COLUMNS), zones, table_name, mode="truncate")
+    table_name = table_name or zones.table(MERGED_TABLE)
+    if not spark.catalog.tableExists(table_name):
+        load(spark, start.select(*CLEANED_COLUMNS), zones, table_name, mode="truncate")
     store = zones.path("state", "loadable")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
