@@ -5,14 +5,16 @@ opens a session when it is the user's first or comes more than ``gap`` after
 the previous hit; a gap of exactly ``gap`` continues the session.
 
 One client can send a large share of all hits (a monitoring probe, a bot), so
-the ordering window is never partitioned by user alone. Each user's timeline
-is cut into fixed time buckets; the previous-hit lookup and the running count
-run per (property, user, bucket), and a small per-bucket summary carries the
-last timestamp and the number of session starts across bucket borders. The
-largest sort therefore holds one user's hits of one bucket, not of all time.
-
-Re-sent copies of a hit (same ``hit_id`` and values, later ``received_at``)
-sort next to each other; only the earliest arrival is kept.
+nothing is partitioned or sorted by user alone. Each user's timeline is cut
+into cells of at most ``gap`` width: two hits in one cell are less than
+``gap`` apart, so a visit can only start at a cell's first hit, and it does
+exactly when the previous non-empty cell ended more than ``gap`` earlier.
+A plain aggregate gives each cell its first and last time; a window over the
+cells (a few per active user-hour) numbers the visits; an equi-join on the
+cell carries the number to every hit. No per-hit sort by user is needed.
+
+The input must hold one row per hit; ``hits.first_arrivals`` removes
+re-sent copies.
 """
 
 from __future__ import annotations
@@ -23,60 +25,30 @@ from pageflow.functions.parsing import MICROS_PER_SECOND, epoch_micros, floor_mi
 
 USER_KEYS = ["property_id", "user_id"]
 DEFAULT_GAP_SECONDS = 30 * 60
-DEFAULT_BUCKET_SECONDS = 3_600
-
-
-def _order_columns(df: DataFrame) -> list:
-    cols = [F.col("ts"), F.col("hit_id")]
-    if "received_at" in df.columns:
-        cols.append(F.col("received_at"))
-    return cols
 
 
 def sessionize(hits: DataFrame, gap_seconds: int = DEFAULT_GAP_SECONDS,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """One row per distinct hit with its 1-based ``session_index`` per user.
+               bucket_seconds: int | None = None) -> DataFrame:
+    """Every hit with its 1-based ``session_index`` within (property_id, user_id).
 
-    All input columns are kept; of re-sent copies the earliest arrival stays.
+    ``bucket_seconds`` (at most ``gap_seconds``, which is the default) sets
+    the cell width; narrower cells only make the cell table larger.
     """
+    width = min(bucket_seconds or gap_seconds, gap_seconds)
     gap_us = gap_seconds * MICROS_PER_SECOND
-    bucket_us = bucket_seconds * MICROS_PER_SECOND
     cell = USER_KEYS + ["_bucket"]
-    in_cell = Window.partitionBy(*cell).orderBy(*_order_columns(hits))
-    running = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
     us = epoch_micros("ts")
-    local = (
-        hits.withColumn("_bucket", floor_micros("ts", bucket_us))
-        .withColumn("_prev_us", F.lag(us).over(in_cell))
-        .withColumn("_copy", F.lag("hit_id").over(in_cell) == F.col("hit_id"))
-        .withColumn("_start", (F.col("_prev_us").isNotNull()
-                               & ((us - F.col("_prev_us")) > gap_us)).cast("int"))
-        .withColumn("_starts_so_far", F.sum("_start").over(running))
-    )
-
-    # Per (property, user, bucket): first and last time and starts inside it.
-    cells = local.groupBy(*cell).agg(
-        F.min(us).alias("_first_us"), F.max(us).alias("_last_us"),
-        F.sum("_start").alias("_inner_starts"))
-    across = Window.partitionBy(*USER_KEYS).orderBy("_bucket")
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last_us").over(across)
-    cells = (
-        cells.withColumn("_opens", (prev_last.isNull()
-                                    | ((F.col("_first_us") - prev_last) > gap_us)).cast("int"))
-        .withColumn("_offset", F.coalesce(
-            F.sum(F.col("_opens") + F.col("_inner_starts")).over(before), F.lit(0)))
-        .select(*cell, "_opens", "_offset")
-    )
-
-    out = (
-        local.join(cells, cell)
-        .where(F.coalesce(~F.col("_copy"), F.lit(True)))
-        .withColumn("session_index",
-                    (F.col("_offset") + F.col("_opens") + F.col("_starts_so_far")).cast("int"))
-    )
-    return out.select(*hits.columns, "session_index")
+    bucketed = hits.withColumn("_bucket", floor_micros("ts", width * MICROS_PER_SECOND))
+
+    cells = bucketed.groupBy(*cell).agg(F.min(us).alias("_first_us"), F.max(us).alias("_last_us"))
+    along = Window.partitionBy(*USER_KEYS).orderBy("_bucket")
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev_last = F.lag("_last_us").over(along)
+    opens = (prev_last.isNull() | ((F.col("_first_us") - prev_last) > gap_us)).cast("int")
+    numbered = (cells.withColumn("_opens", opens)
+                .withColumn("session_index", F.sum("_opens").over(so_far).cast("int"))
+                .select(*cell, "session_index"))
+    return bucketed.join(numbered, cell).select(*hits.columns, "session_index")
 
 
 def session_table(session_hits: DataFrame) -> DataFrame:

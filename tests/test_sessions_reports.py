@@ -67,12 +67,12 @@ def test_sessionize_matches_brute_force(spark, steps, seed):
     rows = make_hits(mins, users, copies)
     df = spark.createDataFrame(rows, HITS)
     got = {r.hit_id: r.session_index for r in
-           S.sessionize(H.first_arrivals(df), bucket_seconds=3600).collect()}
+           S.sessionize(H.first_arrivals(df), bucket_seconds=rnd.choice([60, 600, 1800, 3600])).collect()}
     assert got == brute_sessions(rows)
 
 
 def test_hot_user_spanning_many_buckets(spark):
-    # One client every 20 minutes for two days: a single visit across 48 buckets.
+    # One client every 20 minutes for two days: a single visit across many cells.
     mins = list(range(0, 48 * 60, 20)) + [48 * 60 + 31]
     rows = make_hits(mins, [7] * len(mins), set())
     got = S.sessionize(spark.createDataFrame(rows, HITS)).groupBy("session_index").count().collect()
