@@ -153,3 +153,18 @@ def schema_discovery(spark: SparkSession, tables_dir: str, root: str | None = No
     catalog.define_table(spark, LANDING_TABLE, root, schema,
                          options={"recursiveFileLookup": "true", "pathGlobFilter": "*.json"})
     return catalog.schema_table(spark, schema)
+
+
+def report_source(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
+    """One report fetch per property and day of the span, answered from recorded responses.
+
+    The landing files stand in for the remote service's recorded answers;
+    with ``http_fetcher`` the same job queries the live service.
+    """
+    from pageflow.plans.params import span
+    from pageflow.sources.report_service import fetch_reports, recorded_fetcher, requests_for
+
+    root = write_zone(spark, tables_dir)
+    start, end = span(spark, clock)
+    requests = requests_for(table(spark, tables_dir, "properties"), start, end)
+    return fetch_reports(requests, recorded_fetcher(root), parallelism=spark.sparkContext.defaultParallelism)
