@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pageflow.functions.parsing import utc_date
 from pageflow.operators import approx, hits as H, report as R, sessions as S, specs as SP
 from pageflow.plans.params import clock_date, report_day, span, table
+from pageflow.plans.zones import Zones
 
 REPORT_KEYS = ["property_id", "date", "page_path", "source", "medium"]
 SESSION_COLUMNS = ["hit_id", "property_id", "user_id", "ts", "event_name",
@@ -76,11 +77,18 @@ def report_limit(spark: SparkSession, tables_dir: str, n: int = 20,
     return rep.drop("report_date")
 
 
-def encode_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole report nested into one document per property and day."""
+def encode_report(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
+    """The whole report nested into one document per property and day.
+
+    Each document is also serialized as one JSON object under a ``rows``
+    field, one per line, in the zones' ``documents`` folder.
+    """
+    zones = zones or Zones.fresh(spark, "encode_report")
     s = session_hits(hits_table(spark, tables_dir)).withColumn("report_date", utc_date("ts"))
     rep = R.run_report(s, ["property_id", "report_date", *R.REPORT_DIMENSIONS])
-    return R.to_documents(rep)
+    docs = R.to_documents(rep).checkpoint()
+    docs.select(R.document_json(docs)).write.mode("overwrite").text(zones.path("documents"))
+    return docs
 
 
 def dedupe_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pageflow.functions.parsing import parse_date, parse_metric
 from pageflow.operators import clean as C, model as M, quality as Q, summaries as SU
 from pageflow.operators.retention import apply_retention
 from pageflow.plans.params import clock_date, run_clock, table
+from pageflow.plans.zones import Zones
 from pageflow.schemas import CLEANED_COLUMNS, RAW_COLUMNS, RAW_METRICS
 from pageflow.sources.raw_zone import on_date, since
 
@@ -150,9 +151,17 @@ def not_null_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.not_null_checks(C.typed_projection(raw_table(spark, tables_dir)))
 
 
-def rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed raw rows the load or model would drop, with the rules each breaks."""
-    return Q.rejected_rows(C.typed_projection(raw_table(spark, tables_dir)))
+def rejected_rows(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
+    """Typed raw rows the load or model would drop, with the rules each breaks.
+
+    The rows are written to the quarantine table of the zones and returned
+    read back from it.
+    """
+    zones = zones or Zones.fresh(spark, "rejected_rows")
+    rejected = Q.rejected_rows(C.typed_projection(raw_table(spark, tables_dir)))
+    path = zones.path("quarantine", "rejected_rows")
+    rejected.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def length_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,5 +188,10 @@ def raw_vs_warehouse_reconcile(spark: SparkSession, tables_dir: str) -> DataFram
 
 def retention_purge(spark: SparkSession, tables_dir: str, clock: datetime | None = None,
                     days: int = RAW_RETENTION_DAYS) -> DataFrame:
-    """Raw rows that the 90-day retention keeps as of the clock date."""
+    """Raw rows that the 90-day retention keeps as of the clock date.
+
+    ``pageflow.sources.catalog.purge_partitions`` removes the expired date
+    partitions from a registered raw table when purging is switched on; the
+    warehouse table is never touched.
+    """
     return apply_retention(raw_table(spark, tables_dir), clock_date(spark, clock), days)

@@ -74,3 +74,20 @@ def define_table(spark: SparkSession, table: str, location: str, schema: T.Struc
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING {fmt} OPTIONS ({opt_sql}) "
               f"LOCATION '{location}'")
+
+
+def purge_partitions(spark: SparkSession, table: str, expired: DataFrame, column: str = "date",
+                     enabled: bool = False) -> DataFrame:
+    """Drops the partitions whose ``column`` value is in ``expired``, when enabled.
+
+    Returns the partition values concerned either way, so a dry run lists
+    what a purge would remove. The statements act on the catalog table; the
+    storage's lifecycle rules remove files of external tables.
+    """
+    values = expired.select(column).distinct()
+    if enabled:
+        # One statement per expired partition: at most one per calendar day.
+        for (value,) in values.collect():
+            literal = "NULL" if value is None else "'" + str(value).replace("'", "''") + "'"
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({column} = {literal})")
+    return values

@@ -92,3 +92,20 @@ def test_retention_keeps_the_boundary_day(spark):
     df = raw_rows(spark, ["2023-11-02", "2023-11-01", "20231102", None, "(other)"])
     kept = apply_retention(df, date(2024, 1, 31), 90)
     assert sorted((r.date or "") for r in kept.collect()) == ["", "(other)", "2023-11-02", "20231102"]
+
+
+def test_purge_is_opt_in_and_drops_only_expired_partitions(spark):
+    from pageflow.operators.retention import expired_dates
+    from pageflow.plans import lake
+    from pageflow.sources import catalog
+
+    zones = Zones.fresh(spark, "test-purge")
+    raw_zone.write_raw(raw_rows(spark, ["2023-10-01", "20231001", "2024-01-20", None]), zones.raw)
+    table = lake.register_raw_zone(spark, zones)
+    expired = expired_dates(table, date(2024, 1, 31), 90)
+    dry = catalog.purge_partitions(spark, lake.RAW_TABLE, expired)
+    assert sorted(r.date for r in dry.collect()) == ["2023-10-01", "20231001"]
+    assert spark.table(lake.RAW_TABLE).count() == 4
+    catalog.purge_partitions(spark, lake.RAW_TABLE, expired_dates(spark.table(lake.RAW_TABLE),
+                                                                  date(2024, 1, 31), 90), enabled=True)
+    assert sorted(r.date or "" for r in spark.table(lake.RAW_TABLE).collect()) == ["", "2024-01-20"]
