@@ -129,11 +129,14 @@ def landing_sink(spark: SparkSession, tables_dir: str, root: str | None = None)
     equals the document exactly.
     """
     root = write_zone(spark, tables_dir, root)
-    back = LZ.read_landing_text(spark, root)
-    bodies = report_files(spark, tables_dir).select("file_path", "body")
+    # Texts are compared by SHA-256 digest, so the join moves digests, not documents.
+    back = LZ.read_landing_text(spark, root).select(
+        "file_path", F.octet_length("text").cast("bigint").alias("bytes"),
+        F.sha2("text", 256).alias("_read"))
+    bodies = report_files(spark, tables_dir).select("file_path", F.sha2("body", 256).alias("_sent"))
     return (back.join(bodies, "file_path", "left")
-            .select("file_path", F.octet_length("text").cast("bigint").alias("bytes"),
-                    F.coalesce(F.col("text") == F.col("body"), F.lit(False)).alias("same_text")))
+            .select("file_path", "bytes",
+                    F.coalesce(F.col("_read") == F.col("_sent"), F.lit(False)).alias("same_text")))
 
 
 def landing_scan(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

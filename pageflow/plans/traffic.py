@@ -60,13 +60,17 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_report(spark: SparkSession, tables_dir: str, day, row_limit) -> DataFrame:
     """One day's per-property report, capped per property.
 
-    Distinct hits are restricted to the day before sessionizing: the visits
-    touching a day are separated only by gaps inside that day, so the
-    distinct counts are those of the whole-table sessions while only one
-    day's hits are sorted.
+    Only hits with a copy on the day are de-duplicated: the day's ids (a
+    pushed-down scan of one day) select every copy of those hits from the
+    table, whose earliest arrival decides whether the hit belongs to the day.
+    The visits touching a day are separated only by gaps inside that day, so
+    sessionizing the day's distinct hits alone gives the whole-table counts.
     """
-    hits = H.in_window(distinct_hits(hits_table(spark, tables_dir)), day, day)
-    s = S.sessionize(hits).withColumn("report_date", F.lit(day))
+    hits = hits_table(spark, tables_dir)
+    ids = H.in_window(hits, day, day).select("hit_id").distinct()
+    copies = hits.join(ids, "hit_id", "left_semi")
+    day_hits = H.in_window(distinct_hits(copies), day, day)
+    s = S.sessionize(day_hits).withColumn("report_date", F.lit(day))
     return R.daily_report(s, row_limit=row_limit)
 
 
