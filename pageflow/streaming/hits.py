@@ -14,7 +14,7 @@ are reported separately as provisional.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -37,6 +37,13 @@ def hit_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> Da
             .parquet(folder))
 
 
+def _as_utc(value: datetime | None) -> datetime | None:
+    """A timestamp read back from Spark (naive, in local time) as an aware UTC value."""
+    if value is None:
+        return None
+    return value.astimezone(timezone.utc)
+
+
 class ArrivalJob:
     """Shared state of one streaming job: first arrivals and arrival progress."""
 
@@ -58,12 +65,12 @@ class ArrivalJob:
 
     def advance(self, fresh: DataFrame, batch_id: int):
         """Records how far arrivals have come; returns (before, after) this batch."""
-        before = (read_store(self.spark, self.progress, PROGRESS)
-                  .where(F.col("batch_id") < batch_id)
-                  .agg(F.max("arrived_until")).first()[0])
-        latest = fresh.agg(F.max("received_at")).first()[0]
+        before = _as_utc(read_store(self.spark, self.progress, PROGRESS)
+                         .where(F.col("batch_id") < batch_id)
+                         .agg(F.max("arrived_until")).first()[0])
+        latest = _as_utc(fresh.agg(F.max("received_at")).first()[0])
         after = max([t for t in (before, latest) if t is not None], default=None)
-        write_batch(self.spark.createDataFrame([(after,)], "arrived_until timestamp"),
+        write_batch(self.spark.range(1).select(F.lit(after).cast("timestamp").alias("arrived_until")),
                     self.progress, batch_id)
         return before, after
 
@@ -110,7 +117,7 @@ def _closing_job(spark, stream, zones, accept, deadline, finish):
         write_batch(finish(rows), closed, batch_id)
 
     run_available(stream, zones.checkpoints, handle)
-    last = (read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0])
+    last = _as_utc(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0])
     rows = read_store(spark, pending, schema)
     still_open = rows if last is None else rows.where(F.col("deadline") > F.lit(last))
     return read_output(spark, closed), finish(still_open)
@@ -189,7 +196,7 @@ def sessionize(spark: SparkSession, stream: DataFrame, zones: Zones,
         write_batch(out, closed, batch_id)
 
     run_available(stream, zones.checkpoints, handle)
-    last = cutoff(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0])
+    last = cutoff(_as_utc(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0]))
     every = visits(read_store(spark, pending, schema))
     done = read_output(spark, closed)
     if last is None or done is None:

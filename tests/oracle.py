@@ -23,9 +23,8 @@ def duck(tables_dir: str):
 def norm(v):
     """A comparable, hashable form of a value from Spark or DuckDB."""
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        # Spark returns naive local times and DuckDB aware ones; compare in UTC.
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 6)
     if isinstance(v, (list, tuple)):
