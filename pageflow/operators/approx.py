@@ -1,36 +1,43 @@
 """Estimated traffic counts for very large hit tables.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-which merge map-side and need no shuffle of the distinct values themselves.
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``): they
+merge map-side, so the distinct values themselves are never shuffled; they
+count small groups exactly (list and set modes); and stored sketches can be
+unioned later (``hll_union_agg``) to roll days up into weeks or months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from pageflow.functions.parsing import utc_date
 from pageflow.operators.report import top_n_per_group
 
-# Relative standard deviation asked of the sketches: 1%, so a 5% bound
-# holds with a wide margin.
-DEFAULT_RSD = 0.01
+# Sketch size: 2^16 buckets once a group leaves the exact modes, a relative
+# standard error of about 0.4%, so a 5% bound holds with a wide margin.
+DEFAULT_LG_K = 16
 
 
-def approx_daily_users(hits: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
+def distinct_estimate(col, lg_k: int = DEFAULT_LG_K):
+    """Estimated number of distinct values of ``col`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_users(hits: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """Estimated distinct users per property and UTC day."""
     return (hits.withColumn("date", utc_date("ts")).groupBy("property_id", "date")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")))
+            .agg(distinct_estimate("user_id", lg_k).alias("users_estimate")))
 
 
-def approx_run_report(session_hits: DataFrame, keys: list[str], rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_run_report(session_hits: DataFrame, keys: list[str], lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """The traffic report with sketched session and user counts.
 
     Page views and hits stay exact; copies must already be removed.
     """
     session_key = F.xxhash64("user_id", "session_index")
     return session_hits.groupBy(*keys).agg(
-        F.approx_count_distinct(session_key, rsd).cast("double").alias("sessions_estimate"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"),
+        distinct_estimate(session_key, lg_k).alias("sessions_estimate"),
+        distinct_estimate("user_id", lg_k).alias("users_estimate"),
         F.count_if(F.col("event_name") == "page_view").alias("screen_page_views"),
         F.count(F.lit(1)).alias("event_count"))
 
