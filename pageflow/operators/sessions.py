@@ -89,3 +89,21 @@ def duration_quantiles(sessions: DataFrame, accuracy: int = 10_000) -> DataFrame
         F.col("_q")[1].alias("p90_seconds"),
         F.col("_q")[2].alias("p99_seconds"),
     )
+
+
+def landing_pages(sessions: DataFrame) -> DataFrame:
+    """Visits per landing page and traffic source, with their bounce rate.
+
+    A bounce is a visit of a single hit; ``bounce_rate`` is bounces over
+    visits, rounded half away from zero to 2 places. Grouping is exact
+    (NULL is its own value).
+    """
+    from pageflow.functions.parsing import safe_ratio
+
+    keys = ["property_id", "landing_page", "source", "medium"]
+    out = sessions.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("hits") == 1).alias("bounces"),
+        F.sum("page_views").cast("bigint").alias("page_views"),
+        F.sum("hits").cast("bigint").alias("hits"))
+    return out.withColumn("bounce_rate", safe_ratio("bounces", "sessions"))

@@ -132,6 +132,11 @@ def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.session_table(session_hits(hits_table(spark, tables_dir)))
 
 
+def landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, bounces, bounce rate and page views per landing page and source."""
+    return S.landing_pages(S.session_table(session_hits(hits_table(spark, tables_dir))))
+
+
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 visit length per property."""
     cols = ["hit_id", "property_id", "user_id", "ts", "event_name", "page_path", "source", "medium"]
