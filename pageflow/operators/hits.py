@@ -14,15 +14,17 @@ PAGE_VIEW = "page_view"
 def first_arrivals(hits: DataFrame) -> DataFrame:
     """One row per ``hit_id``: the copy with the earliest ``received_at``.
 
-    Copies agree on every column but ``received_at``, so the aggregate keeps
-    the other columns of any copy together with the earliest arrival. It
-    combines map-side, so re-sent copies collapse before the shuffle.
+    The aggregate takes the smallest (``received_at``, other columns) struct,
+    so copies that arrived at the same instant but differ elsewhere resolve
+    to the same copy in every plan that reads the hits, whatever order the
+    shuffle delivers them in. It combines map-side, so re-sent copies (even a
+    single hit re-sent millions of times) collapse before the shuffle.
     """
     others = [c for c in hits.columns if c not in ("hit_id", "received_at")]
-    first = F.min_by(F.struct(*others), F.col("received_at"))
-    return (hits.groupBy("hit_id")
-            .agg(first.alias("_h"), F.min("received_at").alias("received_at"))
-            .select("hit_id", *[F.col(f"_h.{c}").alias(c) for c in others], "received_at")
+    first = F.min(F.struct(F.col("received_at").alias("_at"), *others))
+    return (hits.groupBy("hit_id").agg(first.alias("_h"))
+            .select("hit_id", *[F.col(f"_h.{c}").alias(c) for c in others],
+                    F.col("_h._at").alias("received_at"))
             .select(*hits.columns))
 
 

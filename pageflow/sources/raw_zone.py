@@ -13,14 +13,16 @@ def write_raw(df: DataFrame, path: str, mode: str = "append",
 
     ``append`` keeps every earlier file; ``overwrite`` replaces only the
     partitions present in ``df`` (dynamic partition overwrite). Rows are
-    clustered by partition first, so each task writes few folders, and
-    sorted by page inside a file so Parquet min/max statistics can skip
-    row groups.
+    clustered by partition first (a rebalance, which adaptive execution
+    splits where one property-day is far larger than the rest and merges
+    where folders are tiny), so each task writes few folders and no task
+    holds a hot day whole; inside a file rows are sorted by page so Parquet
+    min/max statistics can skip row groups.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be append or overwrite, not {mode!r}")
     cols = list(partition_by)
-    (df.repartition(*cols).sortWithinPartitions(*cols, "page_path")
+    (df.hint("rebalance", *cols).sortWithinPartitions(*cols, "page_path")
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
 

@@ -79,6 +79,27 @@ def test_hot_user_spanning_many_buckets(spark):
     assert sorted((r.session_index, r["count"]) for r in got) == [(1, len(mins) - 1), (2, 1)]
 
 
+def test_simultaneous_copies_resolve_to_one_copy_everywhere(spark):
+    # Made-up copies that arrive at the same instant but disagree on ts, user
+    # and page: every plan over them must pick the same copy, so each hit is
+    # sessionized exactly once.
+    rows = []
+    for i in range(40):
+        base = make_hits([i * 7], [i % 3], set())[0]
+        base["hit_id"] = i
+        rows.append(base)
+        rows.append({**base, "ts": base["ts"] + timedelta(hours=5), "user_id": 9,
+                     "page_path": "/other"})
+    df = spark.createDataFrame(rows, HITS).repartition(7)
+    firsts = H.first_arrivals(df)
+    got = S.sessionize(firsts).select("hit_id", "user_id", "ts").collect()
+    assert sorted(r.hit_id for r in got) == list(range(40))
+    picked = {r.hit_id: (r.user_id, r.ts) for r in firsts.collect()}
+    assert {r.hit_id: (r.user_id, r.ts) for r in got} == picked
+    # The smaller of the tied rows (the lower user_id here) is the one kept.
+    assert all(user == i % 3 for i, (user, _) in picked.items())
+
+
 def test_top_n_per_group_matches_sort(spark):
     rnd = random.Random(3)
     data = [(g, f"k{i}", rnd.randint(0, 5)) for g in range(3) for i in range(200)]
