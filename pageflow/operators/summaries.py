@@ -1,9 +1,11 @@
-"""Warehouse summaries: daily totals, day-over-day trend and raw reconciliation."""
+"""Warehouse summaries: daily totals, weekly KPIs, day-over-day trend and raw reconciliation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+METRICS = ("sessions", "total_users", "screen_page_views", "event_count")
+
 
 def daily_totals(cleaned: DataFrame) -> DataFrame:
     """Sessions, users and page views summed per day.
@@ -22,6 +24,29 @@ def daily_totals_sorted(cleaned: DataFrame) -> DataFrame:
     return daily_totals(cleaned).orderBy(F.col("event_date").desc())
 
 
+def weekly_kpis(enhanced: DataFrame) -> DataFrame:
+    """Metric sums and KPIs per ISO week (Monday to Sunday).
+
+    The rows are summed per day first, then the one-row-per-day table is
+    rolled up, so the weekly step never touches the rows again and
+    ``active_days`` (days of the week holding rows) needs no DISTINCT.
+    KPIs are ratios of the weekly sums. ``iso_year`` is the year of the
+    week's Thursday, so a week across New Year belongs to one year only.
+    """
+    from pageflow.operators.model import KPIS, kpi
+
+    daily = enhanced.groupBy("event_date").agg(*[F.sum(m).alias(m) for m in METRICS])
+    week = F.date_trunc("week", "event_date").cast("date").alias("week_start")
+    sums = daily.groupBy(week).agg(
+        F.count(F.lit(1)).alias("active_days"),
+        *[F.sum(m).cast("bigint").alias(m) for m in METRICS])
+    return sums.select(
+        "week_start",
+        F.year(F.date_add("week_start", 3)).alias("iso_year"),
+        F.weekofyear("week_start").alias("iso_week"),
+        "active_days", *METRICS, *[kpi(k) for k in KPIS])
+
+
 def daily_trend(cleaned: DataFrame) -> DataFrame:
     """Each day's session total next to the previous calendar day's.
 

@@ -133,6 +133,11 @@ def daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.summarize(_model_input(spark, tables_dir), ["event_date"])
 
 
+def weekly_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metric totals and KPIs per ISO week, with the number of days holding data."""
+    return SU.weekly_kpis(_model_input(spark, tables_dir))
+
+
 def parse_date_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw date text with the date it parses to."""
     raw = raw_table(spark, tables_dir).select(F.col("date").alias("raw_date")).distinct()
