@@ -176,23 +176,22 @@ def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W
 
     ``truncate`` empties the table and loads the rows; ``append`` adds them;
     ``replace_dates`` replaces only the event dates the rows carry (dynamic
-    partition overwrite, which never reads the other dates). The rows are
-    written to a staging folder first, so the target is touched only once
-    the new rows are complete.
+    partition overwrite, which never reads the other dates). The target is
+    touched only once the new rows are complete: a truncate, which empties
+    the table in a statement of its own, first writes the rows to a staging
+    folder; an append or a date replacement is one insert, whose output the
+    commit protocol publishes only when every task has finished, so its rows
+    are written once, straight into the table.
     """
+    if mode not in ("truncate", "replace_dates", "append"):
+        raise ValueError(f"unknown load mode {mode!r}")
     _register_cleaned(spark, zones, table_name, ddl)
-    staged = W.stage(rows, zones.staging(f"{table_name}-{mode}"))
-    staged = _table_order(spark, table_name, staged)
-    writer = staged.write
+    if mode == "truncate":
+        rows = W.stage(rows, zones.staging(f"{table_name}-{mode}"))
+    writer = _table_order(spark, table_name, rows).write
     if mode == "truncate":
         spark.sql(f"TRUNCATE TABLE {catalog.quote(table_name)}")
-        writer.insertInto(table_name, overwrite=False)
-    elif mode == "replace_dates":
-        writer.insertInto(table_name, overwrite=True)
-    elif mode == "append":
-        writer.insertInto(table_name, overwrite=False)
-    else:
-        raise ValueError(f"unknown load mode {mode!r}")
+    writer.insertInto(table_name, overwrite=(mode == "replace_dates"))
     return spark.table(table_name).select(*ddl_columns(ddl))
 
 
