@@ -19,6 +19,12 @@ def first_arrivals(hits: DataFrame) -> DataFrame:
     to the same copy in every plan that reads the hits, whatever order the
     shuffle delivers them in. It combines map-side, so re-sent copies (even a
     single hit re-sent millions of times) collapse before the shuffle.
+
+    The struct is never pruned, so when a plan reads the de-duplicated hits
+    twice (sessionization numbers cells on one branch and labels hits on the
+    other) both branches hold the same exchange, which adaptive execution
+    writes once and reads twice instead of scanning and shuffling the hits
+    again.
     """
     others = [c for c in hits.columns if c not in ("hit_id", "received_at")]
     first = F.min(F.struct(F.col("received_at").alias("_at"), *others))
