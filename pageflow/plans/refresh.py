@@ -188,7 +188,10 @@ def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W
     _register_cleaned(spark, zones, table_name, ddl)
     if mode == "truncate":
         rows = W.stage(rows, zones.staging(f"{table_name}-{mode}"))
-    writer = _table_order(spark, table_name, rows).write
+    # Rows are clustered by date before the insert, so each date folder gets
+    # a few files of useful size rather than one from every task; adaptive
+    # execution splits a date far larger than the rest over several tasks.
+    writer = _table_order(spark, table_name, rows).hint("rebalance", "event_date").write
     if mode == "truncate":
         spark.sql(f"TRUNCATE TABLE {catalog.quote(table_name)}")
     writer.insertInto(table_name, overwrite=(mode == "replace_dates"))
