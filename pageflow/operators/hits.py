@@ -92,6 +92,24 @@ def hourly_traffic(hits: DataFrame) -> DataFrame:
                 F.count_distinct("user_id").alias("users")))
 
 
+def new_and_returning_users(hits: DataFrame) -> DataFrame:
+    """Per property and UTC day: active users, those new that day, and returning ones.
+
+    A user is new on the first day they have a hit in the property (over the
+    whole input) and returning on each later day they are active. The work
+    runs over user-days (one row per user and active day), so the busiest
+    client adds one row per day however many hits it sends, and its first
+    day comes from a window over those few rows rather than from a join.
+    """
+    days = hits.select("property_id", "user_id", utc_date("ts").alias("date")).distinct()
+    first = F.min("date").over(Window.partitionBy("property_id", "user_id"))
+    return (days.withColumn("_first", first)
+            .groupBy("property_id", "date").agg(
+                F.count(F.lit(1)).alias("users"),
+                F.count_if(F.col("date") == F.col("_first")).alias("new_users"))
+            .withColumn("returning_users", F.col("users") - F.col("new_users")))
+
+
 def late_hits_audit(hits: DataFrame, late_seconds: int = 3_600) -> DataFrame:
     """Per property and UTC day: hits, late hits, hits ahead of arrival, max delay.
 

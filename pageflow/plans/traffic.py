@@ -105,6 +105,16 @@ def true_daily_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.true_daily_users(hits_table(spark, tables_dir))
 
 
+def new_vs_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property and day: active users split into first-time and returning users.
+
+    Hits count once, as their first arrival, so a re-sent copy can neither
+    make a user active on another day nor move their first day.
+    """
+    firsts = distinct_hits(hits_table(spark, tables_dir), ["hit_id", "property_id", "user_id", "ts"])
+    return H.new_and_returning_users(firsts)
+
+
 def property_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per property: name, distinct hits and users, first and last event time."""
     return H.property_overview(table(spark, tables_dir, "properties"),

@@ -160,3 +160,31 @@ def test_rolling_active_users_matches_brute_force(spark):
             assert got[(p, day)] == tuple(counts)
         day += timedelta(days=1)
     assert len(got) == len(props) * ((end - start).days + 1)
+
+
+def test_new_and_returning_users_match_brute_force(spark):
+    # Made-up hits over four days; hit 5 is re-sent hours later as a copy that
+    # names another user and day, which must not count.
+    rnd = random.Random(11)
+    rows = []
+    for i in range(60):
+        ts = T0 + timedelta(hours=rnd.randint(0, 96))
+        rows.append(dict(hit_id=i, property_id=rnd.choice([1, 2]), user_id=rnd.choice([1, 2, 3, 4]),
+                         ts=ts, received_at=ts + timedelta(seconds=5), event_name="page_view",
+                         page_path="/", source=None, medium=None, device_category=None, country=None))
+    copy = {**rows[5], "user_id": 99, "ts": rows[5]["ts"] - timedelta(days=3),
+            "received_at": rows[5]["received_at"] + timedelta(hours=6)}
+    df = spark.createDataFrame(rows + [copy, dict(rows[7])], HITS)
+    firsts = H.first_arrivals(df)
+    got = {(r.property_id, r.date): (r.users, r.new_users, r.returning_users)
+           for r in H.new_and_returning_users(firsts).collect()}
+    days = defaultdict(set)
+    for r in rows:
+        days[(r["property_id"], r["user_id"])].add(r["ts"].date())
+    expected = defaultdict(lambda: [0, 0, 0])
+    for (prop, _), ds in days.items():
+        for d in ds:
+            e = expected[(prop, d)]
+            e[0] += 1
+            e[1 if d == min(ds) else 2] += 1
+    assert got == {k: tuple(v) for k, v in expected.items()}
