@@ -107,3 +107,34 @@ def landing_pages(sessions: DataFrame) -> DataFrame:
         F.sum("page_views").cast("bigint").alias("page_views"),
         F.sum("hits").cast("bigint").alias("hits"))
     return out.withColumn("bounce_rate", safe_ratio("bounces", "sessions"))
+
+
+def exit_pages(session_hits: DataFrame, hits: DataFrame | None = None) -> DataFrame:
+    """Visits that ended on each page, the page's views, and its exit rate.
+
+    A visit's exit page is the ``page_path`` of its last hit (by ``ts``, then
+    ``hit_id``); ``exit_rate`` is exits over the page's page-view hits,
+    rounded half away from zero to 2 places, 0.0 for a page never viewed.
+    Page views are counted from ``hits`` (the same distinct hits before
+    sessionization) when given, which spares that count the session join.
+    Both counts are reduced to one row per (property, page) before they are
+    joined, and NULL is a page of its own on both sides.
+    """
+    from pageflow.functions.parsing import safe_ratio
+
+    last = F.max_by("page_path", F.struct("ts", "hit_id"))
+    exits = (session_hits.groupBy("property_id", "user_id", "session_index")
+             .agg(last.alias("page_path"))
+             .groupBy("property_id", "page_path").agg(F.count(F.lit(1)).alias("exits")))
+    views = ((session_hits if hits is None else hits).where(F.col("event_name") == "page_view")
+             .groupBy("property_id", "page_path").agg(F.count(F.lit(1)).alias("page_views")))
+    e, v = exits.alias("e"), views.alias("v")
+    on = (F.col("e.property_id") == F.col("v.property_id")) & \
+        F.col("e.page_path").eqNullSafe(F.col("v.page_path"))
+    out = e.join(v, on, "full").select(
+        F.coalesce("e.property_id", "v.property_id").alias("property_id"),
+        F.when(F.col("e.property_id").isNotNull(), F.col("e.page_path"))
+        .otherwise(F.col("v.page_path")).alias("page_path"),
+        F.coalesce("exits", F.lit(0)).alias("exits"),
+        F.coalesce("page_views", F.lit(0)).alias("page_views"))
+    return out.withColumn("exit_rate", safe_ratio("exits", "page_views"))

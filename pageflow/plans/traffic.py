@@ -147,6 +147,13 @@ def landing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.landing_pages(S.session_table(session_hits(hits_table(spark, tables_dir))))
 
 
+def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exits, page views and exit rate per property and page, from visits."""
+    cols = ["hit_id", "property_id", "user_id", "ts", "event_name", "page_path"]
+    firsts = distinct_hits(hits_table(spark, tables_dir), cols)
+    return S.exit_pages(S.sessionize(firsts), firsts)
+
+
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 visit length per property."""
     cols = ["hit_id", "property_id", "user_id", "ts", "event_name", "page_path", "source", "medium"]
