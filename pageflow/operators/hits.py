@@ -110,6 +110,28 @@ def new_and_returning_users(hits: DataFrame) -> DataFrame:
             .withColumn("returning_users", F.col("users") - F.col("new_users")))
 
 
+def retention_cohorts(hits: DataFrame) -> DataFrame:
+    """Weekly retention: users by the ISO week they were first active, per later week.
+
+    ``cohort_week`` is the Monday of a user's first active week in the
+    property, ``week_offset`` the number of weeks from it to an active week
+    (0 for the first), ``users`` the cohort's users active that week and
+    ``cohort_users`` the cohort's size, so ``users / cohort_users`` is the
+    retention. The work runs over user-weeks, one row per user and active
+    week, and the first week comes from a window over those rows.
+    """
+    week = F.date_trunc("week", utc_date("ts")).cast("date")
+    weeks = hits.select("property_id", "user_id", week.alias("week")).distinct()
+    first = F.min("week").over(Window.partitionBy("property_id", "user_id"))
+    marked = (weeks.withColumn("cohort_week", first)
+              .withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int")))
+    counts = marked.groupBy("property_id", "cohort_week", "week_offset").agg(
+        F.count(F.lit(1)).alias("users"))
+    size = Window.partitionBy("property_id", "cohort_week")
+    return counts.withColumn(
+        "cohort_users", F.sum(F.when(F.col("week_offset") == 0, F.col("users"))).over(size))
+
+
 def late_hits_audit(hits: DataFrame, late_seconds: int = 3_600) -> DataFrame:
     """Per property and UTC day: hits, late hits, hits ahead of arrival, max delay.
 

@@ -115,6 +115,12 @@ def new_vs_returning_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.new_and_returning_users(firsts)
 
 
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users of each first-week cohort active in each later week, per property."""
+    firsts = distinct_hits(hits_table(spark, tables_dir), ["hit_id", "property_id", "user_id", "ts"])
+    return H.retention_cohorts(firsts)
+
+
 def property_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per property: name, distinct hits and users, first and last event time."""
     return H.property_overview(table(spark, tables_dir, "properties"),
