@@ -63,11 +63,15 @@ def day_report(spark: SparkSession, tables_dir: str, day, row_limit) -> DataFram
     Only hits with a copy on the day are de-duplicated: the day's ids (a
     pushed-down scan of one day) select every copy of those hits from the
     table, whose earliest arrival decides whether the hit belongs to the day.
+    The ids stay a plain filtered scan (a semi-join needs no distinct keys),
+    so when they are too many to broadcast, Spark builds a runtime Bloom
+    filter from them and applies it to the table scan before the shuffle,
+    and only about the day's copies are exchanged.
     The visits touching a day are separated only by gaps inside that day, so
     sessionizing the day's distinct hits alone gives the whole-table counts.
     """
     hits = hits_table(spark, tables_dir)
-    ids = H.in_window(hits, day, day).select("hit_id").distinct()
+    ids = H.in_window(hits, day, day).select("hit_id")
     copies = hits.join(ids, "hit_id", "left_semi")
     day_hits = H.in_window(distinct_hits(copies), day, day)
     s = S.sessionize(day_hits).withColumn("report_date", F.lit(day))
