@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pageflow.functions.parsing import MICROS_PER_SECOND, epoch_micros, floor_micros
+from pageflow.functions.parsing import MICROS_PER_SECOND, epoch_micros, floor_micros, safe_ratio
 
 USER_KEYS = ["property_id", "user_id"]
 DEFAULT_GAP_SECONDS = 30 * 60
@@ -98,8 +98,6 @@ def landing_pages(sessions: DataFrame) -> DataFrame:
     visits, rounded half away from zero to 2 places. Grouping is exact
     (NULL is its own value).
     """
-    from pageflow.functions.parsing import safe_ratio
-
     keys = ["property_id", "landing_page", "source", "medium"]
     out = sessions.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -120,8 +118,6 @@ def exit_pages(session_hits: DataFrame, hits: DataFrame | None = None) -> DataFr
     Both counts are reduced to one row per (property, page) before they are
     joined, and NULL is a page of its own on both sides.
     """
-    from pageflow.functions.parsing import safe_ratio
-
     last = F.max_by("page_path", F.struct("ts", "hit_id"))
     exits = (session_hits.groupBy("property_id", "user_id", "session_index")
              .agg(last.alias("page_path"))
