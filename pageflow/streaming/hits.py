@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from pageflow.functions.parsing import (
     MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, floor_micros, utc_date,
@@ -156,6 +156,39 @@ def daily_report(spark: SparkSession, stream: DataFrame, zones: Zones,
     return still_open if done is None else done.unionByName(still_open)
 
 
+VISITS = T.StructType([T.StructField("property_id", T.LongType()),
+                       T.StructField("user_id", T.LongType()),
+                       T.StructField("started_at", T.TimestampType()),
+                       T.StructField("ended_at", T.TimestampType()),
+                       T.StructField("hits", T.LongType()),
+                       T.StructField("page_views", T.LongType()),
+                       T.StructField("closed", T.BooleanType()),
+                       T.StructField("batch_id", T.LongType())])
+VISIT_COLUMNS = ["property_id", "user_id", "started_at", "ended_at", "hits", "page_views"]
+
+
+def merge_visits(visits: DataFrame, gap_seconds: int) -> DataFrame:
+    """Joins visits of a user whose time spans lie at most ``gap_seconds`` apart.
+
+    Each input row is a visit summary (first and last ``ts``, hits, page
+    views). Sorted by start, a visit continues the one before it when it
+    starts no more than the gap after the latest end so far; the union of
+    two hit sets forms exactly these merged visits, so summaries stand in
+    for their hits. A user has few open visits and few new ones per batch,
+    so the window over them stays small even for the busiest client.
+    """
+    w = Window.partitionBy("property_id", "user_id").orderBy("started_at", "ended_at")
+    reach = F.max(epoch_micros("ended_at")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opens = (reach.isNull() | (epoch_micros("started_at") - reach > gap_seconds * MICROS_PER_SECOND))
+    numbered = (visits.withColumn("_opens", opens.cast("int"))
+                .withColumn("_visit", F.sum("_opens").over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return numbered.groupBy("property_id", "user_id", "_visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("hits").cast("bigint").alias("hits"),
+        F.sum("page_views").cast("bigint").alias("page_views")).select(*VISIT_COLUMNS)
+
+
 def sessionize(spark: SparkSession, stream: DataFrame, zones: Zones,
                max_skew: timedelta = timedelta(hours=24),
                gap: timedelta = timedelta(minutes=30)) -> DataFrame:
@@ -163,42 +196,46 @@ def sessionize(spark: SparkSession, stream: DataFrame, zones: Zones,
 
     Every later hit has ``ts`` no earlier than the arrivals so far minus
     ``max_skew``, so a visit that ended ``gap`` before that point can no longer
-    grow and is emitted. A late hit that closes a gap merges two visits
-    before either is emitted.
+    grow: it is emitted (stored as closed) in the batch that closes it. Visits
+    still open are carried to the next batch as summaries, and each batch
+    merges its own hits' visits into them, so a batch costs work in
+    proportion to its hits and the open visits, not to the history. A late
+    hit that closes a gap merges two open visits before either is emitted.
     """
     job = ArrivalJob(spark, zones)
-    pending = zones.path("state", "accepted")
-    closed = zones.path("output", "closed")
+    store = zones.path("state", "visits")
     skew_us = int(max_skew.total_seconds()) * MICROS_PER_SECOND
-    gap_us = int(gap.total_seconds()) * MICROS_PER_SECOND
+    gap_s = int(gap.total_seconds())
     accept = F.abs(epoch_micros("received_at") - epoch_micros("ts")) <= F.lit(skew_us)
-    schema = T.StructType(HITS.fields + [T.StructField("batch_id", T.LongType())])
 
-    def visits(rows: DataFrame) -> DataFrame:
-        s = S.session_table(S.sessionize(rows.select(*HIT_COLUMNS), gap_seconds=gap_us // MICROS_PER_SECOND))
-        return s.select("property_id", "user_id", "started_at", "ended_at", "hits", "page_views")
-
-    def cutoff(t):
-        return None if t is None else t - max_skew - gap
+    def new_visits(rows: DataFrame) -> DataFrame:
+        s = S.session_table(S.sessionize(rows.select(*HIT_COLUMNS), gap_seconds=gap_s))
+        return s.select("property_id", "user_id", "started_at", "ended_at",
+                        F.col("hits").cast("bigint").alias("hits"),
+                        F.col("page_views").cast("bigint").alias("page_views"))
+
+    def open_before(batch_id: int) -> DataFrame:
+        """The visits left open by the latest earlier batch."""
+        stored = read_store(spark, store, VISITS).where(F.col("batch_id") < batch_id)
+        last = stored.agg(F.max("batch_id")).first()[0]
+        if last is None:
+            return spark.createDataFrame([], VISITS).select(*VISIT_COLUMNS)
+        return (stored.where((F.col("batch_id") == last) & ~F.col("closed"))
+                .select(*VISIT_COLUMNS))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = job.new_arrivals(batch, batch_id)
-        write_batch(fresh.where(accept), pending, batch_id)
-        before, after = job.advance(fresh, batch_id)
+        _, after = job.advance(fresh, batch_id)
         if after is None:
             return
-        hi, lo = cutoff(after), cutoff(before)
-        rows = (read_store(spark, pending, schema).where(F.col("batch_id") <= batch_id)
-                .where(F.col("ts") <= F.lit(hi + gap)))
-        out = visits(rows).where(F.col("ended_at") < F.lit(hi))
-        if lo is not None:
-            out = out.where(F.col("ended_at") >= F.lit(lo))
-        write_batch(out, closed, batch_id)
+        hi = after - max_skew - gap
+        merged = merge_visits(new_visits(fresh.where(accept)).unionByName(open_before(batch_id)),
+                              gap_s)
+        write_batch(merged.withColumn("closed", F.col("ended_at") < F.lit(hi)), store, batch_id)
 
     run_available(stream, zones.checkpoints, handle)
-    last = cutoff(_as_utc(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0]))
-    every = visits(read_store(spark, pending, schema))
-    done = read_output(spark, closed)
-    if last is None or done is None:
-        return every
-    return done.unionByName(every.where(F.col("ended_at") >= F.lit(last)))
+    stored = read_store(spark, store, VISITS)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return stored.select(*VISIT_COLUMNS)
+    return stored.where(F.col("closed") | (F.col("batch_id") == last)).select(*VISIT_COLUMNS)
