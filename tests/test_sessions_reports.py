@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pageflow.operators import flatten as FL, hits as H, landing as L, report as R, sessions as S
 from pageflow.schemas import HITS
+from pageflow.streaming.hits import merge_visits
 
 T0 = datetime(2024, 1, 1, 23, 0, tzinfo=timezone.utc)
 GAP = timedelta(minutes=30)
@@ -188,3 +189,23 @@ def test_new_and_returning_users_match_brute_force(spark):
             e[0] += 1
             e[1 if d == min(ds) else 2] += 1
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_merged_visit_summaries_equal_visits_of_all_hits(spark):
+    # Made-up hits of three users split into two arrival groups; merging the
+    # visit summaries of each group must give the visits of all hits at once.
+    rnd = random.Random(5)
+    mins = sorted(rnd.choice(range(0, 600, 7)) for _ in range(80))
+    rows = make_hits(mins, [rnd.choice([1, 2, 3]) for _ in mins], set())
+    df = spark.createDataFrame(rows, HITS)
+
+    def summaries(hits):
+        s = S.session_table(S.sessionize(hits))
+        return s.select("property_id", "user_id", "started_at", "ended_at",
+                        F.col("hits").cast("bigint").alias("hits"),
+                        F.col("page_views").cast("bigint").alias("page_views"))
+
+    part = F.col("hit_id") % 3 == 0
+    merged = merge_visits(summaries(df.where(part)).unionByName(summaries(df.where(~part))), 1800)
+    assert sorted(tuple(r) for r in merged.collect()) == \
+        sorted(tuple(r) for r in summaries(df).collect())
