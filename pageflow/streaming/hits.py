@@ -54,11 +54,18 @@ class ArrivalJob:
         self.progress = zones.path("state", "progress")
 
     def new_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """This batch's hits not seen before, one per ``hit_id``, stored and read back."""
+        """This batch's hits not seen before, one per ``hit_id``, stored and read back.
+
+        The stored ids are probed with the batch's ids (a semi-join, whose
+        small batch side adaptive execution broadcasts when it fits), so only
+        re-sent ids leave the scan of the store and the store itself is not
+        shuffled; the batch then drops those few ids.
+        """
         earlier = (read_store(self.spark, self.firsts, FIRSTS)
                    .where(F.col("batch_id") < batch_id).select("hit_id"))
         first = H.first_arrivals(batch.select(*HIT_COLUMNS))
-        fresh = first.join(earlier, "hit_id", "left_anti")
+        seen = earlier.join(first.select("hit_id"), "hit_id", "left_semi")
+        fresh = first.join(seen, "hit_id", "left_anti")
         write_batch(fresh, self.firsts, batch_id)
         return (read_store(self.spark, self.firsts, FIRSTS)
                 .where(F.col("batch_id") == batch_id).drop("batch_id"))
