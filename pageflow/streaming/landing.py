@@ -81,7 +81,14 @@ def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
         write_batch(docs, store, batch_id, ("report_date",))
         seen = read_store(spark, store, DOC_STORE).where(F.col("batch_id") <= batch_id)
         touched = seen.where(F.col("batch_id") == batch_id).select(*day).distinct()
-        candidates = seen.join(touched, day, "left_semi").withColumn("valid", F.lit(True))
+        # The batch's report dates (at most one per document of the batch)
+        # prune the store to those dates' folders before the semi-join, so a
+        # batch reads the fetches of its own days, not every stored document.
+        dates = [r[0] for r in touched.select("report_date").distinct().collect()]
+        if not dates:
+            return
+        candidates = (seen.where(F.col("report_date").isin(*dates))
+                      .join(touched, day, "left_semi").withColumn("valid", F.lit(True)))
         now = L.newest_valid(candidates, ["file_path", "rows"])
         before = L.newest_valid(candidates.where(F.col("batch_id") < batch_id), ["file_path"])
         changed = (now.join(before.select(*day, F.col("file_path").alias("_was")), day, "left")
