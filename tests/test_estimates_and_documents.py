@@ -36,7 +36,7 @@ def test_sketched_report_within_five_percent(spark, small):
         assert (a.screen_page_views, a.event_count) == (e.screen_page_views, e.event_count)
 
 
-def test_top_pages_follow_the_contract_bounds(spark, small):
+def test_top_pages_stay_within_their_stated_bounds(spark, small):
     hits = spark.read.parquet(f"{small}/hits.parquet").collect()
     first = {}
     for h in sorted(hits, key=lambda h: h.received_at):
