@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta, timezone
 
+import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
@@ -191,10 +192,11 @@ def test_new_and_returning_users_match_brute_force(spark):
     assert got == {k: tuple(v) for k, v in expected.items()}
 
 
-def test_merged_visit_summaries_equal_visits_of_all_hits(spark):
-    # Made-up hits of three users split into two arrival groups; merging the
-    # visit summaries of each group must give the visits of all hits at once.
-    rnd = random.Random(5)
+@pytest.mark.parametrize("seed, parts", [(5, 2), (8, 3), (13, 4)])
+def test_merged_visit_summaries_equal_visits_of_all_hits(spark, seed, parts):
+    # Made-up hits of three users split into arrival groups; merging the visit
+    # summaries of the groups must give the visits of all hits at once.
+    rnd = random.Random(seed)
     mins = sorted(rnd.choice(range(0, 600, 7)) for _ in range(80))
     rows = make_hits(mins, [rnd.choice([1, 2, 3]) for _ in mins], set())
     df = spark.createDataFrame(rows, HITS)
@@ -205,7 +207,10 @@ def test_merged_visit_summaries_equal_visits_of_all_hits(spark):
                         F.col("hits").cast("bigint").alias("hits"),
                         F.col("page_views").cast("bigint").alias("page_views"))
 
-    part = F.col("hit_id") % 3 == 0
-    merged = merge_visits(summaries(df.where(part)).unionByName(summaries(df.where(~part))), 1800)
+    groups = [summaries(df.where(F.col("hit_id") % parts == k)) for k in range(parts)]
+    union = groups[0]
+    for g in groups[1:]:
+        union = union.unionByName(g)
+    merged = merge_visits(union, 1800)
     assert sorted(tuple(r) for r in merged.collect()) == \
         sorted(tuple(r) for r in summaries(df).collect())
