@@ -27,6 +27,7 @@ from pageflow.llm.components import connected_components
 from pageflow.llm.tables import Workspace, read_table, slices
 
 SKETCH_BITS = 18
+FILTER_BITS = 23
 #: N-grams compared in one task, in steps 2 and 4.
 TASK_GRAMS = 2_000_000
 
@@ -74,7 +75,7 @@ def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
 
 
 def with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``sets`` of which enough n-grams occur in another row.
+    """``row`` of those ``sets`` of which enough n-grams occur in another row.
 
     Of n n-grams, the 1.5 * (1 - t) * n with the smallest hashes are looked up, t being the
     threshold. A partner lacks (1 - t) * n at most, so at least a third of those are found.
@@ -121,7 +122,45 @@ def with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
         deal, "bucket long, grams binary, owner binary, rows binary, shared binary")
         .groupBy("bucket").applyInArrow(count, "row long, shared long")
         .groupBy("row").agg(F.sum("shared").alias("shared")))
-    return (sets.join(found, "row").where(F.col("shared") * 200 >= F.col("n") * miss).drop("shared"))
+    return (sets.select("row", "n").join(found, "row")
+            .where(F.col("shared") * 200 >= F.col("n") * miss).select("row"))
+
+
+def only_rows(sets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``sets`` of the given rows.
+
+    A bit table of fixed size leaves out most others before the join, so that their n-grams
+    are not shuffled. It never leaves out a row that is asked for.
+    """
+    size = 1 << FILTER_BITS
+
+    def places(column: pa.Array) -> np.ndarray:
+        mixed = column.to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(size, bool)
+        for batch in batches:
+            bits[places(batch.column("row"))] = True
+        if bits.any():
+            yield pa.RecordBatch.from_arrays([pa.array([0]), _binary([np.packbits(bits)])], names=["all", "bits"])
+
+    def unite(table: pa.Table) -> pa.Table:
+        bits = np.zeros(size // 8, np.uint8)
+        for part in table.column("bits"):
+            bits |= np.frombuffer(part.as_buffer(), np.uint8)
+        return pa.table({"all": [0], "bits": _binary([bits])})
+
+    schema = "all long, bits binary"
+    found = rows.coalesce(16).mapInArrow(mark, schema).groupBy("all").applyInArrow(unite, schema).first()
+    packed = found["bits"] if found else bytes(size // 8)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(np.frombuffer(packed, np.uint8)).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(bits[places(batch.column("row"))]))
+
+    return sets.mapInArrow(likely, sets.schema).join(rows, "row")
 
 
 def gram_counts(sets: DataFrame) -> np.ndarray:
@@ -300,11 +339,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     work = Workspace(docs.sparkSession, "near-duplicates")
     sets = work.store(gram_sets(docs, id_col, text_col, words), "sets")
-    light = sets.select("row", "id", "n", "same")
+    light = work.store(sets.select("row", "id", "n", "same"), "rows")
     # Rows with equal sets go on as one.
     classes = work.store(light.where("n > 0").groupBy("same").agg(F.min("row").alias("node")), "classes")
-    partnered = with_possible_partner(sets.where("n > 0"), percent)
-    kept = work.store(partnered.join(classes.select(F.col("node").alias("row")), "row"), "partnered")
+    partnered = with_possible_partner(sets.where("n > 0"), percent).join(
+        classes.select(F.col("node").alias("row")), "row")
+    kept = work.store(only_rows(sets.select("row", "n", "grams"), work.store(partnered, "partnered")), "kept")
+    work.remove("sets")
     rare = work.store(rarest_grams(kept, percent, gram_counts(kept)), "rare")
     hubs = rare.groupBy("gram").agg(F.min("row").alias("hub"), F.count("*").alias("rows")).where("rows > 1")
     met = connected_components(rare.join(hubs, "gram").select(F.col("row").alias("a"), F.col("hub").alias("b")),

@@ -27,13 +27,20 @@ class Workspace:
         self.spark = spark
         self.root = scratch_dir(spark, name)
         self._count = 0
+        self._made: dict[str, str] = {}
 
     def store(self, df: DataFrame, name: str = "table") -> DataFrame:
         self._count += 1
         path = posixpath.join(self.root, f"{self._count:03d}-{name}")
         df.write.parquet(path)
+        self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def remove(self, name: str) -> None:
+        """Deletes the table stored last under this name; nothing may read it any more."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 16 << 20
            ) -> Iterator[pa.RecordBatch]:
