@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pageflow.llm.components import connected_components
 from pageflow.llm.tables import Workspace, read_table, slices
 
-SKETCH_BITS = 18
 FILTER_BITS = 23
 #: N-grams compared in one task, in steps 2 and 4.
 TASK_GRAMS = 2_000_000
@@ -163,45 +162,55 @@ def only_rows(sets: DataFrame, rows: DataFrame) -> DataFrame:
     return sets.mapInArrow(likely, sets.schema).join(rows, "row")
 
 
-def gram_counts(sets: DataFrame) -> np.ndarray:
-    """How often n-grams occur, by the last bits of their hashes: never less than in truth.
+def rarest_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """``row`` and ``gram`` for the rarest n-grams of each row: similar sets have one in common.
 
-    The table has a fixed size, however many n-grams there are.
+    Each n-gram is counted over all rows. Those that only one row has need not be returned, but
+    count among its rarest; where they are enough, the row cannot have a partner.
     """
-    size, parts = 1 << SKETCH_BITS, 16
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in slices(batches, "grams"):
-            grams = np.concatenate(_sets(batch.column("grams")))
-            counts += np.bincount((grams % np.uint64(size)).astype(np.int64), minlength=size)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(parts)), _binary(np.split(counts, parts))],
-                                         names=["part", "counts"])
-
-    def total(table: pa.Table) -> pa.Table:
-        added = sum(np.frombuffer(c, np.int64) for c in table.column("counts").to_pylist())
-        return pa.table({"part": table.column("part")[:1], "counts": _binary([added])})
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    buckets = total // TASK_GRAMS + 1
 
-    schema = "part long, counts binary"
-    rows = (sets.select("grams").mapInArrow(partial, schema).groupBy("part").applyInArrow(total, schema)
-            .orderBy("part").collect())
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in rows] or [np.zeros(size, np.int64)])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "grams", 64 << 20):
+            sets = _sets(batch.column("grams"))
+            grams, owner = np.concatenate(sets), np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])
+            bucket = (grams % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cut = np.searchsorted(bucket[order], np.arange(1, buckets))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(buckets)), _binary(np.split(grams[order], cut)),
+                 _binary(np.split(owner[order], cut))], names=["bucket", "grams", "owner"])
 
+    def count(table: pa.Table) -> pa.Table:
+        grams = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
+        owner = np.frombuffer(b"".join(table.column("owner").to_pylist()), np.int64)
+        _, place, times = np.unique(grams, return_inverse=True, return_counts=True)
+        times = times[place]
+        order = np.lexsort((times, owner))
+        order = order[times[order] > 1]
+        grams, owner, times = grams[order], owner[order], times[order]
+        rows, first = np.unique(owner, return_index=True)
+        return pa.table({"row": rows, "grams": _binary(np.split(grams, first[1:]) if len(rows) else []),
+                         "times": _binary(np.split(times, first[1:]) if len(rows) else [])})
 
-def rarest_grams(sets: DataFrame, percent: int, counts: np.ndarray) -> DataFrame:
-    """``row`` and ``gram`` for the rarest n-grams of each row: similar sets have one in common."""
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "grams", 8 << 20):
+        for batch in batches:
             chosen = []
-            for s in _sets(batch.column("grams")):
-                often = counts[(s % np.uint64(len(counts))).astype(np.int64)]
-                first = np.lexsort((s, often))[:len(s) - -(-percent * len(s) // 100) + 1]
-                chosen.append(s[first][often[first] > 1])
+            for n, parts in zip(batch.column("n").to_pylist(), batch.column("parts").to_pylist()):
+                grams = np.frombuffer(b"".join(p["grams"] for p in parts), np.uint64)
+                times = np.frombuffer(b"".join(p["times"] for p in parts), np.int64)
+                alone = n - len(grams)
+                chosen.append(grams[np.lexsort((grams, times))[:max(0, n - -(-percent * n // 100) + 1 - alone)]])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("row").to_numpy(), [len(c) for c in chosen])),
-                 pa.array(np.concatenate(chosen).view(np.int64))], names=["row", "gram"])
+                 pa.array(np.concatenate(chosen).view(np.int64) if chosen else np.empty(0, np.int64))],
+                names=["row", "gram"])
 
-    return sets.select("row", "grams").mapInArrow(rare, "row long, gram long")
+    counted = (sets.select("row", "grams").mapInArrow(deal, "bucket long, grams binary, owner binary")
+               .groupBy("bucket").applyInArrow(count, "row long, grams binary, times binary")
+               .groupBy("row").agg(F.collect_list(F.struct("grams", "times")).alias("parts")))
+    return sets.select("row", "n").join(counted, "row").mapInArrow(rare, "row long, gram long")
 
 
 class PrefixTree:
@@ -346,7 +355,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         classes.select(F.col("node").alias("row")), "row")
     kept = work.store(only_rows(sets.select("row", "n", "grams"), work.store(partnered, "partnered")), "kept")
     work.remove("sets")
-    rare = work.store(rarest_grams(kept, percent, gram_counts(kept)), "rare")
+    rare = work.store(rarest_grams(kept, percent), "rare")
     hubs = rare.groupBy("gram").agg(F.min("row").alias("hub"), F.count("*").alias("rows")).where("rows > 1")
     met = connected_components(rare.join(hubs, "gram").select(F.col("row").alias("a"), F.col("hub").alias("b")),
                                work)
