@@ -66,7 +66,7 @@ class FactorisationMachine:
 
 
 def fit(x: np.ndarray, y: np.ndarray, rank: int = 6, epochs: int = 25, rate: float = 0.01,
-        decay: float = 2e-3, seed: int = 1) -> FactorisationMachine:
+        decay: float = 0.03, seed: int = 1) -> FactorisationMachine:
     """Trains on rows ``x`` with labels 0 or 1 by stochastic gradients with adaptive rates."""
     rng = np.random.default_rng(seed)
     width = x.shape[1]
