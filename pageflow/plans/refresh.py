@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pageflow.functions.parsing import utc_date
@@ -113,7 +114,9 @@ def _documented_days(spark: SparkSession, zones: Zones) -> DataFrame | None:
     try:
         files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
                  .option("pathGlobFilter", "*.json").load(zones.landing).select("path"))
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     parts = landing_name_parts(F.col("path"))
     return files.select(parts["path_property_id"].alias("property_id"),

@@ -6,7 +6,7 @@ request into the response text; two are provided:
 
 - ``http_fetcher`` POSTs the report request (date range, the four
   dimensions and metrics, the row limit) as JSON to an endpoint URL built
-  from a template, with a bearer token.
+  from a template, with a bearer token, page by page.
 - ``recorded_fetcher`` answers from recorded responses stored as landing
   files (the newest fetch of the day), for replays and tests.
 
@@ -16,6 +16,9 @@ is not one JSON object 500; the body is kept as received.
 
 from __future__ import annotations
 
+import json
+import urllib.error
+import urllib.request
 from datetime import date
 
 from pyspark.sql import DataFrame, functions as F, types as T
@@ -31,45 +34,59 @@ RESPONSES = T.StructType([
 ])
 
 
-def report_request(day: date, row_limit: int = 10_000) -> dict:
-    """The JSON request for one day's report with the standard dimensions and metrics."""
+def report_request(day: date, row_limit: int = 10_000, offset: int = 0) -> dict:
+    """The JSON request for one day's report, from row ``offset`` on, with the standard fields."""
     iso = day.isoformat()
     return {"dateRanges": [{"startDate": iso, "endDate": iso}],
             "dimensions": [{"name": d} for d in DIMENSIONS],
             "metrics": [{"name": m} for m in METRICS],
-            "limit": row_limit}
+            "limit": row_limit, "offset": offset}
+
+
+def post_json(url: str, token: str, request: dict, timeout_seconds: float) -> tuple[int, str | None]:
+    """Sends one request; 502 if no answer comes."""
+    message = urllib.request.Request(
+        url, data=json.dumps(request).encode("utf-8"), method="POST",
+        headers={"Authorization": f"Bearer {token}", "Content-Type": "application/json"})
+    try:
+        with urllib.request.urlopen(message, timeout=timeout_seconds) as answer:
+            return answer.status, answer.read().decode("utf-8")
+    except urllib.error.HTTPError as err:
+        return err.code, None
+    except OSError:
+        return 502, None
 
 
 def http_fetcher(url_template: str, token: str, timeout_seconds: float = 60.0,
-                 row_limit: int = 10_000):
-    """A fetcher that POSTs the report request to ``url_template.format(property_id=...)``.
+                 row_limit: int = 10_000, send=post_json):
+    """A fetcher that POSTs report requests to ``url_template.format(property_id=...)``.
 
-    The returned function is self-contained, so executors need only the
-    standard library to run it.
+    One request returns ``row_limit`` rows at most, so it asks again from the next row on until
+    it has ``rowCount`` rows, and joins them into one document. If a later page
+    fails or is not a report, that page's status and body are the answer: a part of a report
+    never passes for the whole.
     """
-    dimensions, metrics = list(DIMENSIONS), list(METRICS)
-
     def fetch(property_id: int, day: date) -> tuple[int, str | None]:
-        import json as _json
-        import urllib.error
-        import urllib.request
-
-        iso = day.isoformat()
-        body = {"dateRanges": [{"startDate": iso, "endDate": iso}],
-                "dimensions": [{"name": d} for d in dimensions],
-                "metrics": [{"name": m} for m in metrics], "limit": row_limit}
-        req = urllib.request.Request(
-            url_template.format(property_id=property_id),
-            data=_json.dumps(body).encode("utf-8"),
-            headers={"Authorization": f"Bearer {token}", "Content-Type": "application/json"},
-            method="POST")
-        try:
-            with urllib.request.urlopen(req, timeout=timeout_seconds) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, None
-        except (urllib.error.URLError, TimeoutError, OSError):
-            return 502, None
+        url, whole = url_template.format(property_id=property_id), None
+        while True:
+            offset = len(whole["rows"]) if whole else 0
+            status, body = send(url, token, report_request(day, row_limit, offset), timeout_seconds)
+            try:
+                page = json.loads(body) if status == 200 and body else None
+            except ValueError:
+                page = None
+            if not isinstance(page, dict):
+                return status, body
+            rows = page.get("rows") or []
+            if whole is None:
+                if len(rows) >= int(page.get("rowCount") or 0):
+                    return status, body
+                whole = {**page, "rows": []}
+            elif not rows:
+                return 502, None  # fewer rows than announced
+            whole["rows"] += rows
+            if len(whole["rows"]) >= int(page.get("rowCount") or whole["rowCount"]):
+                return status, json.dumps({**whole, "rowCount": len(whole["rows"])}, ensure_ascii=False)
     return fetch
 
 

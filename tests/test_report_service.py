@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pageflow.plans.zones import Zones
@@ -36,3 +37,20 @@ def test_unreachable_service_is_reported_not_raised(spark):
     fetch = http_fetcher("http://127.0.0.1:9/properties/{property_id}:runReport", "token", 2.0)
     row = fetch_reports(requests_for(props, date(2024, 1, 1), date(2024, 1, 1)), fetch).first()
     assert (row.status, row.body) == (502, None)
+
+
+def test_long_reports_are_fetched_page_by_page():
+    # A made-up service with a report of five rows.
+    def service(total, broken_from=None):
+        def send(url, token, request, timeout):
+            start, end = request["offset"], request["offset"] + request["limit"]
+            if broken_from is not None and start >= broken_from:
+                return 503, None
+            return 200, json.dumps({"rowCount": total, "rows": [{"n": i} for i in range(start, min(end, 5))]})
+        return http_fetcher("{property_id}", "token", row_limit=2, send=send)
+
+    status, body = service(5)(1, date(2024, 1, 1))
+    assert status == 200
+    assert json.loads(body) == {"rowCount": 5, "rows": [{"n": i} for i in range(5)]}
+    assert service(5, broken_from=4)(1, date(2024, 1, 1)) == (503, None)
+    assert service(7)(1, date(2024, 1, 1)) == (502, None)
