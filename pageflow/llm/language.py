@@ -8,10 +8,10 @@ of one language; the one with the most letters is the text's language.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +26,49 @@ SCRIPTS = ((0x0, "latin"), (0x370, "greek"), (0x400, "cyrillic"), (0x530, "armen
            (0x2000, "other"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"), (0xD7B0, "other"),
            (0xF900, "han"), (0xFB00, "other"), (0x20000, "han"))
 STARTS = np.array([s for s, _ in SCRIPTS])
-WORDS = re.compile(r"[^\W\d_]+").findall
+NAMES = [name for _, name in SCRIPTS]
+#: For each range, a number that ranges of one script share.
+SAME_SCRIPT = np.unique(NAMES, return_inverse=True)[1]
 UNKNOWN = "und"
 #: Labelled documents used for training at most: those whose ids have the smallest hashes.
 TRAINING_ROWS = 4_000
-MAX_WORDS = 500_000
+#: Letter triples are told apart by a hash of so many bits.
+TRIPLE_BITS = 18
+#: Words after which the search for the best path of a long text is cut and joined again.
+BLOCK_WORDS = 256
 
 
-def script(word: str) -> str:
-    return SCRIPTS[int(np.searchsorted(STARTS, ord(word[0]), "right")) - 1][1]
+@cache
+def letters() -> np.ndarray:
+    """For each code point, whether it is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(sys.maxunicode + 1)), bool, sys.maxunicode + 1)
 
 
-def triples(word: str) -> list[str]:
-    padded = f" {word} "
-    return [padded[i:i + 3] for i in range(len(word))]
+@dataclass(frozen=True)
+class Words:
+    """The words of several texts, one behind the other. A word is a run of letters."""
+
+    triples: np.ndarray  # for each letter, the hash of it and its neighbours; 0 stands for what is no letter
+    first: np.ndarray  # place of each word's first letter in ``triples``
+    scripts: np.ndarray  # for each word, the range in SCRIPTS of its first letter
+    lengths: np.ndarray  # words in each text
+
+    @classmethod
+    def of(cls, texts: list[str | None]) -> Words:
+        lower = [(t or "").lower() for t in texts]
+        points = np.frombuffer("\n".join(["", *lower, ""]).encode("utf-32-le"), np.uint32)
+        letter = letters()[points]
+        p = points * letter
+        mixed = (p[:-2] * np.uint32(0x9E3779B1) + p[1:-1]) * np.uint32(0x85EBCA77) + p[2:]
+        at = np.flatnonzero(letter)
+        triples = (mixed[at - 1] * np.uint32(0xC2B2AE3D)) >> np.uint32(32 - TRIPLE_BITS)
+        first = np.flatnonzero(~letter[at - 1])
+        ends = np.cumsum([len(t) + 1 for t in lower])
+        return cls(triples, first, np.searchsorted(STARTS, points[at[first]], "right") - 1,
+                   np.diff(np.searchsorted(at[first], ends), prepend=0))
+
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.first, append=len(self.triples))
 
 
 @dataclass(frozen=True)
@@ -47,74 +76,95 @@ class LanguageModel:
     """Log probabilities of letter triples by language, and the scripts of each language."""
 
     languages: list[str]
-    triples: dict[str, int]
-    logs: np.ndarray  # a row for each triple, and a last one for unseen triples
-    scripts: dict[str, np.ndarray]  # 0 for languages that use the script, else a large penalty
+    logs: np.ndarray  # a row for each language
+    scripts: np.ndarray  # for each range, 0 for languages that use its script, else a large penalty
+    known: np.ndarray  # whether any language uses the script of a range
 
-    def word(self, word: str) -> np.ndarray:
-        word = word.lower()
-        allowed = self.scripts.get(script(word))
-        if allowed is None:
-            return np.zeros(len(self.languages))  # no evidence for any language
-        last = len(self.triples)
-        return self.logs[[self.triples.get(t, last) for t in triples(word)]].sum(0) + allowed
+    def scores(self, words: Words) -> np.ndarray:
+        """A row for each word. One in an unknown script is no evidence for any language."""
+        if not len(words.first):
+            return np.zeros((0, len(self.languages)), np.float32)
+        sums = [np.add.reduceat(logs[words.triples], words.first) for logs in self.logs]
+        return np.stack(sums, 1) * self.known[words.scripts, None] + self.scripts[words.scripts]
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Counts the letter triples of each language. Rows without text or language are passed over."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found: Counter = Counter()
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
-                for word, times in Counter(WORDS(text.lower())).items():
-                    found[lang, "", script(word)] += times
-                    for t in triples(word):
-                        found[lang, t, ""] += times
-            keys = list(zip(*found)) or [[], [], []]
-            yield pa.RecordBatch.from_arrays([*(pa.array(k, pa.string()) for k in keys),
-                                              pa.array(found.values(), pa.int64())],
-                                             names=["lang", "triple", "script", "n"])
+        for batch in slices(batches, "text", 4 << 20):
+            langs = np.array(batch.column("lang").to_pylist(), object)
+            for lang in set(langs):
+                words = Words.of([t for t, k in zip(batch.column("text").to_pylist(), langs) if k == lang])
+                for kind, values in (("triple", words.triples), ("script", words.scripts)):
+                    seen, times = np.unique(values, return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([lang] * len(seen), pa.string()), pa.array([kind] * len(seen), pa.string()),
+                         pa.array(seen.astype(np.int32)), pa.array(times)], names=["lang", "kind", "value", "n"])
 
     rows = (docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-            .mapInArrow(count, "lang string, triple string, script string, n long")
-            .groupBy("lang", "triple", "script").agg(F.sum("n").alias("n")).collect())
-    languages = sorted({r["lang"] for r in rows})
-    place = {lang: i for i, lang in enumerate(languages)}
-    seen = {t: i for i, t in enumerate(sorted({r["triple"] for r in rows if r["triple"]}))}
-    counts, used = np.full((len(seen) + 1, len(languages)), 0.5), {}
-    for r in rows:
-        if r["triple"]:
-            counts[seen[r["triple"]], place[r["lang"]]] += r["n"]
-        else:
-            used.setdefault(r["script"], np.zeros(len(languages)))[place[r["lang"]]] = r["n"]
-    words = sum(used.values()) if used else None
+            .mapInArrow(count, "lang string, kind string, value int, n long")
+            .groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")).toArrow().to_pandas())
+    languages = sorted(set(rows["lang"]))
+    logs, used = np.full((len(languages), 1 << TRIPLE_BITS), 0.5), np.zeros((len(set(NAMES)), len(languages)))
+    place = rows["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
+    value, n, triple = rows["value"].to_numpy(np.int64), rows["n"].to_numpy(), (rows["kind"] == "triple").to_numpy()
+    logs[place[triple], value[triple]] += n[triple]
+    np.add.at(used, (SAME_SCRIPT[value[~triple]], place[~triple]), n[~triple])
     # A hundredth of a language's words may be quotations in another script.
-    scripts = {s: np.where(n >= 0.01 * words, 0.0, -50.0) for s, n in used.items() if (n >= 0.01 * words).any()}
-    return LanguageModel(languages, seen, np.log(counts / counts.sum(0)), scripts)
+    uses = (used >= 0.01 * used.sum(0)) & (used > 0)
+    known = uses.any(1)
+    return LanguageModel(languages, np.log(logs / logs.sum(1, keepdims=True)).astype(np.float32),
+                         np.where(uses | ~known[:, None], 0.0, -50.0)[SAME_SCRIPT], known[SAME_SCRIPT])
 
 
-def best_paths(scores: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarray:
+def best_paths(scores: np.ndarray, lengths: np.ndarray, switch: float, block: int = BLOCK_WORDS) -> np.ndarray:
     """The best language of each word, for texts that lie one behind the other in ``scores``.
 
-    All texts take a step together: the n-th word of each one is handled at once.
+    Texts are cut into blocks, and the n-th word of every block is handled at once. So that the
+    path is the best of the whole text, each block is first searched from every language that the
+    word before it may have.
     """
-    order = np.argsort(-lengths, kind="stable")
-    starts = (np.cumsum(lengths) - lengths)[order]
-    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), "left")
-    came = np.empty(scores.shape, np.int8)
-    total, own = np.zeros((len(lengths), scores.shape[1])), np.arange(scores.shape[1], dtype=np.int8)
+    blocks, count = -(-lengths // block), scores.shape[1]
+    rank = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    starts = np.repeat(np.cumsum(lengths) - lengths, blocks) + rank * block
+    sizes = np.minimum(block, np.repeat(lengths, blocks) - rank * block)
+    later = [np.flatnonzero(rank == r) for r in range(1, blocks.max(initial=0))]
+
+    # What a block adds between the language before it (first axis) and that of its last word.
+    inner = np.flatnonzero(np.r_[rank[1:] > 0, False][:len(rank)])
+    gain = np.repeat(np.where(np.eye(count, dtype=bool), 0.0, -np.inf)[:, :, None], len(inner), 2)
+    for t in range(block if len(inner) else 0):
+        np.maximum(gain, gain.max(1, keepdims=True) - switch, out=gain)
+        gain += scores[starts[inner] + t].T
+    across = np.empty((count, count, len(rank)))
+    across[:, :, inner] = gain
+    entry = np.zeros((count, len(rank)))
+    for b in later:
+        entry[:, b] = (entry[:, None, b - 1] + across[:, :, b - 1]).max(0)
+
+    order = np.argsort(-sizes, kind="stable")
+    starts, total = starts[order], entry[:, order]
+    active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+    # The language before the block, on the best way to each language.
+    before = np.repeat(np.arange(count, dtype=np.int8)[:, None], len(rank), 1)
+    steps, each = [], np.arange(len(rank))
     for t, n in enumerate(active):
-        at, now = starts[:n] + t, total[:n]
-        top = now.argmax(1)
-        best = now[np.arange(n), top][:, None] - switch
-        came[at] = np.where(now >= best, own, top[:, None])
-        total[:n] = np.maximum(now, best) + scores[at]
-    path, current = np.empty(len(scores), np.int8), total.argmax(1)
-    for t in range(len(active) - 1, -1, -1):
-        n = active[t]
-        at = starts[:n] + t
-        path[at] = current[:n]
-        current[:n] = came[at, current[:n]]
+        now = total[:, :n]
+        top = now.argmax(0).astype(np.int8)
+        best = now.max(0) - switch
+        stay = now >= best
+        steps.append((top, stay))
+        before[:, :n] = np.where(stay, before[:, :n], before[top, each[:n]])
+        total[:, :n] = np.maximum(now, best) + scores[starts[:n] + t].T
+    last = np.zeros(len(rank), np.int8)
+    last[order], before[:, order] = total.argmax(0) if count else 0, before.copy()
+    for b in reversed(later):
+        last[b - 1] = before[last[b], b]
+    path, current = np.empty(len(scores), np.int8), last[order]
+    for t, (top, stay) in reversed(list(enumerate(steps))):
+        now = current[:len(top)]
+        path[starts[:len(top)] + t] = now
+        current[:len(top)] = np.where(stay[now, each[:len(top)]], now, top)
     return path
 
 
@@ -136,34 +186,18 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
                         f"lang_pred string, score double, lang_spans {SPANS}"])
     count = len(model.languages)
 
-    class Known(dict):
-        """Numbers words and keeps their scores."""
-
-        def __init__(self) -> None:
-            super().__init__()
-            self.scores: list[np.ndarray] = []
-            self.sizes: list[int] = []
-
-        def __missing__(self, word: str) -> int:
-            self.scores.append(model.word(word))
-            self.sizes.append(len(word))
-            self[word] = len(self)
-            return len(self) - 1
-
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Known()
-        for batch in slices(batches, "__text", 32 << 20):
-            texts = [WORDS(t or "") if count else [] for t in batch.column("__text").to_pylist()]
-            lengths = np.array([len(t) for t in texts])
-            ids = np.fromiter((known[w] for t in texts for w in t), np.int64, int(lengths.sum()))
-            scores = np.array(known.scores, np.float32).reshape(-1, max(1, count))[ids]
-            path = best_paths(scores, lengths, switch)
+        for batch in slices(batches, "__text", 8 << 20):
+            texts = batch.column("__text").to_pylist() if count else [None] * batch.num_rows
+            words = Words.of(texts)
+            lengths, sizes = words.lengths, words.sizes()
+            path = best_paths(model.scores(words), lengths, switch)
             owner = np.repeat(np.arange(len(texts)), lengths)
-            letters = np.bincount(owner * max(1, count) + path, np.array(known.sizes)[ids] if len(ids) else None,
-                                  len(texts) * max(1, count)).reshape(len(texts), -1)
+            found = np.bincount(owner * max(1, count) + path, sizes, len(texts) * max(1, count)).reshape(
+                len(texts), -1)
             some = lengths > 0
-            best = letters.argmax(1)
-            share = np.where(some, letters.max(1) / np.maximum(1, letters.sum(1)), 0.0)
+            best = found.argmax(1)
+            share = np.where(some, found.max(1) / np.maximum(1, found.sum(1)), 0.0)
             langs = pa.array([*model.languages, UNKNOWN])
             # A span begins with each text and at each switch.
             begin = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (path[1:] != path[:-1])][:len(path)])
@@ -175,8 +209,6 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], langs.take(pa.array(np.where(some, best, count))), pa.array(share),
                  pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), spans)], names=[*keep, *names])
-            if len(known) > MAX_WORDS:
-                known = Known()
 
     return source.mapInArrow(label, schema)
 

@@ -77,11 +77,12 @@ def test_mixed_and_odd_texts(spark, model):
     assert {r["lang_pred"] for r in language.identify(df, unknowing, ["doc_id"]).collect()} == {"und"}
 
 
-def test_best_path_equals_trying_all():
+@pytest.mark.parametrize("block", [1, 2, 100])
+def test_best_path_equals_trying_all(block):
     rng = np.random.default_rng(4)
     lengths = np.array([3, 0, 5, 1])
     scores = rng.normal(size=(9, 2)) * 3
-    path, start = language.best_paths(scores, lengths, 2.0), 0
+    path, start = language.best_paths(scores, lengths, 2.0, block), 0
     for n in lengths:
         part = scores[start:start + n]
 
