@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, functions as F
 from pageflow.llm.tables import Workspace
 
 
+def _unfinished(links: DataFrame) -> int:
+    """Nodes that hang on several others, or hang on one while others hang on them."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(links.select("b", F.lit(0)))
+    return (ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("ends"))
+            .where("up > 1 or (up = 1 and ends > 1)").count())
+
+
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for nodes with links.
 
@@ -16,8 +23,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     links = work.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                        .where("a != b").distinct(), "links")
-    before = None
-    while True:
+    while _unfinished(links):
         both = links.union(links.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         stars = (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -27,8 +33,4 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         links = work.store(
             stars.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(smallest.select("a", "m")).where("a != b").distinct(), "links")
-        after = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if after == before:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                links.select("b", "b").distinct())
-        before = after
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(links.select("b", "b").distinct())
