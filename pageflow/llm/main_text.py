@@ -35,6 +35,8 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(("html", "body", "main", "article"))
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+#: Tasks that share the pages of one host.
+HOST_PARTS = 32
 
 
 class _Blocks(HTMLParser):
@@ -155,7 +157,10 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     votes = (_mapped(plain, ["host"], "path", lambda html, host: best_container(text_blocks(html or "")))
              .where("path is not null").groupBy("host", "path").count())
     agreed = votes.groupBy("host").agg(F.max_by("path", F.struct("count", "path")).alias("path"))
-    texts = _mapped(plain.join(agreed, "host", "left"), ["id", "url", "path"], "text",
+    # A host with very many pages is dealt out to several tasks, each with a copy of its path.
+    dealt = plain.withColumn("part", F.pmod(F.xxhash64("id", "url", "html"), F.lit(HOST_PARTS)))
+    agreed = agreed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_PARTS - 1).cast("long"))))
+    texts = _mapped(dealt.join(agreed, ["host", "part"], "left"), ["id", "url", "path"], "text",
                     lambda html, _id, _url, path: article(text_blocks(html or ""), path))
     return texts.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text",
                         F.length("text").cast("long").alias("n_chars"))
