@@ -45,10 +45,9 @@ def approx_run_report(session_hits: DataFrame, keys: list[str], lg_k: int = DEFA
 def top_pages(hits: DataFrame, n: int = 20) -> DataFrame:
     """Each property's ``n`` most viewed pages with their view counts.
 
-    Views are counted per (property, page) with a map-side partial
-    aggregate, which is a single pass over the hits and already exact, so no
-    frequency sketch is needed; the cut is the salted two-pass top-n, so a
-    property with millions of pages is not sorted in one task.
+    The counts are exact and cost as much as an exact report: every page view's
+    id is shuffled once, so that re-sent copies count once. The cut is the salted
+    two-pass top-n, so a property with millions of pages is not sorted in one task.
     """
     views = (hits.where((F.col("event_name") == "page_view") & F.col("page_path").isNotNull())
              .groupBy("property_id", "page_path")

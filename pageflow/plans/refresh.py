@@ -201,6 +201,22 @@ def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W
     return spark.table(table_name).select(*ddl_columns(ddl))
 
 
+def replace_dates(spark: SparkSession, rows: DataFrame, dates: set[date], zones: Zones,
+                  table_name: str = W.CLEANED_TABLE) -> DataFrame:
+    """Puts ``rows`` in place of all rows of ``dates``; a date that has none of them ends up empty."""
+    load(spark, rows, zones, table_name, mode="replace_dates")
+    emptied = sorted(dates - distinct_dates(rows))
+    if emptied:
+        spark.sql(f"ALTER TABLE {catalog.quote(table_name)} DROP IF EXISTS "
+                  + ", ".join(f"PARTITION (event_date = DATE'{d}')" for d in emptied))
+    return spark.table(table_name).select(*CLEANED_COLUMNS)
+
+
+def distinct_dates(rows: DataFrame) -> set[date]:
+    """The event dates of ``rows``: one value per calendar day at most."""
+    return {r[0] for r in rows.select("event_date").distinct().collect()}
+
+
 def ddl_columns(ddl: str) -> list[str]:
     return [part.strip().split()[0] for part in ddl.split(",") if part.strip()]
 
@@ -249,11 +265,14 @@ def append_load(spark: SparkSession, tables_dir: str, zones: Zones | None = None
 
 
 def warehouse_upsert(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
-    """Replaces every event date the fresh rows carry and keeps all other dates."""
+    """Replaces every event date the fresh rows carry and keeps all other dates.
+
+    Over-long rows are not loaded, but their dates are replaced as well.
+    """
     zones = zones or Zones.fresh(spark, "warehouse_upsert")
     _start_target(spark, tables_dir, zones)
-    rows = loadable(table(spark, tables_dir, "raw_rows").select(*RAW_COLUMNS), zones)
-    return load(spark, rows, zones, mode="replace_dates")
+    raw = table(spark, tables_dir, "raw_rows").select(*RAW_COLUMNS)
+    return replace_dates(spark, loadable(raw, zones), distinct_dates(C.clean(raw)), zones)
 
 
 def record_not_null_checks(df: DataFrame, zones: Zones, now: datetime) -> DataFrame:

@@ -13,6 +13,7 @@ from pageflow.plans import refresh
 from pageflow.plans.zones import Zones
 from pageflow.schemas import CLEANED, RAW
 from pageflow.sources import raw_zone
+from pageflow.streaming.warehouse import incremental_warehouse_merge, raw_stream
 
 TS = datetime(2024, 1, 2, 6, tzinfo=timezone.utc)
 
@@ -109,3 +110,26 @@ def test_purge_is_opt_in_and_drops_only_expired_partitions(spark):
     catalog.purge_partitions(spark, lake.RAW_TABLE, expired_dates(spark.table(lake.RAW_TABLE),
                                                                   date(2024, 1, 31), 90), enabled=True)
     assert sorted(r.date or "" for r in spark.table(lake.RAW_TABLE).collect()) == ["", "2024-01-20"]
+
+
+def test_dates_with_only_over_long_rows_are_replaced(spark, tmp_path):
+    long = raw_rows(spark, ["20240102"]).withColumn("page_path", F.repeat(F.lit("x"), 501))
+    raw_rows(spark, ["20240101"]).union(long).write.parquet(str(tmp_path / "raw_rows.parquet"))
+    before = [cleaned_rows(spark, 2, date(2024, 1, d), "/old") for d in (1, 2, 3)]
+    before[0].union(before[1]).union(before[2]).write.parquet(str(tmp_path / "warehouse_rows.parquet"))
+    out = refresh.warehouse_upsert(spark, str(tmp_path), Zones.fresh(spark, "test-over-long"))
+    assert sorted((r["event_date"].day, r["page_path"]) for r in out.collect()) == [
+        (1, "/p0"), (3, "/old"), (3, "/old")]
+
+
+def test_a_newer_load_of_over_long_rows_replaces_an_older_one(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    older = raw_rows(spark, ["20240101", "20240102"])
+    newer = (raw_rows(spark, ["20240102"]).withColumn("page_path", F.repeat(F.lit("x"), 501))
+             .withColumn("processed_at", F.col("processed_at") + F.expr("interval 6 hours")))
+    zones = Zones.fresh(spark, "test-newer-load")
+    for rows, days in ((older, [1, 2, 3]), (newer, [1, 3]), (older.where("date = '20240102'"), [1, 3])):
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        out = incremental_warehouse_merge(spark, raw_stream(spark, folder), cleaned_rows(spark, 1, date(2024, 1, 3)),
+                                          zones, "analytics.test_newer_load")
+        assert sorted(r["event_date"].day for r in out.collect()) == days
