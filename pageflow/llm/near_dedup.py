@@ -56,6 +56,14 @@ def _sets(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(v.as_buffer(), np.uint64) for v in column]
 
 
+def _by_bucket(grams: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[np.ndarray, list]:
+    """The buckets that ``grams`` fall into, and each column cut into one array for each of them."""
+    bucket = (grams % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    return used, [np.split(c[order], first[1:]) if len(used) else [] for c in columns]
+
+
 def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
     """``row``, ``id``, ``n`` (set size), ``same`` (equal for equal sets) and ``grams``."""
     plain = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
@@ -73,55 +81,59 @@ def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
     return plain.mapInArrow(hashed, f"row long, id {kind}, n long, same binary, grams binary")
 
 
-def with_possible_partner(sets: DataFrame, percent: int) -> DataFrame:
-    """``row`` of those ``sets`` of which enough n-grams occur in another row.
+def with_possible_partner(sets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``row`` of those ``classes`` of equal sets of which enough n-grams occur in another class.
 
     Of n n-grams, the 1.5 * (1 - t) * n with the smallest hashes are looked up, t being the
     threshold. A partner lacks (1 - t) * n at most, so at least a third of those are found.
+    Copies of a text are no partners of each other, however many there are. An n-gram may be
+    counted again for each batch that holds a copy, which can only let more classes through.
     """
     miss = 100 - percent
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, int(total * 1.5 * miss / 100 / TASK_GRAMS) + 1)
+    kin = F.shiftrightunsigned(F.xxhash64("same"), 1).alias("kin")
+
+    def distinct(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair once, by n-gram, and how many owners its n-gram has."""
+        order = np.lexsort((owner, grams))
+        grams, owner = grams[order], owner[order]
+        new = np.r_[True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])][:len(grams)]
+        grams, owner = grams[new], owner[new]
+        first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]][:len(grams)])
+        times = np.diff(np.r_[first, len(grams)])
+        return grams, owner, np.repeat(times, times)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "grams", 64 << 20):
             heads = [s[:-(-3 * miss * len(s) // 200)] for s in _sets(batch.column("grams"))]
-            grams = np.concatenate(heads)
-            owner = np.repeat(batch.column("row").to_numpy(), [len(h) for h in heads])
-            order = np.argsort(grams, kind="stable")
-            grams, owner = grams[order], owner[order]
-            first = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(grams) else np.empty(0, int)
-            times = np.diff(np.r_[first, len(grams)])
-            # What several rows here share is settled for them; others need to hear of it once.
-            rows, shared = np.unique(owner[np.repeat(times > 1, times)], return_counts=True)
-            grams, owner = grams[first], np.where(times > 1, -1, owner[first])
-            bucket = (grams % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cut = np.searchsorted(bucket[order], np.arange(1, buckets))
-            none = np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), _binary(np.split(grams[order], cut)),
-                 _binary(np.split(owner[order], cut)), _binary([rows, *[none] * (buckets - 1)]),
-                 _binary([shared, *[none] * (buckets - 1)])],
-                names=["bucket", "grams", "owner", "rows", "shared"])
+            grams, owner, times = distinct(
+                np.concatenate(heads), np.repeat(batch.column("kin").to_numpy(), [len(h) for h in heads]))
+            # What several classes here share is settled for them; others need to hear of it once.
+            kins, shared = np.unique(owner[times > 1], return_counts=True)
+            once = np.r_[True, grams[1:] != grams[:-1]][:len(grams)]
+            grams, owner = grams[once], np.where(times > 1, -1, owner)[once]
+            used, (grams, owner) = _by_bucket(grams, buckets, grams, owner)
+            none = [np.empty(0, np.int64)] * (len(used) - 1)
+            if len(used):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), _binary(grams), _binary(owner), _binary([kins, *none]), _binary([shared, *none])],
+                    names=["bucket", "grams", "owner", "kins", "shared"])
 
     def count(table: pa.Table) -> pa.Table:
         def column(name: str, kind=np.int64) -> np.ndarray:
             return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
 
-        grams, owner = column("grams", np.uint64), column("owner")
-        order = np.argsort(grams, kind="stable")
-        grams, owner = grams[order], owner[order]
-        alike = grams[1:] == grams[:-1]
-        rows, shared = np.unique(owner[(np.r_[alike, False] | np.r_[False, alike])[:len(owner)] & (owner >= 0)],
-                                 return_counts=True)
-        return pa.table({"row": np.r_[rows, column("rows")], "shared": np.r_[shared, column("shared")]})
-
-    found = (sets.select("row", "grams").mapInArrow(
-        deal, "bucket long, grams binary, owner binary, rows binary, shared binary")
-        .groupBy("bucket").applyInArrow(count, "row long, shared long")
-        .groupBy("row").agg(F.sum("shared").alias("shared")))
-    return (sets.select("row", "n").join(found, "row")
+        grams, owner, times = distinct(column("grams", np.uint64), column("owner"))
+        # -1 stands for several owners, so a class that meets it shares the n-gram too.
+        kins, shared = np.unique(owner[(times > 1) & (owner >= 0)], return_counts=True)
+        return pa.table({"kin": np.r_[kins, column("kins")], "shared": np.r_[shared, column("shared")]})
+
+    found = (sets.select(kin, "grams").mapInArrow(
+        deal, "bucket long, grams binary, owner binary, kins binary, shared binary")
+        .groupBy("bucket").applyInArrow(count, "kin long, shared long")
+        .groupBy("kin").agg(F.sum("shared").alias("shared")))
+    return (classes.select(F.col("node").alias("row"), "n", kin).join(found, "kin")
             .where(F.col("shared") * 200 >= F.col("n") * miss).select("row"))
 
 
@@ -175,12 +187,9 @@ def rarest_grams(sets: DataFrame, percent: int) -> DataFrame:
         for batch in slices(batches, "grams", 64 << 20):
             sets = _sets(batch.column("grams"))
             grams, owner = np.concatenate(sets), np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])
-            bucket = (grams % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cut = np.searchsorted(bucket[order], np.arange(1, buckets))
+            used, (grams, owner) = _by_bucket(grams, buckets, grams, owner)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(buckets)), _binary(np.split(grams[order], cut)),
-                 _binary(np.split(owner[order], cut))], names=["bucket", "grams", "owner"])
+                [pa.array(used), _binary(grams), _binary(owner)], names=["bucket", "grams", "owner"])
 
     def count(table: pa.Table) -> pa.Table:
         grams = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
@@ -350,9 +359,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = work.store(gram_sets(docs, id_col, text_col, words), "sets")
     light = work.store(sets.select("row", "id", "n", "same"), "rows")
     # Rows with equal sets go on as one.
-    classes = work.store(light.where("n > 0").groupBy("same").agg(F.min("row").alias("node")), "classes")
-    partnered = with_possible_partner(sets.where("n > 0"), percent).join(
-        classes.select(F.col("node").alias("row")), "row")
+    classes = work.store(light.where("n > 0").groupBy("same").agg(
+        F.min("row").alias("node"), F.first("n").alias("n")), "classes")
+    partnered = with_possible_partner(sets.where("n > 0"), classes, percent)
     kept = work.store(only_rows(sets.select("row", "n", "grams"), work.store(partnered, "partnered")), "kept")
     work.remove("sets")
     rare = work.store(rarest_grams(kept, percent), "rare")
