@@ -17,8 +17,9 @@ def first_arrivals(hits: DataFrame) -> DataFrame:
     The aggregate takes the smallest (``received_at``, other columns) struct,
     so copies that arrived at the same instant but differ elsewhere resolve
     to the same copy in every plan that reads the hits, whatever order the
-    shuffle delivers them in. It combines map-side, so re-sent copies (even a
-    single hit re-sent millions of times) collapse before the shuffle.
+    shuffle delivers them in. Few hits are re-sent, so combining them before
+    the shuffle would sort all hits for little gain: they are partitioned by
+    id first, and sorted once.
 
     The struct is never pruned, so when a plan reads the de-duplicated hits
     twice (sessionization numbers cells on one branch and labels hits on the
@@ -28,7 +29,7 @@ def first_arrivals(hits: DataFrame) -> DataFrame:
     """
     others = [c for c in hits.columns if c not in ("hit_id", "received_at")]
     first = F.min(F.struct(F.col("received_at").alias("_at"), *others))
-    return (hits.groupBy("hit_id").agg(first.alias("_h"))
+    return (hits.repartition("hit_id").groupBy("hit_id").agg(first.alias("_h"))
             .select("hit_id", *[F.col(f"_h.{c}").alias(c) for c in others],
                     F.col("_h._at").alias("received_at"))
             .select(*hits.columns))
@@ -132,6 +133,26 @@ def retention_cohorts(hits: DataFrame) -> DataFrame:
         "cohort_users", F.sum(F.when(F.col("week_offset") == 0, F.col("users"))).over(size))
 
 
+def traffic_alerts(hits: DataFrame, start: date, end: date, days: int = 28) -> DataFrame:
+    """Daily hits per property against the mean of the ``days`` before, from ``start`` + ``days`` on.
+
+    ``hits`` holds one row per hit. More than twice the mean is a spike, less than half of it a
+    drop; days without hits count as 0. The window runs over one row per property and day.
+    """
+    counts = in_window(hits, start, end).groupBy("property_id", utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    calendar = (hits.select("property_id").distinct()
+                .select("property_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")))
+    before = Window.partitionBy("property_id").orderBy("day").rowsBetween(-days, -1)
+    n, total = F.col("hits"), F.col("_before")
+    return (calendar.join(counts, ["property_id", "day"], "left")
+            .withColumn("hits", F.coalesce("hits", F.lit(0)))
+            .withColumn("_before", F.sum("hits").over(before))
+            .where(F.col("day") >= F.lit(start + timedelta(days=days)))
+            .select("property_id", "day", "hits", (total / days).alias("expected"),
+                    F.when(n * days > total * 2, "spike").when(n * days * 2 < total, "drop").alias("alert")))
+
+
 def late_hits_audit(hits: DataFrame, late_seconds: int = 3_600) -> DataFrame:
     """Per property and UTC day: hits, late hits, hits ahead of arrival, max delay.
 

@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from pageflow.functions.names import landing_name_parts
+from pageflow.functions.parsing import utc_date
 from pageflow.schemas import CORRUPT, REPORT_DOCUMENT
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
@@ -124,6 +125,29 @@ def data_freshness(properties: DataFrame, docs: DataFrame, as_of: date) -> DataF
                     .alias("days_behind")))
 
 
+def ingest_gaps(properties: DataFrame, docs: DataFrame, start: date, end: date) -> DataFrame:
+    """Per property: the unbroken stretches of report dates without a valid document.
+
+    A property's dates run from ``start``, or from the day it was set up if later, to ``end``.
+    ``failed_files`` counts the invalid documents of the stretch.
+    """
+    day = ["property_id", "report_date"]
+    files = docs.where(F.col("report_date").isNotNull()).groupBy(*day).agg(
+        F.max("valid").alias("covered"), F.count(F.lit(1)).alias("files"))
+    first = F.greatest(F.lit(start), utc_date("created_at"))
+    dates = properties.where(first <= F.lit(end)).select(
+        "property_id", F.explode(F.sequence(first, F.lit(end))).alias("report_date"))
+    open_dates = dates.join(files, day, "left").where(~F.coalesce("covered", F.lit(False)))
+    # Dates of one stretch grow in step with their rank, so the difference names the stretch.
+    rank = F.row_number().over(Window.partitionBy("property_id").orderBy("report_date"))
+    return (open_dates.withColumn("_stretch", F.date_sub("report_date", rank))
+            .groupBy("property_id", "_stretch").agg(
+                F.min("report_date").alias("gap_start"), F.max("report_date").alias("gap_end"),
+                F.count(F.lit(1)).cast("int").alias("days"),
+                F.coalesce(F.sum("files"), F.lit(0)).alias("failed_files"))
+            .drop("_stretch"))
+
+
 def retention_cutoff(as_of: date, days: int) -> date:
     """Oldest date still kept: ``days`` old is kept, one more day expires."""
     return as_of - timedelta(days=days)

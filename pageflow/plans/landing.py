@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pageflow.functions.names import landing_name_parts
 from pageflow.operators import flatten as FL, landing as L
-from pageflow.plans.params import clock_date, table
+from pageflow.plans.params import clock_date, span, table
 from pageflow.session import scratch_dir
 from pageflow.sources import catalog, landing as LZ
 
@@ -108,6 +108,11 @@ def data_freshness(spark: SparkSession, tables_dir: str, clock: datetime | None
                             clock_date(spark, clock))
 
 
+def ingest_gaps(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
+    """The stretches of report dates a backfill has to fetch, per property."""
+    return L.ingest_gaps(table(spark, tables_dir, "properties"), documents(spark, tables_dir), *span(spark, clock))
+
+
 def landing_retention(spark: SparkSession, tables_dir: str, clock: datetime | None = None,
                       days: int = LANDING_RETENTION_DAYS) -> DataFrame:
     """Landing files the 30-day retention keeps as of the clock date."""
@@ -164,7 +169,6 @@ def report_source(spark: SparkSession, tables_dir: str, clock: datetime | None =
     The landing files stand in for the remote service's recorded answers;
     with ``http_fetcher`` the same job queries the live service.
     """
-    from pageflow.plans.params import span
     from pageflow.sources.report_service import fetch_reports, recorded_fetcher, requests_for
 
     root = write_zone(spark, tables_dir)

@@ -14,7 +14,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 # Placeholders for shared WITH prefixes.
-PREFIXES = {"sessions": "_hit_sessions.sql", "typed": "_typed_raw.sql",
+PREFIXES = {"sessions": "_hit_sessions.sql", "day_sessions": "_day_sessions.sql", "typed": "_typed_raw.sql",
             "typed_dates": "_typed_dates.sql", "landing": "_landing_docs.sql",
             "incoming": "_cleaned_raw.sql", "newest_raw": "_newest_raw.sql", "specs": "_specs.sql"}
 

@@ -21,7 +21,7 @@ from pageflow.operators.sessions import sessionize as sessionize_hits
 from pageflow.plans.params import report_day, run_clock, span, table
 from pageflow.plans.traffic import day_report, distinct_hits
 from pageflow.plans.zones import Zones
-from pageflow.schemas import CLEANED_COLUMNS, CLEANED_DDL, RAW, RAW_COLUMNS
+from pageflow.schemas import CLEANED_COLUMNS, CLEANED_DDL, RAW, RAW_COLUMNS, REPORT_ROWS
 from pageflow.sources import catalog, landing as LZ, raw_zone, warehouse as W
 
 LANDING_FOLDER = "landing/ga_events"
@@ -93,6 +93,7 @@ def backfill_reports(spark: SparkSession, tables_dir: str, clock: datetime | Non
     Each day's document is named with the fetch time of that following
     morning, so a rerun finds every file present and writes nothing, and a
     resumed run computes only the property-days still missing a document.
+    Returns the reports of the whole span, read back from the documents.
     """
     zones = zones or Zones.fresh(spark, "backfill")
     now = run_clock(spark, clock)
@@ -106,7 +107,17 @@ def backfill_reports(spark: SparkSession, tables_dir: str, clock: datetime | Non
     time_of_day = now.strftime("%H%M%S")
     fetch = F.concat(F.date_format(F.date_add("report_date", 1), "yyyyMMdd"), F.lit("_" + time_of_day))
     store_documents(landing_documents(report, fetch), zones)
-    return report.select("property_id", "report_date", *R.REPORT_DIMENSIONS, *R.REPORT_METRICS)
+    if _documented_days(spark, zones) is None:  # no hits, so no documents
+        return report.select("property_id", "report_date", *R.REPORT_DIMENSIONS, *R.REPORT_METRICS)
+    return documented_reports(spark, zones).where(F.col("report_date").between(F.lit(start), F.lit(end)))
+
+
+def documented_reports(spark: SparkSession, zones: Zones) -> DataFrame:
+    """The typed report rows of each property and day's newest document in the landing zone."""
+    docs = L.with_name_parts(LZ.read_landing(spark, zones.landing)).withColumn("valid", ~F.col("corrupt"))
+    day = ["property_id", "report_date"]
+    rows = FL.flatten_report(L.newest_valid(docs, ["rows"]), keep=day)
+    return rows.select(*day, *R.REPORT_DIMENSIONS, *[F.col(m).cast("bigint").alias(m) for m in R.REPORT_METRICS])
 
 
 def _documented_days(spark: SparkSession, zones: Zones) -> DataFrame | None:
@@ -124,9 +135,15 @@ def _documented_days(spark: SparkSession, zones: Zones) -> DataFrame | None:
 
 
 def flatten_newest(docs: DataFrame, processed_at: datetime) -> DataFrame:
-    """Raw rows of the newest valid document of each property and report date."""
-    newest = L.newest_valid(docs, ["rows"])
-    return FL.flatten_report(newest, F.lit(processed_at), keep=["property_id"])
+    """Raw rows of the newest valid document of each property and report date.
+
+    A document without report rows gives one row that is not ``reported``, so
+    that it, too, replaces what an earlier fetch of its day left in the zone.
+    """
+    newest = L.newest_valid(docs, ["rows"]).withColumn("reported", F.coalesce(F.size("rows") > 0, F.lit(False)))
+    nothing = F.array(F.lit(None).cast(REPORT_ROWS.elementType))
+    return FL.flatten_report(newest.withColumn("rows", F.when(F.col("reported"), F.col("rows")).otherwise(nothing)),
+                             F.lit(processed_at), keep=["property_id", "report_date", "reported"])
 
 
 def landing_to_raw(spark: SparkSession, tables_dir: str, clock: datetime | None = None,
@@ -134,7 +151,8 @@ def landing_to_raw(spark: SparkSession, tables_dir: str, clock: datetime | None
     """Flattens the newest valid landing document of each property and day into raw rows.
 
     Invalid documents are counted in the audit zone instead of failing the
-    run. The raw zone is partitioned by property and date, and only the
+    run. The raw zone is partitioned by property and the report date of the
+    document's name, since rows write their date in two forms, and only the
     partitions written are replaced. Returns the raw zone read back.
     """
     zones = zones or Zones.fresh(spark, "landing_to_raw")
@@ -146,22 +164,30 @@ def landing_to_raw(spark: SparkSession, tables_dir: str, clock: datetime | None
      .withColumn("processed_at", F.lit(processed_at))
      .write.mode("append").parquet(zones.path("audit", "landing_to_raw")))
     raw = flatten_newest(docs, processed_at)
-    raw_zone.write_raw(raw, zones.raw, mode="overwrite", partition_by=("property_id", "date"))
+    raw_zone.write_raw(raw, zones.raw, mode="overwrite", partition_by=("property_id", "report_date"))
     return read_property_raw(spark, zones.raw)
 
 
 def read_property_raw(spark: SparkSession, path: str) -> DataFrame:
-    """A raw zone partitioned by property and date, read with its fixed schema."""
-    schema = T.StructType(RAW.fields + [T.StructField("property_id", T.LongType())])
-    df = spark.read.schema(schema).option("basePath", path).parquet(path)
+    """A raw zone partitioned by property and report date, read with its fixed schema."""
+    schema = T.StructType(RAW.fields + [T.StructField("reported", T.BooleanType()),
+                                        T.StructField("property_id", T.LongType()),
+                                        T.StructField("report_date", T.DateType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path).where("reported")
     return df.select("property_id", *RAW_COLUMNS)
 
 
+def warehouse_home(spark: SparkSession, zones: Zones, database: str) -> str:
+    """Where a new database keeps its tables: below ``spark.pageflow.warehouse``, else below the zones."""
+    home = spark.conf.get("spark.pageflow.warehouse", None)
+    return f"{home.rstrip('/')}/{database}.db" if home else zones.path("catalog", f"{database}.db")
+
+
 def _register_cleaned(spark: SparkSession, zones: Zones, table_name: str = W.CLEANED_TABLE,
                       ddl: str = CLEANED_DDL) -> None:
     """Creates the analytics schema and the date-partitioned cleaned table if absent."""
     db = table_name.split(".")[0]
-    catalog.create_database(spark, db, zones.path("catalog", f"{db}.db"))
+    catalog.create_database(spark, db, warehouse_home(spark, zones, db))
     # A managed table, stored in the database folder, so that it can be
     # truncated; an overwrite replaces only the event dates written.
     spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(table_name)} ({ddl}) USING parquet "
@@ -173,10 +199,13 @@ def _table_order(spark: SparkSession, table_name: str, df: DataFrame) -> DataFra
     return df.select(*spark.table(table_name).columns)
 
 
-def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W.CLEANED_TABLE,
+def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str | None = None,
          mode: str = "truncate", ddl: str = CLEANED_DDL) -> DataFrame:
     """Loads cleaned rows into the warehouse table and returns the table read back.
 
+    The table belongs to the zones (``Zones.table``), so a later load in the
+    same zones finds what is there and one in other zones leaves it alone.
+
     ``truncate`` empties the table and loads the rows; ``append`` adds them;
     ``replace_dates`` replaces only the event dates the rows carry (dynamic
     partition overwrite, which never reads the other dates). The target is
@@ -188,6 +217,7 @@ def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W
     """
     if mode not in ("truncate", "replace_dates", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
+    table_name = table_name or zones.table(W.CLEANED_TABLE)
     _register_cleaned(spark, zones, table_name, ddl)
     if mode == "truncate":
         rows = W.stage(rows, zones.staging(f"{table_name}-{mode}"))
@@ -202,8 +232,9 @@ def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str = W
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, dates: set[date], zones: Zones,
-                  table_name: str = W.CLEANED_TABLE) -> DataFrame:
+                  table_name: str | None = None) -> DataFrame:
     """Puts ``rows`` in place of all rows of ``dates``; a date that has none of them ends up empty."""
+    table_name = table_name or zones.table(W.CLEANED_TABLE)
     load(spark, rows, zones, table_name, mode="replace_dates")
     emptied = sorted(dates - distinct_dates(rows))
     if emptied:
@@ -236,7 +267,9 @@ def raw_to_warehouse(spark: SparkSession, tables_dir: str, zones: Zones | None =
 
 
 def _start_target(spark: SparkSession, tables_dir: str, zones: Zones) -> None:
-    """Fills the warehouse table with the rows it holds before a load."""
+    """Fills the warehouse table with the rows it starts from, unless it exists already."""
+    if spark.catalog.tableExists(zones.table(W.CLEANED_TABLE)):
+        return
     before = table(spark, tables_dir, "warehouse_rows").select(*CLEANED_COLUMNS)
     load(spark, before, zones, mode="truncate")
 
@@ -293,10 +326,11 @@ def enhanced_model_build(spark: SparkSession, tables_dir: str, clock: datetime |
 
 
 def materialize_enhanced(spark: SparkSession, enhanced: DataFrame, zones: Zones,
-                         table_name: str = W.ENHANCED_TABLE, fmt: str = "parquet") -> DataFrame:
+                         table_name: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Replaces the enhanced table as a whole and returns it read back."""
+    table_name = table_name or zones.table(W.ENHANCED_TABLE)
     db = table_name.split(".")[0]
-    catalog.create_database(spark, db, zones.path("catalog", f"{db}.db"))
+    catalog.create_database(spark, db, warehouse_home(spark, zones, db))
     staged = W.stage(enhanced, zones.staging(table_name))
     (staged.write.format(fmt).mode("overwrite")
      .option("path", zones.path("warehouse", table_name)).saveAsTable(table_name))
@@ -325,8 +359,8 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str, clock: datetime | No
     cleaned = C.clean(raw, keep=["property_id"])
     _, over_long = C.split_by_limits(cleaned)
     over_long.write.mode("append").parquet(zones.path("audit", "over_long_rows"))
-    cleaned = load(spark, cleaned, zones, table_name=PROPERTY_CLEANED_TABLE, mode="truncate",
+    cleaned = load(spark, cleaned, zones, table_name=zones.table(PROPERTY_CLEANED_TABLE), mode="truncate",
                    ddl=PROPERTY_CLEANED_DDL)
     record_not_null_checks(cleaned, zones, now)
     enhanced = M.enhance(cleaned, now, keep=["property_id"])
-    return materialize_enhanced(spark, enhanced, zones, PROPERTY_ENHANCED_TABLE)
+    return materialize_enhanced(spark, enhanced, zones, zones.table(PROPERTY_ENHANCED_TABLE))

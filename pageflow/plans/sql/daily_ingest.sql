@@ -1,4 +1,4 @@
-{sessions}
+{day_sessions}
 , report AS (
     SELECT property_id, day AS report_date, page_path, source, medium,
            count(DISTINCT (user_id, session_index)) AS sessions,

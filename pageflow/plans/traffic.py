@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pageflow.functions.parsing import utc_date
-from pageflow.operators import approx, hits as H, report as R, sessions as S, specs as SP
+from pageflow.operators import approx, hits as H, marketing as M, report as R, sessions as S, specs as SP
 from pageflow.plans.params import clock_date, report_day, span, table
 from pageflow.plans.zones import Zones
 
@@ -60,20 +60,12 @@ def run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def day_report(spark: SparkSession, tables_dir: str, day, row_limit) -> DataFrame:
     """One day's per-property report, capped per property.
 
-    Only hits with a copy on the day are de-duplicated: the day's ids (a
-    pushed-down scan of one day) select every copy of those hits from the
-    table, whose earliest arrival decides whether the hit belongs to the day.
-    The ids stay a plain filtered scan (a semi-join needs no distinct keys),
-    so when they are too many to broadcast, Spark builds a runtime Bloom
-    filter from them and applies it to the table scan before the shuffle,
-    and only about the day's copies are exchanged.
+    Copies of a hit carry the same event time, so the day's hits are selected
+    first (a pushed-down filter on the only scan) and then de-duplicated.
     The visits touching a day are separated only by gaps inside that day, so
     sessionizing the day's distinct hits alone gives the whole-table counts.
     """
-    hits = hits_table(spark, tables_dir)
-    ids = H.in_window(hits, day, day).select("hit_id")
-    copies = hits.join(ids, "hit_id", "left_semi")
-    day_hits = H.in_window(distinct_hits(copies), day, day)
+    day_hits = distinct_hits(H.in_window(hits_table(spark, tables_dir), day, day))
     s = S.sessionize(day_hits).withColumn("report_date", F.lit(day))
     return R.daily_report(s, row_limit=row_limit)
 
@@ -164,6 +156,34 @@ def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.exit_pages(S.sessionize(firsts), firsts)
 
 
+def channel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, users and ratios per property and channel group."""
+    return M.channel_groups(S.session_table(session_hits(hits_table(spark, tables_dir))))
+
+
+def campaign_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits, users, page views and conversions per campaign tagged in page addresses."""
+    return M.campaign_report(session_hits(hits_table(spark, tables_dir)))
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits and users that view, scroll, click and submit a form, per property."""
+    return M.conversion_funnel(session_hits(
+        hits_table(spark, tables_dir), ["hit_id", "property_id", "user_id", "ts", "event_name"]))
+
+
+def conversion_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each form submission credited to the last non-direct visit of its user."""
+    hits = session_hits(hits_table(spark, tables_dir))
+    return M.conversion_attribution(hits, S.session_table(hits))
+
+
+def traffic_alerts(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:
+    """Days on which a property's traffic left its recent level."""
+    hits = distinct_hits(hits_table(spark, tables_dir), ["hit_id", "property_id", "ts"])
+    return H.traffic_alerts(hits, *span(spark, clock))
+
+
 def session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 visit length per property."""
     cols = ["hit_id", "property_id", "user_id", "ts", "event_name", "page_path", "source", "medium"]

@@ -44,11 +44,13 @@ def test_sessionized_report_shuffles_its_hits_once_for_deduplication(spark, data
     assert "ReusedExchange" in plan
 
 
-def test_day_report_filters_the_table_by_the_day_ids_before_shuffling(spark, data_root):
-    # A threshold of 1 KB makes the small test table count as a large scan.
-    values = {**NO_BROADCAST,
-              "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1k"}
-    with settings(spark, values):
-        df = traffic.day_report(spark, os.path.join(data_root, "sf0.001"), report_day(spark), 10_000)
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "might_contain" in plan
+def test_day_report_reads_only_the_day(spark, data_root):
+    df = traffic.day_report(spark, os.path.join(data_root, "sf0.001"), report_day(spark), 10_000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(ts" in line for line in scans)
+
+
+def test_copies_of_hits_are_removed_with_one_sort(spark, data_root):
+    plan = traffic.dedupe_hits(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan()
+    assert plan.toString().split("Initial Plan")[0].count("Sort [") == 1

@@ -13,6 +13,7 @@ from pageflow.plans import refresh
 from pageflow.plans.zones import Zones
 from pageflow.schemas import CLEANED, RAW
 from pageflow.sources import raw_zone
+from pageflow.sources.warehouse import CLEANED_TABLE
 from pageflow.streaming.warehouse import incremental_warehouse_merge, raw_stream
 
 TS = datetime(2024, 1, 2, 6, tzinfo=timezone.utc)
@@ -86,7 +87,7 @@ def test_over_long_insert_fails_and_adds_nothing(spark):
     refresh.load(spark, cleaned_rows(spark, 1), zones, mode="truncate")
     with pytest.raises(Exception):
         refresh.load(spark, cleaned_rows(spark, 1, page="/" * 501), zones, mode="append")
-    assert spark.table("analytics.ga4_events_cleaned").count() == 1
+    assert spark.table(zones.table(CLEANED_TABLE)).count() == 1
 
 
 def test_retention_keeps_the_boundary_day(spark):
