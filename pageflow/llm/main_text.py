@@ -1,7 +1,8 @@
 """Main text of web pages by consensus of each host.
 
 Pages of one host share a layout. On each page the containers are scored by
-the running text in them, and the page votes for the path of its best one. The path
+the running text in them, and the page votes for the path of its best one, taken
+with the title, lead and other parts around it. The path
 with the most votes of a host says where the article is, also on pages whose own
 score would mislead.
 """
@@ -35,6 +36,8 @@ ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr":
         "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 WHOLE = frozenset(("html", "body", "main", "article"))
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
+#: A path up to its outermost article or main element.
+IN_ARTICLE, IN_MAIN = (re.compile(rf".*?/{tag}(?:\.[^/]*)?(?=/|$)").match for tag in ("article", "main"))
 #: Tasks that share the pages of one host.
 HOST_PARTS = 32
 
@@ -78,7 +81,7 @@ class _Blocks(HTMLParser):
         out = out or tag in LEFT_OUT or tag == "header" and not article or (
             tag not in WHOLE and bool(words & OTHER_PARTS)) or any(k == "hidden" for k, _ in attrs)
         if tag not in INLINE:
-            general = ".".join([tag, *sorted(re.sub("[0-9]+", "*", c) for c in names.get("class", "").split())])
+            general = ".".join([tag, *sorted(re.sub("[0-9/]+", "*", c) for c in names.get("class", "").split())])
             path = f"{path}/{general}"
         self.open.append((tag, path, out))
 
@@ -100,6 +103,11 @@ class _Blocks(HTMLParser):
             self.linked += len(data)
 
 
+def _worth(text: str, linked: int) -> int:
+    """Characters of running text in a block; links count against it."""
+    return max(0, len(text) - 2 * linked)
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """Path, text and linked characters of each block outside menus, adverts and the like."""
     cut = html.rfind("<")
@@ -112,21 +120,54 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     return parser.found
 
 
-def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
+def _within(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/")
+
+
+def _richest(worths: list[tuple[str, int]]) -> str:
     """The path with the most running text; half of a block's worth goes to the next level up."""
     scores: dict[str, float] = defaultdict(float)
-    for path, text, linked in blocks:
-        worth = max(0, len(text) - 2 * linked)
+    for path, worth in worths:
         scores[path] += worth
         if path.count("/") > 1:
             scores[path.rpartition("/")[0]] += worth / 2
-    return max(sorted(scores), key=scores.get) if scores else None
+    return max(sorted(scores), key=scores.get)
+
+
+def best_container(blocks: list[tuple[str, str, int]]) -> str | None:
+    """The path of the container that holds the whole article of a page.
+
+    An article element counts as one, whatever containers are inside. Elsewhere the container with
+    the most running text is found first, and then the outermost one around it where what
+    it adds is mostly running text too, such as a title and a lead, and not lists of links.
+    """
+    if not blocks:
+        return None
+    worths = [(path, _worth(text, linked)) for path, text, linked in blocks]
+    whole = {path: found[0] if (found := IN_ARTICLE(path) or IN_MAIN(path)) else path
+             for path in {path for path, _ in worths}}
+    best = _richest([(whole[path], worth) for path, worth in worths])
+    if IN_ARTICLE(best):
+        return best
+    if best in whole.values():  # the best part of a main element
+        best = _richest([(path, worth) for path, worth in worths if whole[path] == best])
+    steps = best.split("/")
+    for depth in range(1, len(steps)):
+        around = "/".join(steps[:depth])
+        added = [(path, len(text), worth) for (path, text, _), (_, worth) in zip(blocks, worths)
+                 if _within(path, around) and not _within(path, best)]
+        # The page itself also holds what is not the article; only text right in it may belong there.
+        page = steps[depth - 1].partition(".")[0] in ("", "html", "body")
+        if 2 * sum(w for _, _, w in added) > sum(n for _, n, _ in added) and not (
+                page and any(path != around for path, _, _ in added)):
+            return around
+    return best
 
 
 def article(blocks: list[tuple[str, str, int]], agreed: str | None) -> str:
     """Text of the blocks at or below the agreed path; without any there, at the page's own best."""
     for path in (agreed, best_container(blocks)):
-        chosen = [t for p, t, _ in blocks if path is not None and (p == path or p.startswith(f"{path}/"))]
+        chosen = [t for p, t, _ in blocks if path is not None and _within(p, path)]
         if chosen:
             return "\n\n".join(chosen)
     return ""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 import corpus_pipeline
 from pageflow.llm.exact_dedup import exact_duplicates
 from pageflow.llm.main_text import main_texts, page_texts
@@ -39,6 +41,18 @@ def test_host_decides_for_a_misleading_page(spark):
     assert {r["page_id"]: r["text"] for r in main_texts(df).collect()}[0] == "Brief."
 
 
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<main>", "</main>"),
+                                        ('<div class="post">', "</div>")])
+def test_title_lead_and_nested_parts_stay(spark, start, end):
+    long = "The story goes on. " * 20
+    page = (f'<body>{start}<h1>Title</h1><p>The lead.</p><section class="first"><p>{long}</p></section>'
+            f'<section class="second"><div class="text"><p>{long * 2}</p></div></section>{end}'
+            f'<div class="more"><a href="/2">Another story that is linked here</a></div></body>')
+    df = spark.createDataFrame([(i, "http://a.org/", page) for i in range(2)], "page_id long, url string, html string")
+    whole = "\n\n".join(["Title", "The lead.", long.strip(), (long * 2).strip()])
+    assert [r["text"] for r in main_texts(df).collect()] == [whole] * 2
+
+
 def test_pages_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     pages = spark.read.parquet(f"{folder}/pages.parquet")
