@@ -23,7 +23,7 @@ from pageflow.llm.url_filter import url_host
 #: Elements whose content is never part of an article.
 LEFT_OUT = frozenset("""head script style noscript template nav footer aside form button select textarea iframe
     svg canvas object menu dialog""".split())
-#: Words in a class or id that mark a container as something else than the article.
+#: Words in a class or id that mark a container as something else than the article, unless the article is in it.
 OTHER_PARTS = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice notices
     pagination popup promo related replies respond share sharing sidebar signup social sponsor sponsored subscribe
@@ -47,20 +47,25 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, path up to here, left out
+        # Tag, path up to here, left out, and the places of what is around it in the two lists below.
+        self.open: list[tuple[str, str, bool, int, int]] = []
+        self.marked = [(0, 0)]  # for each marked container, the marked one and the article around it; 0 for none
+        self.articles = [0]  # for each article or main element, the marked container around it
         self.text: list[str] = []
         self.linked = 0
-        self.found: list[tuple[str, str, int]] = []  # container's path, text, characters in links
+        # Container's path, text, characters in links, marked container and article around it.
+        self.found: list[tuple[str, str, int, int, int]] = []
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            blocks = [path for tag, path, _ in self.open if tag not in INLINE]
+            blocks = [path for tag, path, *_ in self.open if tag not in INLINE]
             # A paragraph or heading belongs to what is around it.
-            holder = [tag for tag, _, _ in self.open if tag not in INLINE]
+            holder = [tag for tag, *_ in self.open if tag not in INLINE]
             if holder and re.fullmatch("p|h[1-6]|li|pre|blockquote|td|dd|dt", holder[-1]):
                 blocks.pop()
-            self.found.append((blocks[-1] if blocks else "", text, self.linked))
+            self.found.append((blocks[-1] if blocks else "", text, self.linked,
+                               *(self.open[-1][3:] if self.open else (0, 0))))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,20 +75,26 @@ class _Blocks(HTMLParser):
             self.flush()
             while self.open and (self.open[-1][0] in ENDS.get(tag, ()) or (
                     self.open[-1][0] == "p" or self.open[-1][0] in INLINE and any(
-                        t == "p" for t, _, _ in self.open))):
+                        t == "p" for t, *_ in self.open))):
                 self.open.pop()
         if tag in EMPTY:
             return
         names = {k: v or "" for k, v in attrs if k in ("class", "id", "role")}
         words = {w.lower() for w in NAME_PARTS(" ".join(names.values()))}
-        _, path, out = self.open[-1] if self.open else ("", "", False)
-        article = any(t == "article" for t, _, _ in self.open)
+        _, path, out, mark, article = self.open[-1] if self.open else ("", "", False, 0, 0)
+        other = tag not in WHOLE and bool(words & OTHER_PARTS)
         out = out or tag in LEFT_OUT or tag == "header" and not article or (
-            tag not in WHOLE and bool(words & OTHER_PARTS)) or any(k == "hidden" for k, _ in attrs)
+            other and tag in INLINE) or any(k == "hidden" for k, _ in attrs)
+        if other and not out:
+            self.marked.append((mark, article))
+            mark = len(self.marked) - 1
+        if tag in ("article", "main") and not out:
+            self.articles.append(mark)
+            article = len(self.articles) - 1
         if tag not in INLINE:
             general = ".".join([tag, *sorted(re.sub("[0-9/]+", "*", c) for c in names.get("class", "").split())])
             path = f"{path}/{general}"
-        self.open.append((tag, path, out))
+        self.open.append((tag, path, out, mark, article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -99,9 +110,33 @@ class _Blocks(HTMLParser):
         if self.open and self.open[-1][2]:
             return
         self.text.append(data)
-        if any(t == "a" for t, _, _ in self.open):
+        if any(t == "a" for t, *_ in self.open):
             self.linked += len(data)
 
+    def kept(self) -> list[tuple[str, str, int]]:
+        """The blocks outside marked containers, except for those that only wrap the article.
+
+        Such a wrapper holds the page's largest article or main element, or most of the running text
+        without what is in other marked containers. Beside an article, the latter is not enough:
+        the comments on a short article may be longer.
+        """
+        own, sizes = [0] * len(self.marked), [0] * len(self.articles)
+        for _, text, linked, mark, article in self.found:
+            own[mark] += _worth(text, linked)
+            sizes[article] += _worth(text, linked)
+        wraps, most = {0}, sum(own) / 2
+        if len(sizes) > 1:
+            mark = self.articles[max(range(1, len(sizes)), key=sizes.__getitem__)]
+            while mark:
+                wraps.add(mark)
+                mark = self.marked[mark][0]
+        for mark in range(len(own) - 1, 0, -1):
+            around, article = self.marked[mark]
+            if mark in wraps or own[mark] > most and (article or len(sizes) == 1):
+                wraps.add(mark)
+                own[around] += own[mark]
+        return [(path, text, linked) for path, text, linked, mark, _ in self.found if mark in wraps]
+
 
 def _worth(text: str, linked: int) -> int:
     """Characters of running text in a block; links count against it."""
@@ -117,7 +152,7 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     parser.feed(html)
     parser.close()
     parser.flush()
-    return parser.found
+    return parser.kept()
 
 
 def _within(path: str, container: str) -> bool:

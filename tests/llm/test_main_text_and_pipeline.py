@@ -53,6 +53,22 @@ def test_title_lead_and_nested_parts_stay(spark, start, end):
     assert [r["text"] for r in main_texts(df).collect()] == [whole] * 2
 
 
+def test_wrappers_named_after_other_parts_stay(spark):
+    long = "The story goes on. " * 20
+    rest = ('<div class="sidebar"><p>Other things to read today.</p></div>'
+            '<div id="comments"><div class="comment"><p>' + "I do not agree. " * 90 + "</p></div></div>")
+    pages = [f'<body><div class="layout has-sidebar"><article><h1>Title</h1><p>{long}</p></article>{rest}</div></body>',
+             f'<body><div class="page has-sidebar"><div class="post with-comments"><h1>Title</h1><p>{long * 5}</p></div>'
+             f'{rest}</div></body>',
+             f'<body><article><h1>Title</h1><div class="text widget"><p>{long * 5}</p></div></article>{rest}</body>',
+             f'<body><article><p>Brief.</p></article><div class="ad">Buy this and that now</div>{rest}</body>']
+    df = spark.createDataFrame([(i, f"http://{i}.org/", page) for i, page in enumerate(pages)],
+                               "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in main_texts(df).collect()}
+    assert got == {0: f"Title\n\n{long.strip()}", 1: f"Title\n\n{(long * 5).strip()}",
+                   2: f"Title\n\n{(long * 5).strip()}", 3: "Brief."}
+
+
 def test_pages_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     pages = spark.read.parquet(f"{folder}/pages.parquet")
