@@ -1,7 +1,7 @@
 """URL filter by a tree of path templates for each host.
 
 The paths of a host form a tree of segments. Numbers inside a segment become a
-wildcard, a place with many different segments becomes one wildcard, and
+wildcard, as do the rare segments of a place with many different ones, and
 branches whose labelled shares do not differ significantly are merged. A template
 is rejected when the share of blocked urls among its labelled ones, smoothed
 towards none, is high enough. Labels are the verdicts of explicit rules, and
@@ -43,33 +43,59 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
     return out
 
 
+def _alike(part: str, place: str, similar: float) -> Column:
+    """Whether the blocked share of a labelled part lies within ``similar`` standard errors of its place's."""
+    n, k, all_n, all_k = (F.col(c) for c in (f"{part}.n", f"{part}.k", f"{place}.n", f"{place}.k"))
+    # One more success and failure keep the error above 0 where all labels agree.
+    usual = (all_k + 1) / (all_n + 2)
+    return (n > 0) & (F.abs(F.try_divide(k, n) - F.try_divide(all_k, all_n))
+                      <= similar * F.sqrt(F.try_divide(usual * (1 - usual), n)))
+
+
+def _rare(part: str, place: str, most_segments: int) -> Column:
+    """Whether a part is one of the many that share a variable place."""
+    return (F.col(f"{place}.parts") > most_segments) & (F.col(f"{part}.urls") * most_segments < F.col(f"{place}.urls"))
+
+
+def _follows(part: str, place: str) -> Column:
+    """Whether an unlabelled part may be judged like its place: most parts there are labelled, or none is."""
+    labelled = F.col(f"{place}.labelled_parts")
+    return (F.col(f"{part}.n") == 0) & ((labelled == 0) | (labelled * 2 > F.col(f"{place}.parts")))
+
+
 def path_templates(urls: DataFrame, most_segments: int = 50, similar: float = 2.0) -> DataFrame:
     """``host``, ``first``, ``rest`` and what they count in: ``template``, ``labelled``, ``blocked``.
 
     ``urls`` has ``host``, ``first`` and ``rest`` (the path's first segment and what follows,
     numbers as wildcards) and ``blocked`` (1, 0 or null). A place with over ``most_segments``
-    different segments is variable. A branch is merged into its host's wildcard branch if its
-    share lies within ``similar`` standard errors of the host's.
+    different segments is variable: those with less than an even share of its urls become a
+    wildcard, and frequent ones stay. Labelled ones must also be like their place, within
+    ``similar`` standard errors, and unlabelled ones join labelled ones only where most are labelled.
+    A labelled branch that is like its host is merged into the wildcard branch however frequent it is.
     """
-    leaves = urls.groupBy("host", "first", "rest").agg(
-        F.count("blocked").alias("labelled"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("blocked"))
-    branches = leaves.groupBy("host", "first").agg(
-        F.count("*").alias("leaves"), F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    hosts = branches.groupBy("host").agg(
-        F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
-    share = F.col("all_k") / F.col("all_n")
-    # One more success and failure keep the error above 0 where all labels agree.
-    usual = (F.col("all_k") + 1) / (F.col("all_n") + 2)
-    alike = (F.col("n") > 0) & (F.abs(F.try_divide("k", "n") - share)
-                                <= similar * F.sqrt(usual * (1 - usual) / F.col("n")))
+    def summed(parts: DataFrame, part: str, place: str, *keys: str) -> DataFrame:
+        return parts.groupBy(*keys).agg(F.struct(
+            F.count("*").alias("parts"), F.count_if(F.col(f"{part}.n") > 0).alias("labelled_parts"),
+            *(F.sum(f"{part}.{c}").alias(c) for c in ("urls", "n", "k"))).alias(place))
+
+    leaves = urls.groupBy("host", "first", "rest").agg(F.struct(
+        F.count("*").alias("urls"), F.count("blocked").alias("n"),
+        F.coalesce(F.sum("blocked"), F.lit(0)).alias("k")).alias("leaf"))
+    branches = summed(leaves, "leaf", "branch", "host", "first")
+    hosts = summed(branches, "branch", "site", "host")
+    any_branch = _alike("branch", "site", similar) | (
+        _rare("branch", "site", most_segments) & _follows("branch", "site"))
+    any_leaf = _rare("leaf", "branch", most_segments) & (
+        _alike("leaf", "branch", similar) | _follows("leaf", "branch"))
+    # The wildcard for numbers looks the same as one for merged segments, but counts on its own.
     named = (leaves.join(branches, ["host", "first"]).join(hosts, "host")
+             .select("host", "first", "rest", "leaf", any_branch.alias("any_branch"), any_leaf.alias("any_leaf"))
              .withColumn("template", F.concat_ws(
-                 "/", F.lit(""),
-                 F.when(alike | (F.col("branches") > most_segments), "*").otherwise(F.col("first")),
-                 F.when(F.col("leaves") > most_segments, "*").otherwise(F.col("rest")))))
-    totals = named.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"),
-                                                   F.sum("blocked").alias("blocked"))
-    return named.select("host", "first", "rest", "template").join(totals, ["host", "template"])
+                 "/", F.lit(""), F.when(F.col("any_branch"), "*").otherwise(F.col("first")),
+                 F.when(F.col("any_leaf"), "*").otherwise(F.col("rest")))))
+    keys = ["host", "template", "any_branch", "any_leaf"]
+    totals = named.groupBy(*keys).agg(F.sum("leaf.n").alias("labelled"), F.sum("leaf.k").alias("blocked"))
+    return named.join(totals, keys).select("host", "first", "rest", "template", "labelled", "blocked")
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -51,6 +51,20 @@ def test_learned_templates(spark):
     assert out["http://a.org/about/1"] == out["http://a.org/news/1"] == "allow"
 
 
+def test_many_segments_do_not_spread_a_verdict(spark):
+    parts = ["es", "fr", "en", *(f"{a}{b}" for a in "pqrstuvw" for b in "abcdefgh")]
+    urls = [f"http://a.net/{part}/{i}" for part in parts for i in range(6 if part == "en" else 3)]
+    urls += [f"http://b.net/{part}/{i}" for part in (*parts[:9], "2024") for i in range(3)]
+    # Names under one segment: one is blocked on c.org, and all but a few on d.org.
+    names = [a + b for a in "abcdefghij" for b in "klmnopq"]
+    urls += [f"http://{host}.org/user/{name}" for host in "cd" for name in names for _ in range(9)]
+    rules = [*RULES, ("c.org", "/user/ak", "block"), *(("d.org", f"/user/{a}", "block") for a in "abcdefghi")]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = {urls[r["page_id"]]: r["verdict"] for r in judge_urls(df, rules=rules).collect()}
+    blocked = {u for u, verdict in out.items() if verdict == "block"}
+    assert blocked == {u for u in urls if "/es/" in u or "/fr/" in u or u.endswith("c.org/user/ak") or "d.org" in u}
+
+
 def test_pages_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect()
