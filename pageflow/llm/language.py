@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pageflow.llm.tables import read_table, slices
 
@@ -30,8 +30,8 @@ NAMES = [name for _, name in SCRIPTS]
 #: For each range, a number that ranges of one script share.
 SAME_SCRIPT = np.unique(NAMES, return_inverse=True)[1]
 UNKNOWN = "und"
-#: Labelled documents used for training at most: those whose ids have the smallest hashes.
-TRAINING_ROWS = 4_000
+#: Labelled documents of each language used for training at most: those whose ids have the smallest hashes.
+TRAINING_ROWS = 1_000
 #: Letter triples are told apart by a hash of so many bits.
 TRIPLE_BITS = 18
 #: Words after which the search for the best path of a long text is cut and joined again.
@@ -146,21 +146,21 @@ def best_paths(scores: np.ndarray, lengths: np.ndarray, switch: float, block: in
     starts, total = starts[order], entry[:, order]
     active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
     # The language before the block, on the best way to each language.
-    before = np.repeat(np.arange(count, dtype=np.int8)[:, None], len(rank), 1)
+    before = np.repeat(np.arange(count, dtype=np.int16)[:, None], len(rank), 1)
     steps, each = [], np.arange(len(rank))
     for t, n in enumerate(active):
         now = total[:, :n]
-        top = now.argmax(0).astype(np.int8)
+        top = now.argmax(0).astype(np.int16)
         best = now.max(0) - switch
         stay = now >= best
         steps.append((top, stay))
         before[:, :n] = np.where(stay, before[:, :n], before[top, each[:n]])
         total[:, :n] = np.maximum(now, best) + scores[starts[:n] + t].T
-    last = np.zeros(len(rank), np.int8)
+    last = np.zeros(len(rank), np.int16)
     last[order], before[:, order] = total.argmax(0) if count else 0, before.copy()
     for b in reversed(later):
         last[b - 1] = before[last[b], b]
-    path, current = np.empty(len(scores), np.int8), last[order]
+    path, current = np.empty(len(scores), np.int16), last[order]
     for t, (top, stay) in reversed(list(enumerate(steps))):
         now = current[:len(top)]
         path[starts[:len(top)] + t] = now
@@ -187,7 +187,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
     count = len(model.languages)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text", 8 << 20):
+        # Every word has a score for each language.
+        for batch in slices(batches, "__text", (32 << 20) // max(4, count)):
             texts = batch.column("__text").to_pylist() if count else [None] * batch.num_rows
             words = Words.of(texts)
             lengths, sizes = words.lengths, words.sizes()
@@ -213,12 +214,22 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str], text_col: s
     return source.mapInArrow(label, schema)
 
 
+def training_ids(docs: DataFrame, most: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of up to ``most`` documents of each language, however rare it is."""
+    ids = docs.where("doc_id is not null and lang is not null").select("doc_id", "lang").distinct()
+    # Hashes below a language's bound are about twice as many as needed, so no task sorts a whole language.
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("n"))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32))
+    first = Window.partitionBy("lang").orderBy("place", "doc_id")
+    return (ids.withColumn("place", place).join(F.broadcast(sizes), "lang")
+            .where(F.col("place") / 2.0**32 * F.col("n") < 2 * most + 100)
+            .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= most).select("doc_id", "lang"))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned without those in the first of five parts by id."""
     docs = read_table(spark, tables_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    chosen = (docs.where(~held_out & F.col("lang").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    model = train(docs.join(F.broadcast(chosen), "doc_id"))
+    model = train(docs.join(F.broadcast(training_ids(docs.where(~held_out), TRAINING_ROWS)), ["doc_id", "lang"]))
     return identify(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "lang_spans")

@@ -63,6 +63,20 @@ def model(spark):
                                                 "text string, lang string"))
 
 
+def test_rare_languages_are_learned(spark, tmp_path, monkeypatch):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20_000 == 7, "rare").when(
+        F.col("id") % 10 == 0, "some").when(F.col("id") % 10 > 1, "usual").alias("lang"))
+    got = language.training_ids(docs.union(docs), 1_000)
+    assert {r["lang"]: r["count"] for r in got.groupBy("lang").count().collect()} == {
+        "rare": 3, "some": 1_000, "usual": 1_000}
+    monkeypatch.setattr(language, "TRAINING_ROWS", 20)
+    texts = {"en": "the cat and the dog went with them to the house on the hill", "ru": "кошка и собака пошли в дом"}
+    rows = [(i, texts[lang], lang) for i in range(3_000) for lang in ["ru" if i % 500 == 9 else "en"]]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = language.document_languages(spark, str(tmp_path)).where("lang_pred = 'ru'").collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(9, 3_000, 500))
+
+
 def test_mixed_and_odd_texts(spark, model):
     mixed = "the dog and the cat went to the house " * 5 + "la souris dans une maison avec des fenêtres " * 9
     rows = [mixed, "собака в дом", "12 %", "", None, "漢字", mixed]
