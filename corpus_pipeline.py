@@ -14,9 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pageflow.llm import exact_dedup, near_dedup, packing, quality, secrets
 from pageflow.llm.tables import Workspace, read_table
 
-#: Documents with a lower score are rejected.
-LEAST_QUALITY = 0.5
-
 
 def _with_key(docs: DataFrame) -> DataFrame:
     """Adds a key that orders rows by id and tells apart rows that repeat one."""
@@ -34,7 +31,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     """Drops documents that the quality classifier rejects."""
     machine = quality.train(docs, read_table(spark, tables_dir, "labels"))
     return (quality.with_quality(docs, machine, score_col="text_quality")
-            .where(F.col("text_quality") >= LEAST_QUALITY).select(*docs.columns))
+            .where(F.col("text_quality") >= quality.ACCEPT_FROM).select(*docs.columns))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

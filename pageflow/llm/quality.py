@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pageflow.llm.tables import read_table, slices
 
+#: Texts with a lower score are rejected.
+ACCEPT_FROM = 0.7
 WORD_BUCKETS = 512
 #: Labelled rows used for training at most: those whose ids have the smallest hashes.
 TRAINING_ROWS = 10_000
@@ -138,7 +140,7 @@ def with_quality(docs: DataFrame, machine: FactorisationMachine, text_col: str =
     return _mapped(docs, keep, text_col, size_col, score_col, "double", lambda x: pa.array(machine.scores(x)))
 
 
-def scored_documents(spark: SparkSession, tables_dir: str, accept_from: float = 0.7) -> DataFrame:
+def scored_documents(spark: SparkSession, tables_dir: str, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """Quality of every document, learned without those whose id falls into the third of four parts."""
     docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     held_out: Column = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from pageflow.llm import quality
 from pageflow.llm.exact_dedup import exact_duplicates
 from pageflow.llm.main_text import main_texts, page_texts
 from pageflow.llm.near_dedup import near_duplicates
@@ -76,6 +77,14 @@ def test_pages_table(spark, data_root):
     assert len(rows) == pages.count() and sum(bool(r["text"]) for r in rows) > 200
 
 
+def test_rejected_texts_leave_the_corpus(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    scores = quality.with_quality(docs, quality.train(docs, labels), keep=["doc_id"]).collect()
+    kept = corpus_pipeline.keep_good_texts(spark, docs, folder).select("doc_id").collect()
+    assert sorted(r["doc_id"] for r in kept) == sorted(r["doc_id"] for r in scores if r["score"] >= 0.7)
+
+
 def test_each_stage_takes_effect(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
