@@ -13,6 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -24,8 +25,8 @@ from pageflow.llm.tables import read_table, slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries of each table of remembered ids. A full table starts anew.
-MAX_REMEMBERED = 1_000_000
+#: Bytes that each table of remembered results may take, about. A full table starts anew.
+REMEMBERED_BYTES = 32 << 20
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -33,6 +34,24 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
+class Remembered(dict):
+    """Results by key, up to a total size; what does not fit any more starts the table anew."""
+
+    def __init__(self, most_bytes: int = REMEMBERED_BYTES):
+        super().__init__()
+        self.most_bytes = most_bytes
+        self.bytes = 0
+
+    def keep(self, key, value, size: int) -> None:
+        """Stores a result; ``size`` is what key and value take besides their entry here."""
+        size += 100  # the entry itself, with the free places that a dict holds ready
+        if self.bytes + size > self.most_bytes:
+            self.clear()
+            self.bytes = 0
+        self[key] = value
+        self.bytes += size
+
+
 class ByteEncoder:
     """Encodes and decodes text by a table of ranks.
 
@@ -43,15 +62,15 @@ class ByteEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.token = {rank: token for token, rank in ranks.items()}
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(pattern).finditer
         self.tokens = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token in self.ranks:
             self.tokens.add_word(token, len(token))
         self.longest = max(map(len, ranks))
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.shorter: dict[str, str] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.apart = Remembered()
+        self.pieces = Remembered()
 
     def last_merge(self, token: str) -> tuple[str, str] | None:
         """The two parts that the merges join last to make this token.
@@ -134,24 +153,22 @@ class ByteEncoder:
 
     def fits(self, left: str, right: str) -> bool:
         """``compatible``, remembered."""
-        known = self.apart.get((left, right))
+        pair = self.ranks[left] << 32 | self.ranks[right]
+        known = self.apart.get(pair)
         if known is None:
-            if len(self.apart) >= MAX_REMEMBERED:
-                self.apart.clear()
-            known = self.apart[left, right] = self.compatible(left, right)
+            known = self.compatible(left, right)
+            self.apart.keep(pair, known, getsizeof(pair))
         return known
 
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
         known, out = self.pieces, []
-        for piece in self.split(text):
+        for piece in map(regex.Match.group, self.split(text)):
             ids = known.get(piece)
             if ids is None:
                 ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
                 if len(piece) <= 64:
-                    if len(known) >= MAX_REMEMBERED:
-                        known.clear()
-                    known[piece] = ids
+                    known.keep(piece, ids, getsizeof(piece) + getsizeof(ids))
             out.append(ids)
         return b"".join(out)
 
@@ -164,34 +181,41 @@ def _encoder(content: bytes, pattern: str) -> ByteEncoder:
     return ByteEncoder(parse_ranks(content), pattern)
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, change) -> DataFrame:
-    """Replaces column ``source`` by ``target``; ``change`` makes a value from a value."""
-    names = [c for c in df.columns if c not in (source, target)]
+def _change_column(df: DataFrame, source: str, targets: list[str], change) -> DataFrame:
+    """Replaces column ``source`` by binary ``targets``; ``change()`` makes a function from a value to theirs."""
+    names = [c for c in df.columns if c not in (source, *targets)]
     rows = df.select(*(F.col(f"`{c}`") for c in names), F.col(f"`{source}`").alias("__in"))
     schema = ", ".join([*(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in names),
-                        f"`{target}` {kind}"])
+                        *(f"`{t}` binary" for t in targets)])
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = change()
-        for batch in slices(parts, "__in", 4 << 20):
-            new = pa.array([apply(v) for v in batch.column("__in").to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], new], names=[*names, target])
+        for batch in slices(parts, "__in", 2 << 20):
+            new = [apply(v.as_py()) for v in batch.column("__in")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], *(pa.array([n[i] for n in new], pa.binary()) for i in range(len(targets)))],
+                names=[*names, *targets])
 
     return rows.mapInArrow(batches, schema)
 
 
 def encode_texts(docs: DataFrame, ranks: bytes, text_col: str = "text", ids_col: str = "ids",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, decoded_col: str | None = None) -> DataFrame:
     """Replaces the text by its ids (binary, little-endian unsigned 32-bit).
 
     ``ranks`` is the content of a rank file. A null text counts as empty and has no ids. The
-    names of special tokens are ordinary text. Other columns stay.
+    names of special tokens are ordinary text. Other columns stay. With ``decoded_col``, that column
+    holds the bytes which the ids stand for, so a round trip takes one pass and one table of tokens.
     """
     def change():
         encoder = _encoder(ranks, pattern)
-        return lambda text: encoder.encode(text or "")
 
-    return _map_column(docs, text_col, ids_col, "binary", change)
+        def apply(text: str | None) -> tuple[bytes, ...]:
+            ids = encoder.encode(text or "")
+            return (ids, encoder.decode(ids)) if decoded_col else (ids,)
+        return apply
+
+    return _change_column(docs, text_col, [ids_col, *([decoded_col] if decoded_col else [])], change)
 
 
 def decode_ids(rows: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: str = "decoded",
@@ -199,10 +223,9 @@ def decode_ids(rows: DataFrame, ranks: bytes, ids_col: str = "ids", bytes_col: s
     """Adds the bytes that the ids stand for; null ids count as none. Other columns stay."""
     def change():
         encoder = _encoder(ranks, PATTERN)
-        return lambda ids: encoder.decode(ids or b"")
+        return lambda ids: (encoder.decode(ids or b""),)
 
-    return _map_column(rows.withColumn("__ids", F.col(f"`{ids_col}`")), "__ids", bytes_col,
-                       "binary", change)
+    return _change_column(rows.withColumn("__ids", F.col(f"`{ids_col}`")), "__ids", [bytes_col], change)
 
 
 def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = None) -> bytes:
@@ -213,9 +236,7 @@ def read_ranks(name: str = "byte_bpe_multi_50k.tiktoken", folder: str | None = N
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of each document's ids and of what they decode to."""
-    ranks = read_ranks()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, ranks)
-    return (decode_ids(encoded, ranks)
+    return (encode_texts(docs, read_ranks(), decoded_col="decoded")
             .select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                     F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")))
