@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -27,8 +28,10 @@ from pageflow.llm.components import connected_components
 from pageflow.llm.tables import Workspace, read_table, slices
 
 FILTER_BITS = 23
-#: N-grams compared in one task, in steps 2 and 4.
-TASK_GRAMS = 2_000_000
+#: N-grams compared in one task.
+TASK_GRAMS = 1_000_000
+#: Bytes of n-grams that a worker takes up at a time (8 bytes each).
+SLICE_BYTES = 8 << 20
 
 
 def gram_hashes(text: str, words: int) -> np.ndarray:
@@ -48,20 +51,36 @@ def gram_hashes(text: str, words: int) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(31)))
 
 
-def _binary(arrays) -> pa.Array:
-    return pa.array([a.tobytes() for a in arrays], pa.binary())
+def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """8-byte values as one binary value for each run of the given sizes, without copying them."""
+    ends = np.zeros(len(sizes) + 1, np.int32)
+    np.cumsum(np.asarray(sizes, np.int64) * 8, out=ends[1:], dtype=np.int32)
+    values = np.ascontiguousarray(values)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
 
-def _sets(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(v.as_buffer(), np.uint64) for v in column]
+def _flat(column: pa.Array | pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
+    """The 8-byte values that a binary column holds, one row's after the other's."""
+    parts = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        _, ends, data = chunk.buffers()
+        if len(chunk) and data is not None:
+            ends = np.frombuffer(ends, np.int32)[[chunk.offset, chunk.offset + len(chunk)]]
+            parts.append(np.frombuffer(data, kind, (ends[1] - ends[0]) // 8, ends[0]))
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, kind), *parts])
 
 
-def _by_bucket(grams: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[np.ndarray, list]:
-    """The buckets that ``grams`` fall into, and each column cut into one array for each of them."""
+def _sizes(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """How many 8-byte values each row of a binary column holds."""
+    return pc.binary_length(column).to_numpy() // 8
+
+
+def _by_bucket(grams: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
+    """The buckets that ``grams`` fall into, and each column with one binary value for each of them."""
     bucket = (grams % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    return used, [np.split(c[order], first[1:]) if len(used) else [] for c in columns]
+    used, sizes = np.unique(bucket, return_counts=True)
+    return used, [_cut(c[order], sizes) for c in columns]
 
 
 def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -70,12 +89,13 @@ def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                         F.col(text_col).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 8 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             sets = [gram_hashes(t or "", words) for t in batch.column("text").to_pylist()]
             same = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
+            sizes = np.array([len(s) for s in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(same, pa.binary()), _binary(sets)], names=["row", "id", "n", "same", "grams"])
+                [*batch.columns[:2], pa.array(sizes), pa.array(same, pa.binary()), _cut(np.concatenate(sets), sizes)],
+                names=["row", "id", "n", "same", "grams"])
 
     kind = plain.schema["id"].dataType.simpleString()
     return plain.mapInArrow(hashed, f"row long, id {kind}, n long, same binary, grams binary")
@@ -105,29 +125,29 @@ def with_possible_partner(sets: DataFrame, classes: DataFrame, percent: int) ->
         return grams, owner, np.repeat(times, times)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "grams", 64 << 20):
-            heads = [s[:-(-3 * miss * len(s) // 200)] for s in _sets(batch.column("grams"))]
-            grams, owner, times = distinct(
-                np.concatenate(heads), np.repeat(batch.column("kin").to_numpy(), [len(h) for h in heads]))
+        for batch in slices(batches, "grams", SLICE_BYTES):
+            size, grams = _sizes(batch.column("grams")), _flat(batch.column("grams"))
+            head = -(-3 * miss * size // 200)
+            within = np.arange(len(grams)) - np.repeat(np.cumsum(size) - size, size)
+            grams, owner, times = distinct(grams[within < np.repeat(head, size)],
+                                           np.repeat(batch.column("kin").to_numpy(), head))
             # What several classes here share is settled for them; others need to hear of it once.
             kins, shared = np.unique(owner[times > 1], return_counts=True)
             once = np.r_[True, grams[1:] != grams[:-1]][:len(grams)]
             grams, owner = grams[once], np.where(times > 1, -1, owner)[once]
             used, (grams, owner) = _by_bucket(grams, buckets, grams, owner)
-            none = [np.empty(0, np.int64)] * (len(used) - 1)
             if len(used):
+                first = np.r_[len(kins), np.zeros(len(used) - 1, np.int64)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used), _binary(grams), _binary(owner), _binary([kins, *none]), _binary([shared, *none])],
+                    [pa.array(used), grams, owner, _cut(kins, first), _cut(shared, first)],
                     names=["bucket", "grams", "owner", "kins", "shared"])
 
     def count(table: pa.Table) -> pa.Table:
-        def column(name: str, kind=np.int64) -> np.ndarray:
-            return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-        grams, owner, times = distinct(column("grams", np.uint64), column("owner"))
+        kins, shared = _flat(table.column("kins"), np.int64), _flat(table.column("shared"), np.int64)
+        _, owner, times = distinct(_flat(table.column("grams")), _flat(table.column("owner"), np.int64))
         # -1 stands for several owners, so a class that meets it shares the n-gram too.
-        kins, shared = np.unique(owner[(times > 1) & (owner >= 0)], return_counts=True)
-        return pa.table({"kin": np.r_[kins, column("kins")], "shared": np.r_[shared, column("shared")]})
+        more, times = np.unique(owner[(times > 1) & (owner >= 0)], return_counts=True)
+        return pa.table({"kin": np.r_[more, kins], "shared": np.r_[times, shared]})
 
     found = (sets.select(kin, "grams").mapInArrow(
         deal, "bucket long, grams binary, owner binary, kins binary, shared binary")
@@ -154,13 +174,14 @@ def only_rows(sets: DataFrame, rows: DataFrame) -> DataFrame:
         for batch in batches:
             bits[places(batch.column("row"))] = True
         if bits.any():
-            yield pa.RecordBatch.from_arrays([pa.array([0]), _binary([np.packbits(bits)])], names=["all", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array([0]), pa.array([np.packbits(bits).tobytes()], pa.binary())],
+                                             names=["all", "bits"])
 
     def unite(table: pa.Table) -> pa.Table:
         bits = np.zeros(size // 8, np.uint8)
         for part in table.column("bits"):
             bits |= np.frombuffer(part.as_buffer(), np.uint8)
-        return pa.table({"all": [0], "bits": _binary([bits])})
+        return pa.table({"all": [0], "bits": pa.array([bits.tobytes()], pa.binary())})
 
     schema = "all long, bits binary"
     found = rows.coalesce(16).mapInArrow(mark, schema).groupBy("all").applyInArrow(unite, schema).first()
@@ -179,47 +200,50 @@ def rarest_grams(sets: DataFrame, percent: int) -> DataFrame:
 
     Each n-gram is counted over all rows. Those that only one row has need not be returned, but
     count among its rarest; where they are enough, the row cannot have a partner.
+
+    Rows are dealt into slices. A slice counts its own n-grams, sends each of them once, however many
+    rows hold it, and hears back how often all slices have it.
     """
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = total // TASK_GRAMS + 1
+    dealt = sets.select("row", "n", "grams", F.pmod(F.xxhash64("row"), F.lit(total * 8 // SLICE_BYTES + 1))
+                        .alias("slice"))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "grams", 64 << 20):
-            sets = _sets(batch.column("grams"))
-            grams, owner = np.concatenate(sets), np.repeat(batch.column("row").to_numpy(), [len(s) for s in sets])
-            used, (grams, owner) = _by_bucket(grams, buckets, grams, owner)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(used), _binary(grams), _binary(owner)], names=["bucket", "grams", "owner"])
+    def deal(table: pa.Table) -> pa.Table:
+        grams, times = np.unique(_flat(table.column("grams")), return_counts=True)
+        used, (grams, times) = _by_bucket(grams, buckets, grams, times)
+        return pa.table({"bucket": used, "slice": np.full(len(used), table.column("slice")[0].as_py()),
+                         "grams": grams, "times": times})
 
     def count(table: pa.Table) -> pa.Table:
-        grams = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
-        owner = np.frombuffer(b"".join(table.column("owner").to_pylist()), np.int64)
-        _, place, times = np.unique(grams, return_inverse=True, return_counts=True)
-        times = times[place]
-        order = np.lexsort((times, owner))
-        order = order[times[order] > 1]
-        grams, owner, times = grams[order], owner[order], times[order]
-        rows, first = np.unique(owner, return_index=True)
-        return pa.table({"row": rows, "grams": _binary(np.split(grams, first[1:]) if len(rows) else []),
-                         "times": _binary(np.split(times, first[1:]) if len(rows) else [])})
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chosen = []
-            for n, parts in zip(batch.column("n").to_pylist(), batch.column("parts").to_pylist()):
-                grams = np.frombuffer(b"".join(p["grams"] for p in parts), np.uint64)
-                times = np.frombuffer(b"".join(p["times"] for p in parts), np.int64)
-                alone = n - len(grams)
-                chosen.append(grams[np.lexsort((grams, times))[:max(0, n - -(-percent * n // 100) + 1 - alone)]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("row").to_numpy(), [len(c) for c in chosen])),
-                 pa.array(np.concatenate(chosen).view(np.int64) if chosen else np.empty(0, np.int64))],
-                names=["row", "gram"])
-
-    counted = (sets.select("row", "grams").mapInArrow(deal, "bucket long, grams binary, owner binary")
-               .groupBy("bucket").applyInArrow(count, "row long, grams binary, times binary")
-               .groupBy("row").agg(F.collect_list(F.struct("grams", "times")).alias("parts")))
-    return sets.select("row", "n").join(counted, "row").mapInArrow(rare, "row long, gram long")
+        size, grams = _sizes(table.column("grams")), _flat(table.column("grams"))
+        _, place = np.unique(grams, return_inverse=True)
+        times = np.bincount(place, _flat(table.column("times"), np.int64)).astype(np.int64)[place]
+        size = np.bincount(np.repeat(np.arange(len(size)), size)[times > 1], minlength=len(size))
+        return pa.table({"slice": table.column("slice"), "grams": _cut(grams[times > 1], size),
+                         "times": _cut(times[times > 1], size)})
+
+    def rare(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        n, size, grams = rows.column("n").to_numpy(), _sizes(rows.column("grams")), _flat(rows.column("grams"))
+        known, times = _flat(counted.column("grams")), _flat(counted.column("times"), np.int64)
+        order = np.argsort(known)
+        known, times = known[order], times[order]
+        place = np.searchsorted(known, grams)
+        shared = np.zeros(len(grams), bool)
+        inside = place < len(known)
+        shared[inside] = known[place[inside]] == grams[inside]
+        owner = np.repeat(np.arange(len(n)), size)[shared]
+        grams, times = grams[shared], times[place[shared]]
+        held = np.bincount(owner, minlength=len(n))
+        wanted = n - -(-percent * n // 100) + 1 - (n - held)
+        order = np.lexsort((grams, times, owner))
+        owner, grams = owner[order], grams[order]
+        taken = np.arange(len(owner)) - (np.cumsum(held) - held)[owner] < wanted[owner]
+        return pa.table({"row": rows.column("row").to_numpy()[owner[taken]], "gram": grams[taken].view(np.int64)})
+
+    counted = (dealt.groupBy("slice").applyInArrow(deal, "bucket long, slice long, grams binary, times binary")
+               .groupBy("bucket").applyInArrow(count, "slice long, grams binary, times binary"))
+    return dealt.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(rare, "row long, gram long")
 
 
 class PrefixTree:
@@ -332,7 +356,7 @@ def similar_links(sets: DataFrame, met: DataFrame, percent: int) -> DataFrame:
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("root", "ascending"), ("row", "ascending")]).combine_chunks()
         rows, roots = table.column("row").to_numpy(), table.column("root").to_numpy()
-        sets = [np.frombuffer(g, np.uint64) for g in table.column("grams").to_pylist()]
+        sets = np.split(_flat(table.column("grams")), np.cumsum(_sizes(table.column("grams")))[:-1])
         a, b = [], []
         cuts = [0, *(np.flatnonzero(roots[1:] != roots[:-1]) + 1).tolist(), len(rows)]
         for start, end in zip(cuts, cuts[1:]):
