@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from sys import getsizeof
 
@@ -25,8 +25,8 @@ from pageflow.llm.tables import read_table, slices
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes that each table of remembered results may take, about. A full table starts anew.
-REMEMBERED_BYTES = 32 << 20
+#: Bytes that each table of remembered results may take, about.
+REMEMBERED_BYTES = 80 << 20
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -35,21 +35,32 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Remembered(dict):
-    """Results by key, up to a total size; what does not fit any more starts the table anew."""
+    """A function's results by argument, up to a total size.
 
-    def __init__(self, most_bytes: int = REMEMBERED_BYTES):
+    When half of that is full, what was not asked for since the last time is forgotten.
+    """
+
+    def __init__(self, compute: Callable, most_bytes: int = REMEMBERED_BYTES):
         super().__init__()
-        self.most_bytes = most_bytes
+        self.compute = compute
+        self.half = most_bytes // 2
         self.bytes = 0
-
-    def keep(self, key, value, size: int) -> None:
-        """Stores a result; ``size`` is what key and value take besides their entry here."""
-        size += 100  # the entry itself, with the free places that a dict holds ready
-        if self.bytes + size > self.most_bytes:
-            self.clear()
-            self.bytes = 0
-        self[key] = value
-        self.bytes += size
+        self.older: dict = {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        # 100 for the entry itself, with the free places that a dict holds ready.
+        size = getsizeof(key) + getsizeof(value) + 100
+        if size < 1000:
+            if self.bytes + size > self.half:
+                self.older = dict(self)
+                self.clear()
+                self.bytes = 0
+            self[key] = value
+            self.bytes += size
+        return value
 
 
 class ByteEncoder:
@@ -62,15 +73,16 @@ class ByteEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.token = {rank: token for token, rank in ranks.items()}
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
-        self.split = regex.compile(pattern).finditer
+        self.split = regex.compile(pattern).findall
         self.tokens = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for token in self.ranks:
             self.tokens.add_word(token, len(token))
         self.longest = max(map(len, ranks))
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.shorter: dict[str, str] = {}
-        self.apart = Remembered()
-        self.pieces = Remembered()
+        self.names = {rank: token for token, rank in self.ranks.items()}
+        self.fits = Remembered(lambda pair: self.compatible(self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]))
+        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
 
     def last_merge(self, token: str) -> tuple[str, str] | None:
         """The two parts that the merges join last to make this token.
@@ -132,7 +144,7 @@ class ByteEncoder:
         if text in self.ranks:
             return [self.ranks[text]]
         chosen, start, dead = [], 0, set()
-        fits = self.fits
+        ranks, fits = self.ranks, self.fits
         token = self.match(text[start:start + self.longest])
         while start < len(text):
             if not token:
@@ -143,7 +155,7 @@ class ByteEncoder:
                 last = chosen.pop()
                 start -= len(last)
                 token = self.next_shorter(last)
-            elif start + len(token) in dead or chosen and not fits(chosen[-1], token):
+            elif start + len(token) in dead or chosen and not fits[ranks[chosen[-1]] << 32 | ranks[token]]:
                 token = self.next_shorter(token)
             else:
                 chosen.append(token)
@@ -151,26 +163,9 @@ class ByteEncoder:
                 token = self.match(text[start:start + self.longest])
         return [self.ranks[t] for t in chosen]
 
-    def fits(self, left: str, right: str) -> bool:
-        """``compatible``, remembered."""
-        pair = self.ranks[left] << 32 | self.ranks[right]
-        known = self.apart.get(pair)
-        if known is None:
-            known = self.compatible(left, right)
-            self.apart.keep(pair, known, getsizeof(pair))
-        return known
-
     def encode(self, text: str) -> bytes:
         """Ids of a text, as little-endian unsigned 32-bit integers."""
-        known, out = self.pieces, []
-        for piece in map(regex.Match.group, self.split(text)):
-            ids = known.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                if len(piece) <= 64:
-                    known.keep(piece, ids, getsizeof(piece) + getsizeof(ids))
-            out.append(ids)
-        return b"".join(out)
+        return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids, "<u4").tolist()))

@@ -112,6 +112,7 @@ def with_possible_partner(sets: DataFrame, classes: DataFrame, percent: int) ->
     miss = 100 - percent
     total = sets.agg(F.sum("n")).first()[0] or 0
     buckets = max(1, int(total * 1.5 * miss / 100 / TASK_GRAMS) + 1)
+    parts = buckets // 4 + 1
     kin = F.shiftrightunsigned(F.xxhash64("same"), 1).alias("kin")
 
     def distinct(grams: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,12 +148,19 @@ def with_possible_partner(sets: DataFrame, classes: DataFrame, percent: int) ->
         _, owner, times = distinct(_flat(table.column("grams")), _flat(table.column("owner"), np.int64))
         # -1 stands for several owners, so a class that meets it shares the n-gram too.
         more, times = np.unique(owner[(times > 1) & (owner >= 0)], return_counts=True)
-        return pa.table({"kin": np.r_[more, kins], "shared": np.r_[times, shared]})
+        kins, shared = np.r_[more, kins], np.r_[times, shared]
+        used, (kins, shared) = _by_bucket(kins.view(np.uint64), parts, kins, shared)
+        return pa.table({"part": used, "kins": kins, "shared": shared})
+
+    def add(table: pa.Table) -> pa.Table:
+        kins, place = np.unique(_flat(table.column("kins"), np.int64), return_inverse=True)
+        shared = np.bincount(place, _flat(table.column("shared"), np.int64), len(kins))
+        return pa.table({"kin": kins, "shared": shared.astype(np.int64)})
 
     found = (sets.select(kin, "grams").mapInArrow(
         deal, "bucket long, grams binary, owner binary, kins binary, shared binary")
-        .groupBy("bucket").applyInArrow(count, "kin long, shared long")
-        .groupBy("kin").agg(F.sum("shared").alias("shared")))
+        .groupBy("bucket").applyInArrow(count, "part long, kins binary, shared binary")
+        .groupBy("part").applyInArrow(add, "kin long, shared long"))
     return (classes.select(F.col("node").alias("row"), "n", kin).join(found, "kin")
             .where(F.col("shared") * 200 >= F.col("n") * miss).select("row"))
 
