@@ -167,7 +167,7 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group_col: str, id_col: str =
     subroots = lower[-1].select("tree", F.col("digest").alias("subroot"))
     upper = up(subroots.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"),
                                F.lit(trees.count()).cast("long").alias("width"), F.col("subroot").alias("digest")))
-    root = upper[-1].select(F.col("digest").alias("root"))
+    root = upper[-1].first()  # a single row, or none for an empty table
     top = upper[-1].select("tree", "place", F.array().cast(STEPS).alias("steps"))
     paths = down(upper[:-1], top).select(F.col("place").alias("tree"), F.lit(0).cast("long").alias("place"), "steps")
     paths = down(lower[1:-1], paths)
@@ -189,9 +189,9 @@ def merkle_manifest(rows: DataFrame, leaf: Column, group_col: str, id_col: str =
     proved = (leaves.withColumnRenamed("leaf", "digest").select("*", block).groupBy("tree", "block")
               .cogroup(paths.groupBy("tree", "place"))
               .applyInArrow(prove, f"id {kind}, leaf string, tree long, proof string, folded_root string"))
-    # One subroot for each group, and a single root.
-    return (proved.join(subroots, "tree").join(F.broadcast(root))
-            .select(F.col("id").alias(id_col), "leaf", "subroot", "root", "proof", "folded_root"))
+    return (proved.join(subroots, "tree")
+            .select(F.col("id").alias(id_col), "leaf", "subroot", F.lit(root and root["digest"]).cast("string").alias("root"),
+                    "proof", "folded_root"))
 
 
 def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

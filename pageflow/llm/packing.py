@@ -12,7 +12,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+import sys
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,14 @@ GROUP_PIECES = 20_000
 MAX_WORDS = 600_000
 
 
+def _packed(ids: Iterable[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    numbers = array("I", ids)
+    if sys.byteorder == "big":
+        numbers.byteswap()
+    return numbers.tobytes()
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     """A function from text to token ids, as little-endian unsigned 32-bit integers.
 
@@ -39,7 +50,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    model = tokenizer.model
+    tokenize, number = tokenizer.model.tokenize, attrgetter("id")
     split = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
                           ["pattern"]["Regex"]).findall
     # Latin text is composed already, and lower case does not depend on neighbours there.
@@ -63,15 +74,17 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     def encode_part(part: str) -> bytes:
         symbols = part if part.isascii() else part.encode().decode("latin-1").translate(letters)
-        return np.array([t.id for t in model.tokenize(symbols)], "<u4").tobytes()
+        return _packed(map(number, tokenize(symbols)))
 
     parts = Remembered(encode_part)
 
     def encode_stretch(stretch: bytes) -> bytes:
         text = stretch.decode()
+        if stretch.isalpha():  # one word of ASCII letters
+            return parts[text.lower()]
         if latin(text):
             return b"".join(map(parts.__getitem__, split(text.lower())))
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
     stretches = Remembered(encode_stretch)
     return lambda text: b"".join(map(stretches.__getitem__, text.encode().split()))

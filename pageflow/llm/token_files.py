@@ -12,7 +12,8 @@ ids before it in its part, and the parts follow each other.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,12 @@ STRIPE_BYTES = 64 << 20
 ROWS_INDEXED = 1000
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """One encoder for all tasks of a worker, with the words that it remembers."""
+    return word_encoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int = 2) -> None:
     """Tokenises every text, adds ``end_id``, and writes the ids as new ORC files in ``path``.
@@ -38,7 +45,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
     end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = word_encoder(tokenizer_json), 0
+        encode, before = _encoder(tokenizer_json), 0
         for batch in slices(batches, "text", 4 << 20):
             ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
