@@ -26,10 +26,6 @@ def landing_file_name(report_date: date, fetched_at: datetime) -> str:
             f"{fetched_at:%Y%m%d_%H%M%S}{FILE_SUFFIX}")
 
 
-def landing_folder(property_id: int) -> str:
-    return f"property_id={property_id}"
-
-
 def landing_name_parts(path) -> dict[str, Column]:
     """Columns read back out of a landing file path.
 

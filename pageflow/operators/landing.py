@@ -10,19 +10,25 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from pageflow.functions.names import landing_name_parts
 from pageflow.functions.parsing import utc_date
-from pageflow.schemas import CORRUPT, REPORT_DOCUMENT
+from pageflow.schemas import REPORT_DOCUMENT
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WRAPPED = T.StructType([T.StructField("document", REPORT_DOCUMENT), T.StructField("complete", T.BooleanType())])
 
 
 def parse_body(body) -> Column:
-    """The fixed-schema document struct of a JSON text column."""
+    """The fixed-schema document struct of a JSON text column; NULL unless the text is exactly one JSON object.
+
+    The parser stops after the first value. So the text is read as a member of a larger object, and a
+    member after it is only found where nothing else follows the text's own value.
+    """
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, REPORT_DOCUMENT, JSON_OPTIONS)
+    wrapped = F.from_json(F.concat(F.lit('{"document":'), body, F.lit(',"complete":true}')), _WRAPPED, STRICT_JSON)
+    return F.when(wrapped["complete"], wrapped["document"])
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
@@ -32,10 +38,7 @@ def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
     then, and also when a valid document has no ``rows`` field.
     """
     parsed = files.withColumn("_doc", parse_body(body))
-    valid = F.col("_doc").isNotNull() & F.col(f"_doc.{CORRUPT}").isNull()
-    return (parsed.withColumn("valid", valid)
-            .withColumn("rows", F.when(F.col("valid"), F.col("_doc.rows")))
-            .drop("_doc", body))
+    return parsed.withColumns({"valid": F.col("_doc").isNotNull(), "rows": F.col("_doc.rows")}).drop("_doc", body)
 
 
 def with_name_parts(files: DataFrame, path: str = "file_path") -> DataFrame:

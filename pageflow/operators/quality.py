@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from pageflow.schemas import RAW_METRICS
 
@@ -31,6 +31,19 @@ def not_null_checks(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS) -> Dat
                     (F.col("failures") == 0).alias("passed")))
 
 
+def observe_nulls(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS) -> tuple[DataFrame, Observation]:
+    """``df``, and the NULLs of its columns, counted while some job writes or collects it."""
+    seen = Observation()
+    return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), seen
+
+
+def observed_checks(spark: SparkSession, seen: Observation, columns: list[str] = NOT_NULL_COLUMNS) -> DataFrame:
+    """The rows of ``not_null_checks`` from counts that a finished job observed."""
+    counts = seen.get
+    return spark.createDataFrame([(c, counts.get(c, 0), not counts.get(c, 0)) for c in columns],
+                                 "column_name string, failures long, passed boolean")
+
+
 def failed_rules():
     """Array of the names of the rules a row breaks; a NULL breaks its rule."""
     return F.array_compact(F.array(*[

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pageflow.functions.names import landing_name_parts
 from pageflow.operators import flatten as FL, landing as L
+from pageflow.operators.discovery import discovered_fields, schema_of
 from pageflow.plans.params import clock_date, span, table
 from pageflow.session import scratch_dir
 from pageflow.sources import catalog, landing as LZ
@@ -156,11 +157,14 @@ def schema_discovery(spark: SparkSession, tables_dir: str, root: str | None = No
     The landing table definition in the catalog is created or replaced with it.
     """
     root = write_zone(spark, tables_dir, root)
-    schema = LZ.infer_landing_schema(spark, root)
-    catalog.create_database(spark, LANDING_TABLE.split(".")[0], f"{root}/../catalog/landing.db")
-    catalog.define_table(spark, LANDING_TABLE, root, schema,
-                         options={"recursiveFileLookup": "true", "pathGlobFilter": "*.json"})
-    return catalog.schema_table(spark, schema)
+    # Fields are metadata of bounded size; their types were found by the executors.
+    fields = [tuple(r) for r in discovered_fields(LZ.read_landing_text(spark, root), "text").collect()]
+    if fields:
+        schema = schema_of([(tuple(path), kind) for _, kind, path in fields])
+        catalog.create_database(spark, LANDING_TABLE.split(".")[0], f"{root}/../catalog/landing.db")
+        catalog.define_table(spark, LANDING_TABLE, root, schema,
+                             options={"recursiveFileLookup": "true", "pathGlobFilter": "*.json"})
+    return spark.createDataFrame([f[:2] for f in fields], "field string, type string")
 
 
 def report_source(spark: SparkSession, tables_dir: str, clock: datetime | None = None) -> DataFrame:

@@ -8,32 +8,30 @@ upsert and loads, and the backfill. Each job works in a set of zones
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
 from pageflow.functions.parsing import utc_date
 from pageflow.functions.names import FILE_PREFIX, FILE_SUFFIX, landing_name_parts
 from pageflow.operators import clean as C, flatten as FL, hits as H, landing as L, model as M
 from pageflow.operators import quality as Q, report as R
+from pageflow.operators.merge import newest_by_key
 from pageflow.operators.sessions import sessionize as sessionize_hits
 from pageflow.plans.params import report_day, run_clock, span, table
 from pageflow.plans.traffic import day_report, distinct_hits
 from pageflow.plans.zones import Zones
 from pageflow.schemas import CLEANED_COLUMNS, CLEANED_DDL, RAW, RAW_COLUMNS, REPORT_ROWS
 from pageflow.sources import catalog, landing as LZ, raw_zone, warehouse as W
+from pageflow.sources.versions import VersionedTable
 
 LANDING_FOLDER = "landing/ga_events"
 RAW_TABLE = "analytics_raw.ga_events_raw"
 PROPERTY_CLEANED_TABLE = "analytics.property_events_cleaned"
 PROPERTY_ENHANCED_TABLE = "analytics.property_events_enhanced"
-# The per-property tables of the scheduled refresh keep every surviving row;
-# text over the documented limits is reported in the audit zone instead.
-PROPERTY_CLEANED_DDL = ("property_id BIGINT, event_date DATE, page_path STRING, "
-                        "traffic_source STRING, traffic_medium STRING, sessions INT, "
-                        "total_users INT, screen_page_views INT, event_count INT, "
-                        "processed_at TIMESTAMP")
+PROPERTY_CLEANED_DDL = f"property_id BIGINT, {CLEANED_DDL}"
 
 
 def _utc(ts: datetime) -> datetime:
@@ -158,13 +156,14 @@ def landing_to_raw(spark: SparkSession, tables_dir: str, clock: datetime | None
     zones = zones or Zones.fresh(spark, "landing_to_raw")
     processed_at = run_clock(spark, clock)
     files = table(spark, tables_dir, "report_files").select("file_path", "property_id", "body")
-    docs = L.with_name_parts(L.parse_documents(files))
-    (docs.groupBy().agg(F.count(F.lit(1)).alias("documents"),
-                        F.count_if(~F.col("valid")).alias("invalid_documents"))
-     .withColumn("processed_at", F.lit(processed_at))
-     .write.mode("append").parquet(zones.path("audit", "landing_to_raw")))
+    seen = Observation()
+    docs = L.with_name_parts(L.parse_documents(files)).observe(
+        seen, F.count(F.lit(1)).alias("documents"), F.count_if(~F.col("valid")).alias("invalid_documents"))
     raw = flatten_newest(docs, processed_at)
     raw_zone.write_raw(raw, zones.raw, mode="overwrite", partition_by=("property_id", "report_date"))
+    counts = (seen.get.get("documents", 0), seen.get.get("invalid_documents", 0), processed_at)
+    (spark.createDataFrame([counts], "documents long, invalid_documents long, processed_at timestamp")
+     .write.mode("append").parquet(zones.path("audit", "landing_to_raw")))
     return read_property_raw(spark, zones.raw)
 
 
@@ -183,64 +182,38 @@ def warehouse_home(spark: SparkSession, zones: Zones, database: str) -> str:
     return f"{home.rstrip('/')}/{database}.db" if home else zones.path("catalog", f"{database}.db")
 
 
-def _register_cleaned(spark: SparkSession, zones: Zones, table_name: str = W.CLEANED_TABLE,
-                      ddl: str = CLEANED_DDL) -> None:
-    """Creates the analytics schema and the date-partitioned cleaned table if absent."""
-    db = table_name.split(".")[0]
-    catalog.create_database(spark, db, warehouse_home(spark, zones, db))
-    # A managed table, stored in the database folder, so that it can be
-    # truncated; an overwrite replaces only the event dates written.
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog.quote(table_name)} ({ddl}) USING parquet "
-              f"OPTIONS ('partitionOverwriteMode' 'dynamic') PARTITIONED BY (event_date)")
-
+def warehouse(spark: SparkSession, zones: Zones, table_name: str | None = None,
+              ddl: str = CLEANED_DDL) -> VersionedTable:
+    """The warehouse table of these zones, or another one with its columns in ``ddl``.
 
-def _table_order(spark: SparkSession, table_name: str, df: DataFrame) -> DataFrame:
-    """``df`` with its columns in the table's order, for inserts by position."""
-    return df.select(*spark.table(table_name).columns)
+    A later load in the same zones finds what is there, and one in other zones leaves it alone.
+    """
+    table_name = table_name or zones.table(W.CLEANED_TABLE)
+    home = warehouse_home(spark, zones, table_name.split(".")[0])
+    return VersionedTable(spark, table_name, ddl, zones.path("manifests", table_name), home)
 
 
 def load(spark: SparkSession, rows: DataFrame, zones: Zones, table_name: str | None = None,
          mode: str = "truncate", ddl: str = CLEANED_DDL) -> DataFrame:
     """Loads cleaned rows into the warehouse table and returns the table read back.
 
-    The table belongs to the zones (``Zones.table``), so a later load in the
-    same zones finds what is there and one in other zones leaves it alone.
-
-    ``truncate`` empties the table and loads the rows; ``append`` adds them;
-    ``replace_dates`` replaces only the event dates the rows carry (dynamic
-    partition overwrite, which never reads the other dates). The target is
-    touched only once the new rows are complete: a truncate, which empties
-    the table in a statement of its own, first writes the rows to a staging
-    folder; an append or a date replacement is one insert, whose output the
-    commit protocol publishes only when every task has finished, so its rows
-    are written once, straight into the table.
+    ``truncate`` puts the rows in place of all others, ``append`` adds them, and ``replace_dates`` puts them in
+    place of the event dates that they carry. The rows are written once, and readers see them only when
+    all are there. Text longer than its column fails the load and changes nothing.
     """
     if mode not in ("truncate", "replace_dates", "append"):
         raise ValueError(f"unknown load mode {mode!r}")
-    table_name = table_name or zones.table(W.CLEANED_TABLE)
-    _register_cleaned(spark, zones, table_name, ddl)
-    if mode == "truncate":
-        rows = W.stage(rows, zones.staging(f"{table_name}-{mode}"))
-    # Rows are clustered by date before the insert, so each date folder gets
-    # a few files of useful size rather than one from every task; adaptive
-    # execution splits a date far larger than the rest over several tasks.
-    writer = _table_order(spark, table_name, rows).hint("rebalance", "event_date").write
-    if mode == "truncate":
-        spark.sql(f"TRUNCATE TABLE {catalog.quote(table_name)}")
-    writer.insertInto(table_name, overwrite=(mode == "replace_dates"))
-    return spark.table(table_name).select(*ddl_columns(ddl))
+    target = warehouse(spark, zones, table_name, ddl)
+    target.publish(rows, None if mode == "truncate" else set(), replace_loaded=mode == "replace_dates")
+    return target.read()
 
 
 def replace_dates(spark: SparkSession, rows: DataFrame, dates: set[date], zones: Zones,
                   table_name: str | None = None) -> DataFrame:
     """Puts ``rows`` in place of all rows of ``dates``; a date that has none of them ends up empty."""
-    table_name = table_name or zones.table(W.CLEANED_TABLE)
-    load(spark, rows, zones, table_name, mode="replace_dates")
-    emptied = sorted(dates - distinct_dates(rows))
-    if emptied:
-        spark.sql(f"ALTER TABLE {catalog.quote(table_name)} DROP IF EXISTS "
-                  + ", ".join(f"PARTITION (event_date = DATE'{d}')" for d in emptied))
-    return spark.table(table_name).select(*CLEANED_COLUMNS)
+    target = warehouse(spark, zones, table_name)
+    target.publish(rows, dates, replace_loaded=True)
+    return target.read()
 
 
 def distinct_dates(rows: DataFrame) -> set[date]:
@@ -248,13 +221,9 @@ def distinct_dates(rows: DataFrame) -> set[date]:
     return {r[0] for r in rows.select("event_date").distinct().collect()}
 
 
-def ddl_columns(ddl: str) -> list[str]:
-    return [part.strip().split()[0] for part in ddl.split(",") if part.strip()]
-
-
-def loadable(raw: DataFrame, zones: Zones, name: str = "over_long_rows") -> DataFrame:
+def loadable(raw: DataFrame, zones: Zones, name: str = "over_long_rows", keep: list[str] | None = None) -> DataFrame:
     """Cleaned raw rows that fit the table; over-long rows go to the quarantine."""
-    ok, bad = C.split_by_limits(C.clean(raw))
+    ok, bad = C.split_by_limits(C.clean(raw, keep))
     bad.write.mode("append").parquet(zones.path("quarantine", name))
     return ok
 
@@ -268,7 +237,7 @@ def raw_to_warehouse(spark: SparkSession, tables_dir: str, zones: Zones | None =
 
 def _start_target(spark: SparkSession, tables_dir: str, zones: Zones) -> None:
     """Fills the warehouse table with the rows it starts from, unless it exists already."""
-    if spark.catalog.tableExists(zones.table(W.CLEANED_TABLE)):
+    if warehouse(spark, zones).exists():
         return
     before = table(spark, tables_dir, "warehouse_rows").select(*CLEANED_COLUMNS)
     load(spark, before, zones, mode="truncate")
@@ -308,9 +277,35 @@ def warehouse_upsert(spark: SparkSession, tables_dir: str, zones: Zones | None =
     return replace_dates(spark, loadable(raw, zones), distinct_dates(C.clean(raw)), zones)
 
 
+def warehouse_key_merge(spark: SparkSession, tables_dir: str, zones: Zones | None = None) -> DataFrame:
+    """Merges the raw zone's newest figures into the warehouse table, one row for each report key.
+
+    Only the event dates that raw rows carry are compared, and dates that other loads wrote since the last
+    merge. Of these, only dates where a key changed are written again, so a second merge writes nothing.
+    """
+    zones = zones or Zones.fresh(spark, "warehouse_key_merge")
+    _start_target(spark, tables_dir, zones)
+    target = warehouse(spark, zones)
+    run = zones.staging(f"key-merge-{uuid.uuid4().hex[:12]}")
+    incoming = W.stage(loadable(table(spark, tables_dir, "raw_rows").select(*RAW_COLUMNS), zones), f"{run}/incoming")
+    dates = distinct_dates(incoming) | {day for day, _, one_row_per_key in target.manifest() if not one_row_per_key}
+    current = target.read().where(F.col("event_date").isin(*dates))
+    merged = W.stage(newest_by_key(current, incoming), f"{run}/merged")
+    changed = distinct_dates(merged.where("changed"))
+    if changed:
+        target.publish(merged.where(F.col("event_date").isin(*changed)).select(*CLEANED_COLUMNS), changed,
+                       one_row_per_key=True)
+    target.note_one_row_per_key(dates)
+    return target.read()
+
+
 def record_not_null_checks(df: DataFrame, zones: Zones, now: datetime) -> DataFrame:
     """Runs the six not-null tests and appends their results to the audit zone."""
-    checks = Q.not_null_checks(df).withColumn("tested_at", F.lit(now))
+    return _record_checks(Q.not_null_checks(df), zones, now)
+
+
+def _record_checks(checks: DataFrame, zones: Zones, now: datetime) -> DataFrame:
+    checks = checks.withColumn("tested_at", F.lit(now))
     checks.write.mode("append").parquet(zones.path("audit", "not_null_checks"))
     return checks
 
@@ -351,16 +346,15 @@ def scheduled_refresh(spark: SparkSession, tables_dir: str, clock: datetime | No
     """Landing to raw, raw to warehouse, the not-null tests and the model, in order.
 
     Any failing stage raises and stops the run. The tables keep the property
-    of each row, since one deployment serves many properties.
+    of each row, since one deployment serves many properties. Rows are tested for nulls
+    while they are loaded, and over-long ones go to the quarantine.
     """
     zones = zones or Zones.fresh(spark, "scheduled_refresh")
     now = run_clock(spark, clock)
     raw = landing_to_raw(spark, tables_dir, now, zones)
-    cleaned = C.clean(raw, keep=["property_id"])
-    _, over_long = C.split_by_limits(cleaned)
-    over_long.write.mode("append").parquet(zones.path("audit", "over_long_rows"))
-    cleaned = load(spark, cleaned, zones, table_name=zones.table(PROPERTY_CLEANED_TABLE), mode="truncate",
+    rows, nulls = Q.observe_nulls(loadable(raw, zones, keep=["property_id"]))
+    cleaned = load(spark, rows, zones, table_name=zones.table(PROPERTY_CLEANED_TABLE), mode="truncate",
                    ddl=PROPERTY_CLEANED_DDL)
-    record_not_null_checks(cleaned, zones, now)
+    _record_checks(Q.observed_checks(spark, nulls), zones, now)
     enhanced = M.enhance(cleaned, now, keep=["property_id"])
     return materialize_enhanced(spark, enhanced, zones, zones.table(PROPERTY_ENHANCED_TABLE))

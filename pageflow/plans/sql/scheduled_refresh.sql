@@ -19,3 +19,4 @@ SELECT property_id, event_date, page_path, traffic_source, traffic_medium, sessi
 FROM typed
 WHERE event_date IS NOT NULL AND page_path IS NOT NULL
   AND sessions >= 0 AND total_users >= 0 AND screen_page_views >= 0 AND event_count >= 0
+  AND length(page_path) <= 500 AND coalesce(length(traffic_source), 0) <= 100 AND coalesce(length(traffic_medium), 0) <= 100

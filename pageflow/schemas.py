@@ -29,13 +29,10 @@ REPORT_ROW = T.StructType([
 
 REPORT_ROWS = T.ArrayType(REPORT_ROW)
 
-CORRUPT = "_corrupt_record"
-
-# The only part of a report document the pipeline reads, plus the column that
-# Spark fills with the raw text of a document that does not parse.
+# The only parts of a report document that the pipeline reads.
 REPORT_DOCUMENT = T.StructType([
     T.StructField("rows", REPORT_ROWS),
-    T.StructField(CORRUPT, T.StringType()),
+    T.StructField("rowCount", T.LongType()),
 ])
 
 # Report dimensions and metrics, in request order, and the raw column each

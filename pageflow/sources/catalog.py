@@ -1,4 +1,4 @@
-"""Catalog registration of the zones and schema discovery for landing documents."""
+"""Catalog registration of the zones."""
 
 from __future__ import annotations
 
@@ -6,13 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from pageflow.schemas import RAW
 
-TYPE_NAMES = {
-    T.StringType: "STRING", T.LongType: "BIGINT", T.IntegerType: "BIGINT",
-    T.DoubleType: "DOUBLE", T.FloatType: "DOUBLE", T.BooleanType: "BOOLEAN",
-    T.DecimalType: "DOUBLE",
-}
-
-
 def quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
@@ -40,36 +33,11 @@ def register_external(spark: SparkSession, table: str, location: str,
     return spark.table(table)
 
 
-def leaf_fields(schema: T.DataType, prefix: str = "") -> list[tuple[str, str]]:
-    """(path, type) of every leaf of a schema; arrays add ``[]`` to the path."""
-    out: list[tuple[str, str]] = []
-    if isinstance(schema, T.StructType):
-        for f in schema.fields:
-            name = f"{prefix}.{f.name}" if prefix else f.name
-            out += leaf_fields(f.dataType, name)
-    elif isinstance(schema, T.ArrayType):
-        out += leaf_fields(schema.elementType, prefix + "[]")
-    elif not isinstance(schema, T.NullType):
-        out.append((prefix, TYPE_NAMES.get(type(schema), "STRING")))
-    return out
-
-
-def schema_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """The leaf fields of an inferred schema as rows of (field, type).
-
-    The schema itself is metadata of bounded size; the inference that
-    produced it ran over the files on the executors.
-    """
-    rows = [f for f in leaf_fields(schema) if not f[0].startswith("_corrupt_record")]
-    return spark.createDataFrame(rows, "field string, type string")
-
-
 def define_table(spark: SparkSession, table: str, location: str, schema: T.StructType,
                  fmt: str = "json", options: dict | None = None) -> None:
     """Creates or updates a table definition over a folder with a given schema."""
     opts = {"multiLine": "true", **(options or {})}
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
-                     if f.name != "_corrupt_record")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     opt_sql = ", ".join(f"'{k}' '{v}'" for k, v in opts.items())
     spark.sql(f"DROP TABLE IF EXISTS {quote(table)}")
     spark.sql(f"CREATE TABLE {quote(table)} ({cols}) USING {fmt} OPTIONS ({opt_sql}) "

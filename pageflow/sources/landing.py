@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pageflow.functions.names import PROPERTY_FOLDER_PATTERN
-from pageflow.schemas import CORRUPT, REPORT_DOCUMENT
+from pageflow.operators.landing import parse_documents
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
@@ -98,39 +98,26 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     Columns: ``file_path`` below the root, ``property_id`` from the folder
     name, ``corrupt`` (the file is not one JSON object) and ``rows``.
     """
-    df = (spark.read.schema(REPORT_DOCUMENT)
-          .option("multiLine", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT)
-          .option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
-          .json(root))
-    return documents_from_scan(df, root)
-
-
-def documents_from_scan(df: DataFrame, root: str) -> DataFrame:
-    """Adds path columns and the corrupt flag to a landing scan (batch or stream)."""
-    path = relative_path(F.col("_metadata.file_path"), root)
-    prop = F.regexp_extract(path, PROPERTY_FOLDER_PATTERN, 1)
-    corrupt = F.col(CORRUPT).isNotNull()
-    return df.select(
-        path.alias("file_path"),
-        F.when(prop != "", prop.try_cast("bigint")).alias("property_id"),
-        corrupt.alias("corrupt"),
-        F.when(~corrupt, F.col("rows")).alias("rows"))
+    return documents_from_text(read_landing_text(spark, root))
+
+
+def documents_from_text(files: DataFrame) -> DataFrame:
+    """Parses whole landing files (``file_path``, ``text``), in batches or as a stream."""
+    prop = F.regexp_extract("file_path", PROPERTY_FOLDER_PATTERN, 1)
+    return parse_documents(files, "text").select(
+        "file_path", F.when(prop != "", prop.try_cast("bigint")).alias("property_id"),
+        (~F.col("valid")).alias("corrupt"), "rows")
 
 
 def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
-    """Every landing file as one whole text, with its path below the root."""
+    """Every landing file as one whole text, with its path below the root; files without any bytes are passed over."""
     df = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
                      F.col("value").alias("text"))
 
 
-def infer_landing_schema(spark: SparkSession, root: str) -> T.StructType:
-    """The schema Spark infers over every landing document (a distributed pass).
-
-    Fields that are always null or empty arrays are left out.
-    """
-    df = (spark.read.option("multiLine", True).option("mode", "DROPMALFORMED")
-          .option("dropFieldIfAllNull", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "*.json").json(root))
-    return df.schema
+def stream_landing_text(spark: SparkSession, root: str, glob: str, files_per_batch: int) -> DataFrame:
+    """New landing files below the root as a stream of whole texts."""
+    df = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
+          .text(f"{root.rstrip('/')}/{glob}"))
+    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("text"))

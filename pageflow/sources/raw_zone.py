@@ -27,15 +27,16 @@ def write_raw(df: DataFrame, path: str, mode: str = "append",
      .partitionBy(*cols).parquet(path))
 
 
-def read_raw(spark: SparkSession, path: str, extra: list | None = None) -> DataFrame:
-    """The raw zone read with the fixed raw schema.
+def read_raw(spark: SparkSession, path: str, extra: list | None = None, with_file: bool = False) -> DataFrame:
+    """The raw zone read with the fixed raw schema, and on request the ``file`` of each row.
 
     Partition folders are parsed as text (``date=20240101`` stays the string
     ``20240101``) because the schema is given; a NULL date comes back NULL.
     """
     schema = T.StructType(RAW.fields + list(extra or []))
     df = spark.read.schema(schema).option("basePath", path).parquet(path)
-    return df.select(*[f.name for f in schema.fields])
+    return df.select(*[f.name for f in schema.fields],
+                     *([F.col("_metadata.file_path").alias("file")] if with_file else []))
 
 
 def on_date(raw: DataFrame, day) -> DataFrame:

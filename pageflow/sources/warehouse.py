@@ -1,78 +1,24 @@
-"""The warehouse: the typed table, its loads and the materialized model.
-
-Targets are catalog tables, or JDBC tables when a connection URL is given.
-Every load first computes its new rows completely into a staging folder,
-and only then empties or extends the target, so a failed computation never
-leaves the target half-emptied.
-"""
+"""Names of the warehouse tables, staging, and loads into a database."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pageflow.schemas import CLEANED_COLUMNS, CLEANED_DDL
-from pageflow.sources.catalog import create_database, quote
+from pyspark.sql import DataFrame
 
 CLEANED_TABLE = "analytics.ga4_events_cleaned"
 ENHANCED_TABLE = "analytics.ga4_events_enhanced"
 
 
-def create_cleaned_table(spark: SparkSession, table: str = CLEANED_TABLE,
-                         location: str | None = None, db_location: str | None = None) -> None:
-    """Creates the schema and the typed table, with its string limits, if absent.
-
-    ``page_path`` holds at most 500 characters and the source and medium 100;
-    an insert with a longer string fails and adds nothing.
-    """
-    db = table.split(".")[0] if "." in table else None
-    if db:
-        create_database(spark, db, db_location)
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({CLEANED_DDL}) USING parquet{loc}")
-
-
 def stage(df: DataFrame, staging_dir: str) -> DataFrame:
     """Writes ``df`` to a staging folder and reads it back, cutting its lineage."""
     df.write.mode("overwrite").parquet(staging_dir)
     return df.sparkSession.read.schema(df.schema).parquet(staging_dir)
 
 
-def load_table(df: DataFrame, table: str, staging_dir: str, truncate: bool = True,
-               jdbc: dict | None = None) -> None:
-    """Loads rows into the target: a full refresh with ``truncate``, else an append.
-
-    For a catalog table the staged rows are inserted by position (with the
-    table's length checks). For JDBC (``jdbc`` holds url, user, password and
-    such), the rows go in parallel batched inserts; ``truncate`` empties the
-    table keeping its definition.
-    """
-    staged = stage(df.select(*CLEANED_COLUMNS) if set(CLEANED_COLUMNS) <= set(df.columns) else df,
-                   staging_dir)
-    if jdbc is not None:
-        opts = {"dbtable": table, "batchsize": "10000", **jdbc}
-        (staged.write.format("jdbc").options(**opts).option("truncate", str(truncate).lower())
-         .mode("overwrite" if truncate else "append").save())
-        return
-    staged.write.insertInto(table, overwrite=truncate)
-
-
-def read_table(spark: SparkSession, table: str, jdbc: dict | None = None) -> DataFrame:
-    """The target table read back, by catalog name or over JDBC."""
-    if jdbc is not None:
-        return spark.read.format("jdbc").options(dbtable=table, **jdbc).load()
-    return spark.table(table)
-
-
-def materialize(df: DataFrame, table: str, location: str, staging_dir: str,
-                fmt: str = "parquet") -> DataFrame:
-    """Replaces a model table with ``df`` and returns the table read back.
+def load_over_jdbc(rows: DataFrame, table: str, truncate: bool = True, **connection: str) -> None:
+    """Loads rows into a database table in parallel batched inserts; ``truncate`` empties it first, keeping its definition.
 
-    The rows are staged first, so the table can be rebuilt from itself.
+    ``connection`` holds the ``url``, ``user``, ``password`` and such. Pass rows that are stored already: a failing
+    computation would leave the table empty.
     """
-    spark = df.sparkSession
-    staged = stage(df, staging_dir)
-    db = table.split(".")[0] if "." in table else None
-    if db:
-        create_database(spark, db)
-    (staged.write.format(fmt).mode("overwrite").option("path", location).saveAsTable(table))
-    return spark.table(table)
+    (rows.write.format("jdbc").options(dbtable=table, batchsize="10000", truncate=str(truncate).lower(), **connection)
+     .mode("overwrite" if truncate else "append").save())

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pageflow.functions.names import landing_name_parts
 from pageflow.operators import flatten as FL, landing as L
 from pageflow.plans.zones import Zones
-from pageflow.schemas import CORRUPT, RAW, RAW_COLUMNS, REPORT_DOCUMENT, REPORT_ROWS
+from pageflow.schemas import RAW, RAW_COLUMNS, REPORT_ROWS
 from pageflow.sources import catalog
-from pageflow.sources.landing import documents_from_scan
+from pageflow.sources.landing import documents_from_text, stream_landing_text
 from pageflow.streaming.runner import read_store, run_available, write_batch
 
 LANDING_GLOB = "landing/ga_events/*/*.json"
@@ -19,11 +19,7 @@ RESTATED_TABLE = f"{RESTATED_DATABASE}.ga_events_restated"
 
 def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 50) -> DataFrame:
     """Landing documents as a stream: one row per file with path, property and rows."""
-    raw = (spark.readStream.schema(REPORT_DOCUMENT).option("multiLine", True)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-           .option("maxFilesPerTrigger", files_per_batch)
-           .json(f"{root.rstrip('/')}/{LANDING_GLOB}"))
-    return documents_from_scan(raw, root)
+    return documents_from_text(stream_landing_text(spark, root, LANDING_GLOB, files_per_batch))
 
 
 def incremental_ingest(spark: SparkSession, landing_root: str, zones: Zones,

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["properties", "hits", "report_files", "raw_rows", "warehouse_rows", "report_specs"]
+TABLES = ["properties", "hits", "report_files", "raw_rows", "warehouse_rows", "report_specs", "report_responses"]
 
 
 def duck(tables_dir: str):
