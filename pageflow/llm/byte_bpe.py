@@ -13,7 +13,6 @@ import base64
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from sys import getsizeof
 
 import ahocorasick
 import numpy as np
@@ -21,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from pageflow.llm.remembered import Remembered
 from pageflow.llm.tables import read_table, slices
 
 #: The split pattern that belongs to the rank files.
@@ -34,35 +34,6 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-class Remembered(dict):
-    """A function's results by argument, up to a total size.
-
-    When half of that is full, what was not asked for since the last time is forgotten.
-    """
-
-    def __init__(self, compute: Callable, most_bytes: int = REMEMBERED_BYTES):
-        super().__init__()
-        self.compute = compute
-        self.half = most_bytes // 2
-        self.bytes = 0
-        self.older: dict = {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        # 100 for the entry itself, with the free places that a dict holds ready.
-        size = getsizeof(key) + getsizeof(value) + 100
-        if size < 1000:
-            if self.bytes + size > self.half:
-                self.older = dict(self)
-                self.clear()
-                self.bytes = 0
-            self[key] = value
-            self.bytes += size
-        return value
-
-
 class ByteEncoder:
     """Encodes and decodes text by a table of ranks.
 
@@ -81,8 +52,9 @@ class ByteEncoder:
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.shorter: dict[str, str] = {}
         self.names = {rank: token for token, rank in self.ranks.items()}
-        self.fits = Remembered(lambda pair: self.compatible(self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]))
-        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
+        self.fits = Remembered(lambda pair: self.compatible(self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]),
+                               REMEMBERED_BYTES)
+        self.pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), REMEMBERED_BYTES)
 
     def last_merge(self, token: str) -> tuple[str, str] | None:
         """The two parts that the merges join last to make this token.

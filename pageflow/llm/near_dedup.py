@@ -31,7 +31,7 @@ FILTER_BITS = 23
 #: N-grams compared in one task.
 TASK_GRAMS = 1_000_000
 #: Bytes of n-grams that a worker takes up at a time (8 bytes each).
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def gram_hashes(text: str, words: int) -> np.ndarray:
@@ -89,7 +89,7 @@ def gram_sets(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFr
                         F.col(text_col).alias("text"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", 2 << 20):
             sets = [gram_hashes(t or "", words) for t in batch.column("text").to_pylist()]
             same = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             sizes = np.array([len(s) for s in sets], np.int64)

@@ -22,12 +22,14 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from pageflow.llm.remembered import Remembered
 from pageflow.llm.tables import Workspace, read_table, slices
 
 CAPACITY = 4096
 #: Pieces packed together in one task. Each group leaves at most a few sequences unfilled.
 GROUP_PIECES = 20_000
-MAX_WORDS = 600_000
+#: Bytes that each of a tokenizer's two tables of known words may take, about.
+REMEMBERED_BYTES = 64 << 20
 
 
 def _packed(ids: Iterable[int]) -> bytes:
@@ -51,32 +53,20 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
     tokenize, number = tokenizer.model.tokenize, attrgetter("id")
-    split = regex.compile(json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
-                          ["pattern"]["Regex"]).findall
+    # Only this part of the file is parsed again; its vocabulary is large.
+    splitter = tokenizer_json.split('"pre_tokenizer":', 1)[1].lstrip()
+    split = regex.compile(json.JSONDecoder().raw_decode(splitter)[0]["pretokenizers"][0]["pattern"]["Regex"]).findall
     # Latin text is composed already, and lower case does not depend on neighbours there.
     latin = re.compile("[!-~\u00a1-\u00ac\u00ae-\u017f]+").fullmatch
     # The model's alphabet: printable bytes stand for themselves, the others for 256 and up.
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
 
-    class Remembered(dict):
-        def __init__(self, encode: Callable) -> None:
-            super().__init__()
-            self.encode = encode
-
-        def __missing__(self, text):
-            ids = self.encode(text)
-            if len(text) <= 64:
-                if len(self) >= MAX_WORDS:
-                    self.clear()
-                self[text] = ids
-            return ids
-
     def encode_part(part: str) -> bytes:
         symbols = part if part.isascii() else part.encode().decode("latin-1").translate(letters)
         return _packed(map(number, tokenize(symbols)))
 
-    parts = Remembered(encode_part)
+    parts = Remembered(encode_part, REMEMBERED_BYTES)
 
     def encode_stretch(stretch: bytes) -> bytes:
         text = stretch.decode()
@@ -86,7 +76,7 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
             return b"".join(map(parts.__getitem__, split(text.lower())))
         return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    stretches = Remembered(encode_stretch)
+    stretches = Remembered(encode_stretch, REMEMBERED_BYTES)
     return lambda text: b"".join(map(stretches.__getitem__, text.encode().split()))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import posixpath
 from collections.abc import Iterable, Iterator
 
@@ -42,12 +43,24 @@ class Workspace:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system.
+
+    Worker processes serve many tasks in turn, and what the largest one needed stays with them otherwise.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library needs it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 16 << 20
            ) -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that ``column`` holds about ``max_bytes`` at most in each.
 
     A value longer than that comes alone; nothing is dropped or shortened.
     """
+    give_back_memory()
     for batch in batches:
         start = 0
         while start < batch.num_rows:
@@ -56,3 +69,4 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 16 <
                 rows = (rows + 1) // 2
             yield batch.slice(start, rows)
             start += rows
+    give_back_memory()
