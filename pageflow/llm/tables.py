@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pageflow.session import scratch_dir
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows that an executor hands to a Python worker at a time. Texts and sets of n-grams are large, and their
+#: batches lie outside the executor's heap.
+TEXTS_IN_BATCH = 1000
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -33,7 +39,12 @@ class Workspace:
     def store(self, df: DataFrame, name: str = "table") -> DataFrame:
         self._count += 1
         path = posixpath.join(self.root, f"{self._count:03d}-{name}")
-        df.write.parquet(path)
+        batch_rows = self.spark.conf.get(BATCH_ROWS)
+        self.spark.conf.set(BATCH_ROWS, min(TEXTS_IN_BATCH, int(batch_rows)))
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(BATCH_ROWS, batch_rows)
         self._made[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
