@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from pageflow.schemas import RAW_METRICS
@@ -37,9 +38,17 @@ def observe_nulls(df: DataFrame, columns: list[str] = NOT_NULL_COLUMNS) -> tuple
     return df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), seen
 
 
+def observed(seen: Observation) -> dict[str, int]:
+    """What a finished job observed; empty where it found no rows on the way and left out the rest of its plan."""
+    try:
+        return seen.get
+    except Py4JJavaError:  # raised for an observation without values
+        return {}
+
+
 def observed_checks(spark: SparkSession, seen: Observation, columns: list[str] = NOT_NULL_COLUMNS) -> DataFrame:
     """The rows of ``not_null_checks`` from counts that a finished job observed."""
-    counts = seen.get
+    counts = observed(seen)
     return spark.createDataFrame([(c, counts.get(c, 0), not counts.get(c, 0)) for c in columns],
                                  "column_name string, failures long, passed boolean")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from pageflow.functions.names import FILE_PREFIX, FILE_SUFFIX
 from pageflow.operators import flatten as FL, paging as P
+from pageflow.operators.quality import observed
 from pageflow.plans.params import table
 from pageflow.plans.refresh import LANDING_FOLDER
 from pageflow.plans.zones import Zones
@@ -25,7 +26,8 @@ def paged_report_ingest(spark: SparkSession, tables_dir: str, zones: Zones | Non
         seen, F.count(F.lit(1)).alias("responses"), F.count_if(~good).alias("failed"),
         F.count_if(good & ~F.col("usable")).alias("unreadable"))
     read = W.stage(read, zones.staging("responses"))
-    counts = [seen.get.get(c, 0) for c in ("responses", "failed", "unreadable")]
+    found = observed(seen)
+    counts = [found.get(c, 0) for c in ("responses", "failed", "unreadable")]
     spark.createDataFrame([counts], "responses long, failed long, unreadable long").write.mode("append").parquet(
         zones.path("audit", "paged_responses"))
 

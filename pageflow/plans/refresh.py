@@ -157,12 +157,13 @@ def landing_to_raw(spark: SparkSession, tables_dir: str, clock: datetime | None
     processed_at = run_clock(spark, clock)
     files = table(spark, tables_dir, "report_files").select("file_path", "property_id", "body")
     seen = Observation()
-    docs = L.with_name_parts(L.parse_documents(files)).observe(
-        seen, F.count(F.lit(1)).alias("documents"), F.count_if(~F.col("valid")).alias("invalid_documents"))
-    raw = flatten_newest(docs, processed_at)
+    docs = L.with_name_parts(L.parse_documents(files))
+    totals = [F.count(F.lit(1)).alias("documents"), F.count_if(~F.col("valid")).alias("invalid_documents")]
+    raw = flatten_newest(docs.observe(seen, *totals), processed_at)
     raw_zone.write_raw(raw, zones.raw, mode="overwrite", partition_by=("property_id", "report_date"))
-    counts = (seen.get.get("documents", 0), seen.get.get("invalid_documents", 0), processed_at)
-    (spark.createDataFrame([counts], "documents long, invalid_documents long, processed_at timestamp")
+    # Counted while flattening; only where no document is valid, in a pass of its own.
+    counts = Q.observed(seen) or docs.agg(*totals).first().asDict()
+    (spark.createDataFrame([(counts["documents"], counts["invalid_documents"], processed_at)], "documents long, invalid_documents long, processed_at timestamp")
      .write.mode("append").parquet(zones.path("audit", "landing_to_raw")))
     return read_property_raw(spark, zones.raw)
 

@@ -46,11 +46,12 @@ def test_the_stream_takes_the_same_documents(spark, files):
     assert {r.property_id for r in rows} == {0, len(INVALID) + 1}
 
 
-def test_invalid_documents_are_counted(spark, files):
-    zones = Zones.fresh(spark, "test-count")
-    refresh.landing_to_raw(spark, files, zones=zones)
-    counts = spark.read.parquet(zones.path("audit", "landing_to_raw")).first()
-    assert (counts.documents, counts.invalid_documents) == (len(INVALID) + 2, len(INVALID))
+def test_invalid_documents_are_counted(spark, files, tmp_path):
+    for folder, valid in ((files, 2), (write_files(spark, tmp_path, INVALID), 0)):
+        zones = Zones.fresh(spark, "test-count")
+        refresh.landing_to_raw(spark, folder, zones=zones)
+        counts = spark.read.parquet(zones.path("audit", "landing_to_raw")).first()
+        assert (counts.documents, counts.invalid_documents) == (len(INVALID) + valid, len(INVALID))
 
 
 def test_discovered_types(spark, tmp_path):
