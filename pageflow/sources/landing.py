@@ -118,6 +118,6 @@ def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_landing_text(spark: SparkSession, root: str, glob: str, files_per_batch: int) -> DataFrame:
     """New landing files below the root as a stream of whole texts."""
-    df = (spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
-          .text(f"{root.rstrip('/')}/{glob}"))
+    df = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+          .text(f"{root.rstrip('/')}/{glob}", wholetext=True))
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("text"))

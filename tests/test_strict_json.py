@@ -26,7 +26,7 @@ def write_files(spark, folder, bodies):
 
 @pytest.fixture(scope="module")
 def files(spark, tmp_path_factory):
-    return write_files(spark, tmp_path_factory.mktemp("files"), [GOOD, *INVALID, f" {GOOD}\n"])
+    return write_files(spark, tmp_path_factory.mktemp("files"), [GOOD, *INVALID, GOOD.replace(",", ",\n ")])
 
 
 def test_only_whole_objects_are_valid(spark, files):
