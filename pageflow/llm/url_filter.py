@@ -1,7 +1,7 @@
 """URL filter by a tree of path templates for each host.
 
 The paths of a host form a tree of segments. Numbers inside a segment become a
-wildcard, as do the rare segments of a place with many different ones, and
+wildcard. Level by level, so do the rare segments of a place with many different ones, and
 branches whose labelled shares do not differ significantly are merged. A template
 is rejected when the share of blocked urls among its labelled ones, smoothed
 towards none, is high enough. Labels are the verdicts of explicit rules, and
@@ -14,11 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pageflow.llm.tables import read_table
+from pageflow.llm.tables import Workspace, read_table
 
 #: (host, beginning of the path, verdict). A rule holds for the host and all of its subdomains.
 RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
          ("net", "/es/", "block"), ("net", "/fr/", "block"))
+#: Levels of the tree of paths; deeper segments count as one.
+LEVELS = 8
+#: Stand for a number and for merged segments. No path holds these characters, as they end it.
+NUMBER, MERGED = "#", "?"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -63,39 +67,44 @@ def _follows(part: str, place: str) -> Column:
     return (F.col(f"{part}.n") == 0) & ((labelled == 0) | (labelled * 2 > F.col(f"{place}.parts")))
 
 
-def path_templates(urls: DataFrame, most_segments: int = 50, similar: float = 2.0) -> DataFrame:
-    """``host``, ``first``, ``rest`` and what they count in: ``template``, ``labelled``, ``blocked``.
+def path_templates(urls: DataFrame, most_segments: int = 50, similar: float = 2.0,
+                   levels: int = LEVELS) -> DataFrame:
+    """``host``, ``general`` and what they count in: ``template``, ``labelled``, ``blocked``.
 
-    ``urls`` has ``host``, ``first`` and ``rest`` (the path's first segment and what follows,
-    numbers as wildcards) and ``blocked`` (1, 0 or null). A place with over ``most_segments``
-    different segments is variable: those with less than an even share of its urls become a
-    wildcard, and frequent ones stay. Labelled ones must also be like their place, within
-    ``similar`` standard errors, and unlabelled ones join labelled ones only where most are labelled.
-    A labelled branch that is like its host is merged into the wildcard branch however frequent it is.
+    ``urls`` has ``host``, ``general`` (the path, with ``#`` for its numbers) and ``blocked`` (1, 0 or null).
+    The tree of each host is built from its root, one level of segments at a time; segments that become one
+    wildcard share the levels below. What lies below the last of ``levels`` counts as one segment.
+
+    Labelled segments of a place are merged if their blocked share is like that of the place, within ``similar``
+    standard errors. A place with over ``most_segments`` different segments is variable: unlabelled ones with less
+    than an even share of its urls are merged too, but join labelled ones only where most are labelled.
     """
-    def summed(parts: DataFrame, part: str, place: str, *keys: str) -> DataFrame:
-        return parts.groupBy(*keys).agg(F.struct(
-            F.count("*").alias("parts"), F.count_if(F.col(f"{part}.n") > 0).alias("labelled_parts"),
-            *(F.sum(f"{part}.{c}").alias(c) for c in ("urls", "n", "k"))).alias(place))
-
-    leaves = urls.groupBy("host", "first", "rest").agg(F.struct(
-        F.count("*").alias("urls"), F.count("blocked").alias("n"),
-        F.coalesce(F.sum("blocked"), F.lit(0)).alias("k")).alias("leaf"))
-    branches = summed(leaves, "leaf", "branch", "host", "first")
-    hosts = summed(branches, "branch", "site", "host")
-    any_branch = _alike("branch", "site", similar) | (
-        _rare("branch", "site", most_segments) & _follows("branch", "site"))
-    any_leaf = _rare("leaf", "branch", most_segments) & (
-        _alike("leaf", "branch", similar) | _follows("leaf", "branch"))
-    # The wildcard for numbers looks the same as one for merged segments, but counts on its own.
-    named = (leaves.join(branches, ["host", "first"]).join(hosts, "host")
-             .select("host", "first", "rest", "leaf", any_branch.alias("any_branch"), any_leaf.alias("any_leaf"))
-             .withColumn("template", F.concat_ws(
-                 "/", F.lit(""), F.when(F.col("any_branch"), "*").otherwise(F.col("first")),
-                 F.when(F.col("any_leaf"), "*").otherwise(F.col("rest")))))
-    keys = ["host", "template", "any_branch", "any_leaf"]
-    totals = named.groupBy(*keys).agg(F.sum("leaf.n").alias("labelled"), F.sum("leaf.k").alias("blocked"))
-    return named.join(totals, keys).select("host", "first", "rest", "template", "labelled", "blocked")
+    counts = ("urls", "n", "k")
+    work = Workspace(urls.sparkSession, "url-templates")
+    segments = F.split("general", "/", levels + 1)
+    paths = work.store(
+        urls.groupBy("host", "general").agg(F.count("*").alias("urls"), F.count("blocked").alias("n"),
+                                            F.coalesce(F.sum("blocked"), F.lit(0)).alias("k"))
+        .select("*", segments.alias("segments"), F.get(segments, F.lit(0)).alias("node")))
+    deepest = paths.agg(F.max(F.size("segments"))).first()[0] or 0
+    for level in range(1, deepest):
+        placed = paths.withColumn("segment", F.get("segments", F.lit(level)))
+        parts = placed.where("segment is not null").groupBy("host", "node", "segment").agg(
+            F.struct(*(F.sum(c).alias(c) for c in counts)).alias("part"))
+        places = parts.groupBy("host", "node").agg(F.struct(
+            F.count("*").alias("parts"), F.count_if(F.col("part.n") > 0).alias("labelled_parts"),
+            *(F.sum(f"part.{c}").alias(c) for c in counts)).alias("place"))
+        merged = parts.join(places, ["host", "node"]).where(
+            _alike("part", "place", similar) | (_rare("part", "place", most_segments) & _follows("part", "place")))
+        step = F.when(F.col("merged"), MERGED).otherwise(F.col("segment"))
+        paths = work.store(
+            placed.join(merged.select("host", "node", "segment", F.lit(True).alias("merged")),
+                        ["host", "node", "segment"], "left")
+            .withColumn("node", F.when(F.col("segment").isNull(), F.col("node")).otherwise(
+                F.concat("node", F.lit("/"), step))).select(*paths.columns))
+    totals = paths.groupBy("host", "node").agg(F.sum("n").alias("labelled"), F.sum("k").alias("blocked"))
+    return paths.select("host", "general", "node").join(totals, ["host", "node"]).select(
+        "host", "general", F.translate("node", NUMBER + MERGED, "**").alias("template"), "labelled", "blocked")
 
 
 def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -108,18 +117,15 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     that is null or has no ``://`` has an empty host and path. Ids may be null or repeat.
     """
     url = F.col(url_col)
-    numbers = r"[0-9]+"
     parsed = (pages.select(F.col(id_col), url_host(url).alias("host"), url_path(url).alias("path"))
               .withColumn("fits", fitting_rule(F.col("host"), F.col("path"), rules))
-              .withColumn("general", F.regexp_replace("path", numbers, "*"))
-              .withColumn("first", F.regexp_extract("general", "(?s)^/?([^/]*)", 1))
-              .withColumn("rest", F.regexp_extract("general", "(?s)^/?[^/]*/?(.*)$", 1))
+              .withColumn("general", F.regexp_replace("path", "[0-9]+", NUMBER))
               .withColumn("blocked", F.when(F.col("fits").isNotNull(),
                                             (F.col("fits.verdict") == "block").cast("int"))))
-    templates = path_templates(parsed.select("host", "first", "rest", "blocked")).select(
-        "host", "first", "rest", "template", (F.col("blocked") / (F.col("labelled") + strength)).alias("purity"))
+    templates = path_templates(parsed.select("host", "general", "blocked")).select(
+        "host", "general", "template", (F.col("blocked") / (F.col("labelled") + strength)).alias("purity"))
     learned = F.when(F.col("purity") >= reject_from, "block").otherwise("allow")
-    return (parsed.join(templates, ["host", "first", "rest"])
+    return (parsed.join(templates, ["host", "general"])
             .select(id_col, "host", "path", F.col("fits.rule").alias("rule"),
                     F.coalesce(F.col("fits.verdict"), learned).alias("verdict"), "template", "purity"))
 

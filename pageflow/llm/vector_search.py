@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from pageflow.llm.tables import Workspace, read_table
 
@@ -51,6 +51,32 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
+def query_parts(queries: list[int], pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first part and the number of parts that the queries of each cell are dealt to.
+
+    Queries of near cells visit much the same cells, so they share parts of about ``BLOCK_QUERIES``. Cells are
+    taken in a chain, each followed by the nearest one left.
+    """
+    order, left = [], list(range(len(queries)))
+    while left:
+        here = pivots[order[-1]] if order else pivots[0]
+        order.append(min(left, key=lambda i: float(((pivots[i] - here)**2).sum())))
+        left.remove(order[-1])
+    number = np.array(queries, np.int64)[order]
+    before = np.cumsum(number) - number
+    first, parts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    first[order] = before // BLOCK_QUERIES
+    parts[order] = np.maximum(before + number - 1, before) // BLOCK_QUERIES - before // BLOCK_QUERIES + 1
+    return first, parts
+
+
+def copies_to_visitors(data: DataFrame, asked: DataFrame) -> DataFrame:
+    """A copy of each row for every part of the queries that visits its block of its cell, and no other."""
+    # The alias makes it a column of its own, so that the result can be grouped together with ``asked``.
+    visited = asked.select("cell", "block", F.col("part").alias("part")).distinct()
+    return data.join(visited, ["cell", "block"])
+
+
 def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id_col: str = "vec_id",
                        vector_col: str = "embedding", scale: int = 1024) -> DataFrame:
     """The ``k`` highest inner products of each query row with all other rows.
@@ -85,7 +111,8 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id_col: str =
     radius = np.array([c["radius"] for c in cells], float)
     blocks = -(-size // BLOCK_ROWS)
     queries = placed.where(is_query)
-    query_blocks = -(-queries.count() // BLOCK_QUERIES) or 1
+    asking = {r["cell"]: r["count"] for r in queries.groupBy("cell").count().collect()}
+    first_part, parts = query_parts([asking.get(int(c), 0) for c in cell], pivots[cell])
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,18 +128,22 @@ def top_inner_products(vectors: DataFrame, is_query, k: int = 10, id_col: str =
             who, where = np.repeat(who, blocks[where]), np.repeat(where, blocks[where])
             new = np.r_[True, (who[1:] != who[:-1]) | (where[1:] != where[:-1])][:len(who)]
             start = np.maximum.accumulate(np.where(new, np.arange(len(who)), 0)) if len(who) else who
-            taken = batch.select(["row", "id", "v"]).take(pa.array(who))
+            taken = batch.select(["row", "id", "v", "part"]).take(pa.array(who))
             yield pa.RecordBatch.from_arrays(
                 [*taken.columns, pa.array(cell[where]), pa.array(np.arange(len(who)) - start)],
-                names=["row", "id", "v", "cell", "block"])
-
-    part = F.pmod(F.xxhash64("row"), F.lit(query_blocks)).alias("part")
-    asked = (queries.mapInArrow(visits, "row long, id long, v array<long>, cell long, block long")
-             .select("*", part))
-    by_cell = F.create_map(*(F.lit(int(x)) for pair in zip(cell, blocks) for x in pair)) if cells else F.lit(None)
-    count = F.element_at(by_cell, F.col("cell").cast("int")) if cells else F.lit(1)
-    data = placed.select("row", "id", "v", "cell", F.pmod(F.xxhash64("row"), count).alias("block"),
-                         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
+                names=["row", "id", "v", "part", "cell", "block"])
+
+    def of_cell(values: np.ndarray, default: int) -> Column:
+        """A number for the row's own cell; there are only as many as pivots."""
+        pairs = [F.lit(int(x)) for pair in zip(cell, values) for x in pair]
+        return F.element_at(F.create_map(*pairs), F.col("cell").cast("int")) if pairs else F.lit(default)
+
+    part = of_cell(first_part, 0) + F.pmod(F.xxhash64("row"), of_cell(parts, 1))
+    asked = work.store(queries.withColumn("part", part)
+                       .mapInArrow(visits, "row long, id long, v array<long>, part long, cell long, block long"),
+                       "asked")
+    data = copies_to_visitors(
+        placed.select("row", "id", "v", "cell", F.pmod(F.xxhash64("row"), of_cell(blocks, 1)).alias("block")), asked)
 
     def solve(left: pa.Table, right: pa.Table) -> pa.Table:
         ids, own = right.column("id").to_numpy(), right.column("row").to_numpy()

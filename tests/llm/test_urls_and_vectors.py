@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pageflow.llm import vector_search
-from pageflow.llm.url_filter import RULES, judge_urls, judged_pages
-from pageflow.llm.vector_search import nearest_embeddings, top_inner_products
+from pageflow.llm.url_filter import RULES, judge_urls, judged_pages, path_templates
+from pageflow.llm.vector_search import copies_to_visitors, nearest_embeddings, query_parts, top_inner_products
 
 
 def judged(url):
@@ -65,6 +67,58 @@ def test_many_segments_do_not_spread_a_verdict(spark):
     assert blocked == {u for u in urls if "/es/" in u or "/fr/" in u or u.endswith("c.org/user/ak") or "d.org" in u}
 
 
+def test_variable_segments_share_what_lies_below(spark):
+    names = [a + b for a in "abcdefghij" for b in "klmnopq"]
+    urls = [f"http://a.org/user/{name}/{page}" for name in ("anna", "bob", *names) for page in ("posts", "about/me")]
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    out = {urls[r["page_id"]]: r["template"] for r in judge_urls(df, rules=[]).collect()}
+    assert out["http://a.org/user/anna/posts"] == out["http://a.org/user/bob/posts"] == "/user/*/posts"
+    assert set(out.values()) == {"/user/*/posts", "/user/*/about/me"}
+
+
+def plain_templates(rows, most, similar, levels):
+    """The same tree, built place by place from the root."""
+    template = {}
+
+    def grow(node, paths, level):
+        parts = defaultdict(list)
+        for path, general, blocked in paths:
+            if len(path) > level:
+                parts[path[level]].append((path, general, blocked))
+            else:
+                template[general] = node
+        counts = {s: (len(p), sum(b is not None for *_, b in p), sum(b or 0 for *_, b in p)) for s, p in parts.items()}
+        urls, n, k = (sum(c) for c in zip(*counts.values())) if counts else (0, 0, 0)
+        labelled = sum(c[1] > 0 for c in counts.values())
+        below = defaultdict(list)
+        for segment, (u, own_n, own_k) in counts.items():
+            usual = (k + 1) / (n + 2)
+            alike = own_n > 0 and abs(own_k / own_n - k / n) <= similar * math.sqrt(usual * (1 - usual) / own_n)
+            follows = own_n == 0 and (labelled == 0 or labelled * 2 > len(counts))
+            rare = len(counts) > most and u * most < urls
+            below["?" if alike or rare and follows else segment] += parts[segment]
+        for segment, inside in below.items():
+            grow(f"{node}/{segment}", inside, level + 1)
+
+    grow("", [(general.split("/", levels), general, blocked) for general, blocked in rows], 1)
+    return template
+
+
+@pytest.mark.parametrize("levels", [2, 8])
+def test_templates_equal_a_plain_tree(spark, levels):
+    rng = random.Random(levels)
+    rows = [("/" + "/".join(rng.choice("abcdefgh#"[:rng.choice((3, 9))]) for _ in range(rng.randrange(5))),
+             rng.choice((None, None, 0, 1, 1))) for _ in range(600)]
+    rows += [("/a//b/", 1), ("/a//b", None), ("/" * 12, 0)]
+    df = spark.createDataFrame([("h", *r) for r in rows], "host string, general string, blocked int")
+    got = {r["general"]: r for r in path_templates(df, most_segments=4, levels=levels).collect()}
+    want = plain_templates(rows, 4, 2.0, levels)
+    assert {g: r["template"] for g, r in got.items()} == {g: t.translate({35: "*", 63: "*"}) for g, t in want.items()}
+    for general, row in got.items():
+        same = [b for g, b in rows if want[g] == want[general] and b is not None]
+        assert (row["labelled"], row["blocked"]) == (len(same), sum(same))
+
+
 def test_pages_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url").collect()
@@ -104,6 +158,22 @@ def test_top_products(spark, monkeypatch, block_rows):
     assert top_inner_products(df.limit(3), F.col("id") == 0).count() == 2
 
 
+def test_vectors_are_copied_only_to_queries_that_visit_them(spark):
+    data = spark.range(60).selectExpr("id as row", "id % 3 as cell", "id % 2 as block")
+    visits = [(0, 0, 0), (0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 0, 7)]  # cell, block and part of the queries
+    asked = spark.createDataFrame(visits, "cell long, block long, part long")
+    got = sorted((r["row"], r["part"]) for r in copies_to_visitors(data, asked).collect())
+    assert got == sorted((i, part) for i in range(60) for cell, block, part in set(visits)
+                         if (i % 3, i % 2) == (cell, block))
+
+
+def test_queries_of_near_cells_share_parts(monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 10)
+    first, parts = query_parts([5, 25, 4, 0], np.array([[0.0], [9.0], [1.0], [20.0]]))
+    assert (first.tolist(), parts.tolist()) == ([0, 0, 0, 3], [1, 4, 1, 1])
+    assert [len(x) for x in query_parts([], np.zeros((0, 2)))] == [0, 0]
+
+
 def test_embeddings_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding").collect()]
