@@ -1,8 +1,10 @@
 """Streaming jobs over collected hits, arriving in ``received_at`` order.
 
 Every job first keeps the earliest arrival of each ``hit_id``: a batch's
-copies collapse to their first arrival, and ids stored by earlier batches
-are dropped, so a copy that comes hours later is suppressed.
+copies collapse to their first arrival, and ids seen in earlier batches
+are dropped, so a copy that comes hours later is suppressed. The ids seen are
+keyed state of the stream: a batch looks up only its own ids, and the
+state's changes are saved with the stream's checkpoint.
 
 Built-in watermarks follow the largest event time seen, and a client clock
 months ahead would push them past every window still open. Here windows are
@@ -14,6 +16,7 @@ are reported separately as provisional.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
@@ -24,7 +27,9 @@ from pageflow.functions.parsing import (
 from pageflow.operators import hits as H, report as R, sessions as S
 from pageflow.plans.zones import Zones
 from pageflow.schemas import HITS, HIT_COLUMNS
-from pageflow.streaming.runner import read_output, read_store, run_available, write_batch
+from pageflow.streaming.runner import (
+    keyed_state, read_batch, read_output, read_store, run_available, write_batch,
+)
 
 FIRSTS = T.StructType(HITS.fields + [T.StructField("batch_id", T.LongType())])
 PROGRESS = T.StructType([T.StructField("arrived_until", T.TimestampType()),
@@ -44,6 +49,19 @@ def _as_utc(value: datetime | None) -> datetime | None:
     return value.astimezone(timezone.utc)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each batch's hits whose ``hit_id`` came in no earlier batch, as their first arrival.
+
+    For streams in update mode, which pass on the ids that a batch holds. The time of a batch is the same
+    for all of its rows and when it is run again, so an id is new where its first and its last batch have one time.
+    """
+    others = [c for c in HIT_COLUMNS if c not in ("hit_id", "received_at")]
+    seen = (stream.select(*HIT_COLUMNS, F.current_timestamp().alias("batch_at"))
+            .groupBy("hit_id").agg(F.min(F.struct("received_at", *others)).alias("first"),
+                                   F.min("batch_at").alias("seen_from"), F.max("batch_at").alias("seen_until")))
+    return seen.where("seen_from = seen_until").select("hit_id", "first.*").select(*HIT_COLUMNS)
+
+
 class ArrivalJob:
     """Shared state of one streaming job: first arrivals and arrival progress."""
 
@@ -53,22 +71,14 @@ class ArrivalJob:
         self.firsts = zones.path("state", "first_arrivals")
         self.progress = zones.path("state", "progress")
 
-    def new_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """This batch's hits not seen before, one per ``hit_id``, stored and read back.
-
-        The stored ids are probed with the batch's ids (a semi-join, whose
-        small batch side adaptive execution broadcasts when it fits), so only
-        re-sent ids leave the scan of the store and the store itself is not
-        shuffled; the batch then drops those few ids.
-        """
-        earlier = (read_store(self.spark, self.firsts, FIRSTS)
-                   .where(F.col("batch_id") < batch_id).select("hit_id"))
-        first = H.first_arrivals(batch.select(*HIT_COLUMNS))
-        seen = earlier.join(first.select("hit_id"), "hit_id", "left_semi")
-        fresh = first.join(seen, "hit_id", "left_anti")
-        write_batch(fresh, self.firsts, batch_id)
-        return (read_store(self.spark, self.firsts, FIRSTS)
-                .where(F.col("batch_id") == batch_id).drop("batch_id"))
+    def run(self, stream: DataFrame, handler: Callable[[DataFrame, int], None]) -> None:
+        """Hands the new hits of each batch, stored and read back, to ``handler``."""
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            write_batch(batch, self.firsts, batch_id)
+            handler(read_batch(self.spark, self.firsts, HITS, batch_id), batch_id)
+
+        with keyed_state(self.spark):
+            run_available(first_arrivals(stream), self.zones.checkpoints, handle, mode="update")
 
     def advance(self, fresh: DataFrame, batch_id: int):
         """Records how far arrivals have come; returns (before, after) this batch."""
@@ -88,7 +98,7 @@ class ArrivalJob:
 def dedupe_hits(spark: SparkSession, stream: DataFrame, zones: Zones) -> DataFrame:
     """Passes each hit once, as its first arrival; returns everything passed so far."""
     job = ArrivalJob(spark, zones)
-    run_available(stream, zones.checkpoints, lambda b, i: job.new_arrivals(b, i))
+    job.run(stream, lambda fresh, batch_id: None)
     return job.all_firsts().select(*HIT_COLUMNS)
 
 
@@ -106,8 +116,7 @@ def _closing_job(spark, stream, zones, accept, deadline, finish):
                                          T.StructField("deadline_day", T.DateType()),
                                          T.StructField("batch_id", T.LongType())])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = job.new_arrivals(batch, batch_id)
+    def handle(fresh: DataFrame, batch_id: int) -> None:
         kept = (fresh.where(accept).withColumn("deadline", deadline)
                 .withColumn("deadline_day", utc_date("deadline")))
         write_batch(kept, pending, batch_id, ("deadline_day",))
@@ -123,7 +132,7 @@ def _closing_job(spark, stream, zones, accept, deadline, finish):
         rows = rows.where(F.col("deadline") <= F.lit(after))
         write_batch(finish(rows), closed, batch_id)
 
-    run_available(stream, zones.checkpoints, handle)
+    job.run(stream, handle)
     last = _as_utc(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0])
     rows = read_store(spark, pending, schema)
     still_open = rows if last is None else rows.where(F.col("deadline") > F.lit(last))
@@ -230,8 +239,7 @@ def sessionize(spark: SparkSession, stream: DataFrame, zones: Zones,
         return (stored.where((F.col("batch_id") == last) & ~F.col("closed"))
                 .select(*VISIT_COLUMNS))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = job.new_arrivals(batch, batch_id)
+    def handle(fresh: DataFrame, batch_id: int) -> None:
         _, after = job.advance(fresh, batch_id)
         if after is None:
             return
@@ -240,7 +248,7 @@ def sessionize(spark: SparkSession, stream: DataFrame, zones: Zones,
                               gap_s)
         write_batch(merged.withColumn("closed", F.col("ended_at") < F.lit(hi)), store, batch_id)
 
-    run_available(stream, zones.checkpoints, handle)
+    job.run(stream, handle)
     stored = read_store(spark, store, VISITS)
     last = stored.agg(F.max("batch_id")).first()[0]
     if last is None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
@@ -10,17 +11,17 @@ from pyspark.sql.utils import AnalysisException
 
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None] | None = None,
-                  sink: dict | None = None) -> None:
+                  sink: dict | None = None, mode: str = "append") -> None:
     """Processes everything available now, then stops.
 
     ``handler(batch, batch_id)`` runs per micro-batch (``foreachBatch``);
     otherwise ``sink`` gives a file sink's ``format``, ``path`` and
-    ``partitionBy``. The checkpoint records which input each batch read, so a
+    ``partitionBy``. ``mode`` is the output mode of a handled stream. The checkpoint records which input each batch read, so a
     rerun with no new input adds nothing.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if handler is not None:
-        writer = writer.foreachBatch(handler)
+        writer = writer.outputMode(mode).foreachBatch(handler)
     else:
         writer = (writer.format(sink.get("format", "parquet")).option("path", sink["path"])
                   .outputMode("append"))
@@ -32,14 +33,46 @@ def run_available(stream: DataFrame, checkpoint: str,
         raise query.exception()
 
 
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def keyed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state on executors' disks and save only each batch's changes."""
+    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def _nothing_stored(err: AnalysisException) -> bool:
+    """Whether a read failed only for want of a folder or of files in it; any other failure must surface."""
+    return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """A batch-keyed store read back, or an empty frame when nothing is stored yet."""
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not _nothing_stored(err):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def read_batch(spark: SparkSession, path: str, schema, batch_id: int) -> DataFrame:
+    """One batch of a store, without looking at the others; empty when it has no rows."""
+    return read_store(spark, f"{path}/batch_id={batch_id}", schema)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Stores one batch's rows under ``batch_id=<id>``, replacing an earlier try of it."""
     out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -51,5 +84,7 @@ def read_output(spark: SparkSession, path: str) -> DataFrame | None:
     """Rows a job emitted batch by batch, or None when it has emitted none."""
     try:
         return spark.read.option("basePath", path).parquet(path).drop("batch_id")
-    except AnalysisException:
+    except AnalysisException as err:
+        if not _nothing_stored(err):
+            raise
         return None
