@@ -14,11 +14,12 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -30,6 +31,8 @@ CAPACITY = 4096
 GROUP_PIECES = 20_000
 #: Bytes that each of a tokenizer's two tables of known words may take, about.
 REMEMBERED_BYTES = 64 << 20
+#: Text encoded together. The more there is, the more of its words recur.
+TEXT_BYTES = 8 << 20
 
 
 def _packed(ids: Iterable[int]) -> bytes:
@@ -40,8 +43,8 @@ def _packed(ids: Iterable[int]) -> bytes:
     return numbers.tobytes()
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """A function from text to token ids, as little-endian unsigned 32-bit integers.
+def stretch_encoder(tokenizer_json: str) -> Remembered:
+    """Token ids of stretches of UTF-8 without white space, as little-endian unsigned 32-bit integers.
 
     For lower-casing tokenizers that never join text across white space. Each stretch
     between white space is encoded alone and remembered, as most stretches recur. A
@@ -76,8 +79,28 @@ def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
             return b"".join(map(parts.__getitem__, split(text.lower())))
         return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    stretches = Remembered(encode_stretch, REMEMBERED_BYTES)
-    return lambda text: b"".join(map(stretches.__getitem__, text.encode().split()))
+    return Remembered(encode_stretch, REMEMBERED_BYTES)
+
+
+def encode_texts(texts: pa.StringArray, stretches: Remembered, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts in one array, each text's followed by ``end_id``, and where each text's begin.
+
+    The latter has one more entry, the number of all ids. Each different stretch of the texts is looked up
+    once. A null text counts as empty.
+    """
+    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    first_word = words.offsets.to_numpy()
+    coded = words.flatten().dictionary_encode()
+    known = list(map(stretches.__getitem__, coded.dictionary.cast(pa.binary()).to_pylist()))
+    ends = np.cumsum([0, *map(len, known)]) // 4
+    ids = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(known), "<u4")))
+    found = ids.take(coded.indices)
+    starts = found.offsets.to_numpy()[first_word - first_word[0]] + np.arange(len(first_word))
+    out = np.full(starts[-1], end_id, "<u4")
+    inside = np.ones(len(out), bool)
+    inside[starts[1:] - 1] = False
+    out[inside] = found.flatten().to_numpy()
+    return out, starts
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
@@ -90,18 +113,17 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = plain.schema["id"].dataType.simpleString()
-    end, width = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_json)
-        for batch in slices(batches, "text", 4 << 20):
+        stretches = stretch_encoder(tokenizer_json)
+        for batch in slices(batches, "text", TEXT_BYTES):
             rows, piece, ids = [], [], []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                tokens = encode(text or "") + end
-                for k, start in enumerate(range(0, len(tokens), width)):
+            numbers, starts = encode_texts(batch.column("text"), stretches, end_id)
+            for row, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
+                for k, start in enumerate(range(first, last, capacity)):
                     rows.append(row)
                     piece.append(k)
-                    ids.append(tokens[start:start + width])
+                    ids.append(numbers[start:min(last, start + capacity)].tobytes())
             piece = np.array(piece, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(rows, pa.int64())), pa.array(piece.astype(np.int32)),

@@ -12,14 +12,15 @@ ids before it in its part, and the parts follow each other.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from pageflow.llm.packing import read_tokenizer, word_encoder
+from pageflow.llm.packing import TEXT_BYTES, encode_texts, read_tokenizer, stretch_encoder
+from pageflow.llm.remembered import Remembered
 from pageflow.llm.tables import Workspace, read_table, slices
 
 STRIPE_BYTES = 64 << 20
@@ -27,9 +28,9 @@ ROWS_INDEXED = 1000
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+def _stretches(tokenizer_json: str) -> Remembered:
     """One encoder for all tasks of a worker, with the words that it remembers."""
-    return word_encoder(tokenizer_json)
+    return stretch_encoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id",
@@ -42,14 +43,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
     """
     plain = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
              .repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id()))
-    end = np.array([end_id], "<u4").tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, before = _encoder(tokenizer_json), 0
-        for batch in slices(batches, "text", 4 << 20):
-            ids = [encode(text or "") + end for text in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)])
-            numbers = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+        stretches, before = _stretches(tokenizer_json), 0
+        for batch in slices(batches, "text", TEXT_BYTES):
+            ids, ends = encode_texts(batch.column("text"), stretches, end_id)
+            numbers = pa.array(ids.view("<i4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("part"), pa.array(before + ends[:-1]), pa.array(np.diff(ends)),
                  pa.ListArray.from_arrays(pa.array(ends, pa.int32()), numbers)],

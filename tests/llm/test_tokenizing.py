@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings, strategies as st
@@ -44,17 +46,31 @@ def test_encoding_equals_the_merges(ranks):
 
 def test_stretches_equal_the_whole_text():
     content = packing.read_tokenizer()
-    encode, whole = packing.word_encoder(content), Tokenizer.from_str(content)
+    stretches, whole = packing.stretch_encoder(content), Tokenizer.from_str(content)
     whole.encode_special_tokens = True
 
     @settings(max_examples=400, deadline=None)
-    @given(PARTS)
-    def same(text):
-        assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    @given(st.lists(PARTS | st.none(), min_size=1, max_size=4), st.integers(0, 3))
+    def same(texts, skipped):
+        column = pa.array(["left out"] * skipped + texts, pa.string()).slice(skipped)
+        ids, starts = packing.encode_texts(column, stretches, 1)
+        assert len(starts) == len(texts) + 1 and starts[-1] == len(ids)
+        for text, first, last in zip(texts, starts, starts[1:]):
+            assert ids[first:last].tolist() == [*whole.encode(text or "", add_special_tokens=False).ids, 1]
 
     same()
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(1, 12), max_size=9), st.integers(0, 30))
+def test_fullest_combination_equals_trying_all(lengths, room):
+    counts = np.bincount(lengths, minlength=31) if lengths else np.zeros(31, np.int64)
+    chosen = packing.fullest(counts, room)
+    sums = {sum(some) for n in range(len(lengths) + 1) for some in combinations(lengths, n)}
+    assert sum(chosen) == max(s for s in sums if s <= room)
+    assert not Counter(chosen) - Counter(lengths)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_encoded_documents(spark, data_root, ranks, tables):
     folder = os.path.join(data_root, tables)
