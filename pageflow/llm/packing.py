@@ -15,6 +15,7 @@ import re
 import sys
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from operator import attrgetter
 
 import numpy as np
@@ -43,9 +44,12 @@ def _packed(ids: Iterable[int]) -> bytes:
     return numbers.tobytes()
 
 
+@lru_cache(maxsize=1)
 def stretch_encoder(tokenizer_json: str) -> Remembered:
     """Token ids of stretches of UTF-8 without white space, as little-endian unsigned 32-bit integers.
 
+    All tasks of a worker share one encoder, with the words that it remembers.
+
     For lower-casing tokenizers that never join text across white space. Each stretch
     between white space is encoded alone and remembered, as most stretches recur. A
     stretch of Latin letters goes to the tokenizer's model directly, part by part; any other one

@@ -13,26 +13,18 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pageflow.llm.packing import TEXT_BYTES, encode_texts, read_tokenizer, stretch_encoder
-from pageflow.llm.remembered import Remembered
 from pageflow.llm.tables import Workspace, read_table, slices
 
 STRIPE_BYTES = 64 << 20
 ROWS_INDEXED = 1000
 
 
-@lru_cache(maxsize=1)
-def _stretches(tokenizer_json: str) -> Remembered:
-    """One encoder for all tasks of a worker, with the words that it remembers."""
-    return stretch_encoder(tokenizer_json)
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: str = "doc_id",
                       text_col: str = "text", end_id: int = 2) -> None:
     """Tokenises every text, adds ``end_id``, and writes the ids as new ORC files in ``path``.
@@ -45,7 +37,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
              .repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches, before = _stretches(tokenizer_json), 0
+        stretches, before = stretch_encoder(tokenizer_json), 0
         for batch in slices(batches, "text", TEXT_BYTES):
             ids, ends = encode_texts(batch.column("text"), stretches, end_id)
             numbers = pa.array(ids.view("<i4"))
