@@ -11,12 +11,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import sys
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,82 +20,92 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pageflow.llm.remembered import Remembered
 from pageflow.llm.tables import Workspace, read_table, slices
 
 CAPACITY = 4096
 #: Pieces packed together in one task. Each group leaves at most a few sequences unfilled.
 GROUP_PIECES = 20_000
-#: Bytes that each of a tokenizer's two tables of known words may take, about.
-REMEMBERED_BYTES = 64 << 20
+#: Words handed to the tokenizer's model together.
+WORDS_TOGETHER = 10_000
+#: Stretches whose letters are composed already and whose lower case has one letter for each.
+LATIN = "^[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]+$"
 #: Text encoded together. The more there is, the more of its words recur.
 TEXT_BYTES = 8 << 20
 
 
-def _packed(ids: Iterable[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    numbers = array("I", ids)
-    if sys.byteorder == "big":
-        numbers.byteswap()
-    return numbers.tobytes()
+class StretchEncoder:
+    """Token ids of stretches of text without white space.
+
+    For lower-casing tokenizers that never join text across white space and mark each word's last token.
+    Stretches of Latin letters are lower-cased and split into words together, and the tokenizer's model then
+    encodes each different word once. Any other stretch passes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.whole.encode_special_tokens = True  # their names in a text are ordinary text
+        # Only this part of the file is parsed again; its vocabulary is large.
+        splitter = tokenizer_json.split('"pre_tokenizer":', 1)[1].lstrip()
+        pattern = json.JSONDecoder().raw_decode(splitter)[0]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(f"\\n|{pattern}").findall
+        self.words = Tokenizer(self.whole.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.CharDelimiterSplit(" "),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.words.get_vocab().items() if token.endswith("</w>")]] = True
+
+    def encode_words(self, words: list[str]) -> pa.LargeListArray:
+        """Ids of lower-case words, each of them one match of the split pattern."""
+        parts = [np.array(self.words.encode_batch_fast([" ".join(words[i:i + WORDS_TOGETHER])])[0].ids, "<u4")
+                 for i in range(0, len(words), WORDS_TOGETHER)]
+        ids = np.concatenate([np.empty(0, "<u4"), *parts])
+        return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+
+    def encode(self, stretches: pa.StringArray) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of ids, and the place of each stretch's list among them."""
+        is_latin = pc.match_substring_regex(stretches, LATIN)
+        latin = pc.utf8_lower(stretches.filter(is_latin)).dictionary_encode()
+        # A line for each stretch, so that line breaks among the words tell where stretches end.
+        lines = "".join(f"{stretch}\n" for stretch in latin.dictionary.to_pylist())
+        words = pa.array(self.split(lines), pa.string()).dictionary_encode()
+        found, order = words.dictionary.to_pylist(), words.indices.to_numpy()
+        is_word = order != (found.index("\n") if found else 0)
+        ids = self.encode_words(found).take(pa.array(order[is_word]))
+        ends = ids.offsets.to_numpy()[np.append(0, np.cumsum(is_word)[~is_word])]
+        others = [self.whole.encode(stretch, add_special_tokens=False).ids
+                  for stretch in stretches.filter(pc.invert(is_latin)).to_pylist()]
+        lists = pa.concat_arrays([pa.LargeListArray.from_arrays(ends, ids.values),
+                                  pa.array(others, pa.large_list(pa.uint32()))])
+        place = np.empty(len(stretches), np.int64)
+        chosen = is_latin.to_numpy(zero_copy_only=False)
+        place[chosen] = latin.indices.to_numpy()
+        place[~chosen] = len(latin.dictionary) + np.arange(len(others))
+        return lists, place
 
 
 @lru_cache(maxsize=1)
-def stretch_encoder(tokenizer_json: str) -> Remembered:
-    """Token ids of stretches of UTF-8 without white space, as little-endian unsigned 32-bit integers.
+def stretch_encoder(tokenizer_json: str) -> StretchEncoder:
+    """The encoder that all tasks of a worker share."""
+    return StretchEncoder(tokenizer_json)
 
-    All tasks of a worker share one encoder, with the words that it remembers.
 
-    For lower-casing tokenizers that never join text across white space. Each stretch
-    between white space is encoded alone and remembered, as most stretches recur. A
-    stretch of Latin letters goes to the tokenizer's model directly, part by part; any other one
-    passes through the whole tokenizer.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    tokenize, number = tokenizer.model.tokenize, attrgetter("id")
-    # Only this part of the file is parsed again; its vocabulary is large.
-    splitter = tokenizer_json.split('"pre_tokenizer":', 1)[1].lstrip()
-    split = regex.compile(json.JSONDecoder().raw_decode(splitter)[0]["pretokenizers"][0]["pattern"]["Regex"]).findall
-    # Latin text is composed already, and lower case does not depend on neighbours there.
-    latin = re.compile("[!-~\u00a1-\u00ac\u00ae-\u017f]+").fullmatch
-    # The model's alphabet: printable bytes stand for themselves, the others for 256 and up.
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in plain)}
-
-    def encode_part(part: str) -> bytes:
-        symbols = part if part.isascii() else part.encode().decode("latin-1").translate(letters)
-        return _packed(map(number, tokenize(symbols)))
-
-    parts = Remembered(encode_part, REMEMBERED_BYTES)
-
-    def encode_stretch(stretch: bytes) -> bytes:
-        text = stretch.decode()
-        if stretch.isalpha():  # one word of ASCII letters
-            return parts[text.lower()]
-        if latin(text):
-            return b"".join(map(parts.__getitem__, split(text.lower())))
-        return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    return Remembered(encode_stretch, REMEMBERED_BYTES)
-
-
-def encode_texts(texts: pa.StringArray, stretches: Remembered, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.StringArray, encoder: StretchEncoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, each text's followed by ``end_id``, and where each text's begin.
 
-    The latter has one more entry, the number of all ids. Each different stretch of the texts is looked up
+    The latter has one more entry, the number of all ids. Each different stretch of the texts is encoded
     once. A null text counts as empty.
     """
-    words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    first_word = words.offsets.to_numpy()
-    coded = words.flatten().dictionary_encode()
-    known = list(map(stretches.__getitem__, coded.dictionary.cast(pa.binary()).to_pylist()))
-    ends = np.cumsum([0, *map(len, known)]) // 4
-    ids = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(known), "<u4")))
-    found = ids.take(coded.indices)
-    starts = found.offsets.to_numpy()[first_word - first_word[0]] + np.arange(len(first_word))
+    stretches = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    first = stretches.offsets.to_numpy()
+    # Text without any white space around it gives empty stretches, which have no ids.
+    coded = stretches.flatten().dictionary_encode()
+    lists, place = encoder.encode(coded.dictionary)
+    found = lists.take(pa.array(place[coded.indices.to_numpy()]))
+    starts = found.offsets.to_numpy()[first - first[0]] + np.arange(len(first))
     out = np.full(starts[-1], end_id, "<u4")
     inside = np.ones(len(out), bool)
     inside[starts[1:] - 1] = False
@@ -119,10 +125,10 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     id_type = plain.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches = stretch_encoder(tokenizer_json)
+        encoder = stretch_encoder(tokenizer_json)
         for batch in slices(batches, "text", TEXT_BYTES):
             rows, piece, ids = [], [], []
-            numbers, starts = encode_texts(batch.column("text"), stretches, end_id)
+            numbers, starts = encode_texts(batch.column("text"), encoder, end_id)
             for row, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):
                 for k, start in enumerate(range(first, last, capacity)):
                     rows.append(row)

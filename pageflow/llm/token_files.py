@@ -37,9 +37,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
              .repartitionByRange("id").sortWithinPartitions("id").withColumn("part", F.spark_partition_id()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stretches, before = stretch_encoder(tokenizer_json), 0
+        encoder, before = stretch_encoder(tokenizer_json), 0
         for batch in slices(batches, "text", TEXT_BYTES):
-            ids, ends = encode_texts(batch.column("text"), stretches, end_id)
+            ids, ends = encode_texts(batch.column("text"), encoder, end_id)
             numbers = pa.array(ids.view("<i4"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("part"), pa.array(before + ends[:-1]), pa.array(np.diff(ends)),
