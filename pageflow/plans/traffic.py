@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pageflow.functions.parsing import utc_date
-from pageflow.operators import approx, hits as H, marketing as M, report as R, sessions as S, specs as SP
+from pageflow.operators import approx, hits as H, marketing as M, navigation, report as R, sessions as S, specs as SP
 from pageflow.plans.params import clock_date, report_day, span, table
 from pageflow.plans.zones import Zones
 
@@ -156,6 +156,12 @@ def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.exit_pages(S.sessionize(firsts), firsts)
 
 
+def page_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often one page is followed by another within a visit."""
+    cols = ["hit_id", "property_id", "user_id", "ts", "event_name", "page_path"]
+    return navigation.page_flow(session_hits(hits_table(spark, tables_dir), cols))
+
+
 def channel_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits, users and ratios per property and channel group."""
     return M.channel_groups(S.session_table(session_hits(hits_table(spark, tables_dir))))
