@@ -26,7 +26,7 @@ from pageflow.llm.tables import read_table, slices
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes that each table of remembered results may take, about.
-REMEMBERED_BYTES = 80 << 20
+REMEMBERED_BYTES = 160 << 20
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from pageflow.llm.tables import Workspace, read_table, slices
+from pageflow.llm.tables import Workspace, gathered, read_table
 
 CAPACITY = 4096
 #: Pieces packed together in one task. Each group leaves at most a few sequences unfilled.
@@ -30,7 +30,7 @@ WORDS_TOGETHER = 10_000
 #: Stretches whose letters are composed already and whose lower case has one letter for each.
 LATIN = "^[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]+$"
 #: Text encoded together. The more there is, the more of its words recur.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 9 << 20
 
 
 class StretchEncoder:
@@ -126,7 +126,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = stretch_encoder(tokenizer_json)
-        for batch in slices(batches, "text", TEXT_BYTES):
+        for batch in gathered(batches, "text", TEXT_BYTES):
             rows, piece, ids = [], [], []
             numbers, starts = encode_texts(batch.column("text"), encoder, end_id)
             for row, (first, last) in enumerate(zip(starts[:-1].tolist(), starts[1:].tolist())):

@@ -81,3 +81,22 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 16 <
             yield batch.slice(start, rows)
             start += rows
     give_back_memory()
+
+
+def gathered(batches: Iterable[pa.RecordBatch], column: str, bytes_together: int) -> Iterator[pa.RecordBatch]:
+    """Joins small record batches and cuts large ones, so that ``column`` holds one to two times ``bytes_together``.
+
+    Only the last batch has less, and a longer value comes alone.
+    """
+    def joined() -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.column(column).nbytes
+            if size >= bytes_together:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+        if held:
+            yield pa.concat_batches(held)
+
+    return slices(joined(), column, 2 * bytes_together)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pageflow.llm.packing import TEXT_BYTES, encode_texts, read_tokenizer, stretch_encoder
-from pageflow.llm.tables import Workspace, read_table, slices
+from pageflow.llm.tables import Workspace, gathered, read_table
 
 STRIPE_BYTES = 64 << 20
 ROWS_INDEXED = 1000
@@ -38,7 +38,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, id_col: s
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = stretch_encoder(tokenizer_json), 0
-        for batch in slices(batches, "text", TEXT_BYTES):
+        for batch in gathered(batches, "text", TEXT_BYTES):
             ids, ends = encode_texts(batch.column("text"), encoder, end_id)
             numbers = pa.array(ids.view("<i4"))
             yield pa.RecordBatch.from_arrays(
