@@ -27,6 +27,8 @@ CAPACITY = 4096
 GROUP_PIECES = 20_000
 #: Words handed to the tokenizer's model together.
 WORDS_TOGETHER = 10_000
+#: Words and their ids that a worker keeps from one batch to the next, at most.
+KNOWN_BYTES = 48 << 20
 #: Stretches whose letters are composed already and whose lower case has one letter for each.
 LATIN = "^[!-~\u00a1-\u00ac\u00ae-\u012f\u0131-\u017f]+$"
 #: Text encoded together. The more there is, the more of its words recur.
@@ -38,7 +40,7 @@ class StretchEncoder:
 
     For lower-casing tokenizers that never join text across white space and mark each word's last token.
     Stretches of Latin letters are lower-cased and split into words together, and the tokenizer's model then
-    encodes each different word once. Any other stretch passes through the whole tokenizer.
+    encodes each word that is not known yet. Any other stretch passes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -57,24 +59,41 @@ class StretchEncoder:
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.words.get_vocab().items() if token.endswith("</w>")]] = True
-
-    def encode_words(self, words: list[str]) -> pa.LargeListArray:
-        """Ids of lower-case words, each of them one match of the split pattern."""
-        parts = [np.array(self.words.encode_batch_fast([" ".join(words[i:i + WORDS_TOGETHER])])[0].ids, "<u4")
-                 for i in range(0, len(words), WORDS_TOGETHER)]
+        self.forget()
+
+    def encode_words(self, words: pa.StringArray) -> tuple[pa.LargeListArray, np.ndarray]:
+        """Lists of ids, and the place of each word's list among them.
+
+        Words are lower-case and different, each of them one match of the split pattern.
+        """
+        place = pc.fill_null(pc.index_in(words, self.known_words), -1).to_numpy().astype(np.int64)
+        is_new = place < 0
+        new = words.filter(pa.array(is_new))
+        parts = [np.array(self.words.encode_batch_fast([" ".join(new[i:i + WORDS_TOGETHER].to_pylist())])[0].ids, "<u4")
+                 for i in range(0, len(new), WORDS_TOGETHER)]
         ids = np.concatenate([np.empty(0, "<u4"), *parts])
-        return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+        new_ids = pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(self.ends_word[ids]) + 1), ids)
+        place[is_new] = len(self.known_words) + np.arange(len(new))
+        lists = pa.concat_arrays([self.known_ids, new_ids])
+        self.known_words, self.known_ids = pa.concat_arrays([self.known_words, new]), lists
+        if self.known_words.nbytes + lists.nbytes > KNOWN_BYTES:
+            self.forget()
+        return lists, place
+
+    def forget(self) -> None:
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, stretches: pa.StringArray) -> tuple[pa.LargeListArray, np.ndarray]:
         """Lists of ids, and the place of each stretch's list among them."""
         is_latin = pc.match_substring_regex(stretches, LATIN)
         latin = pc.utf8_lower(stretches.filter(is_latin)).dictionary_encode()
         # A line for each stretch, so that line breaks among the words tell where stretches end.
-        lines = "".join(f"{stretch}\n" for stretch in latin.dictionary.to_pylist())
+        lines = "\n".join([*latin.dictionary.to_pylist(), ""])
         words = pa.array(self.split(lines), pa.string()).dictionary_encode()
-        found, order = words.dictionary.to_pylist(), words.indices.to_numpy()
-        is_word = order != (found.index("\n") if found else 0)
-        ids = self.encode_words(found).take(pa.array(order[is_word]))
+        order = words.indices.to_numpy()
+        is_word = order != pc.index(words.dictionary, "\n").as_py()
+        known, place = self.encode_words(words.dictionary)
+        ids = known.take(pa.array(place[order[is_word]]))
         ends = ids.offsets.to_numpy()[np.append(0, np.cumsum(is_word)[~is_word])]
         others = [self.whole.encode(stretch, add_special_tokens=False).ids
                   for stretch in stretches.filter(pc.invert(is_latin)).to_pylist()]
