@@ -116,8 +116,11 @@ def read_landing_text(spark: SparkSession, root: str) -> DataFrame:
                      F.col("value").alias("text"))
 
 
-def stream_landing_text(spark: SparkSession, root: str, glob: str, files_per_batch: int) -> DataFrame:
-    """New landing files below the root as a stream of whole texts."""
+def stream_landing_text(spark: SparkSession, root: str, folders: str, files_per_batch: int) -> DataFrame:
+    """New landing files in these folders below the root as a stream of whole texts.
+
+    The pattern names folders, which are listed whole; one that names files would look up each of them alone.
+    """
     df = (spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-          .text(f"{root.rstrip('/')}/{glob}", wholetext=True))
+          .text(f"{root.rstrip('/')}/{folders}", wholetext=True, pathGlobFilter="*.json"))
     return df.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"), F.col("value").alias("text"))

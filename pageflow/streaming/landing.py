@@ -10,16 +10,16 @@ from pageflow.plans.zones import Zones
 from pageflow.schemas import RAW, RAW_COLUMNS, REPORT_ROWS
 from pageflow.sources import catalog
 from pageflow.sources.landing import documents_from_text, stream_landing_text
-from pageflow.streaming.runner import read_store, run_available, write_batch
+from pageflow.streaming.runner import read_store, run_available, small_files, write_batch
 
-LANDING_GLOB = "landing/ga_events/*/*.json"
+LANDING_FOLDERS = "landing/ga_events/*"
 RESTATED_DATABASE = "analytics_raw"
 RESTATED_TABLE = f"{RESTATED_DATABASE}.ga_events_restated"
 
 
 def landing_stream(spark: SparkSession, root: str, files_per_batch: int = 50) -> DataFrame:
     """Landing documents as a stream: one row per file with path, property and rows."""
-    return documents_from_text(stream_landing_text(spark, root, LANDING_GLOB, files_per_batch))
+    return documents_from_text(stream_landing_text(spark, root, LANDING_FOLDERS, files_per_batch))
 
 
 def incremental_ingest(spark: SparkSession, landing_root: str, zones: Zones,
@@ -30,10 +30,10 @@ def incremental_ingest(spark: SparkSession, landing_root: str, zones: Zones,
     so a rerun with no new files adds nothing and a restart repeats nothing.
     Returns the raw zone read back.
     """
+    out = zones.path("raw_incremental")
     docs = landing_stream(spark, landing_root, files_per_batch)
     rows = FL.flatten_report(docs.where(~F.col("corrupt")), F.current_timestamp(),
                              keep=["file_path", "property_id"])
-    out = zones.path("raw_incremental")
     run_available(rows, zones.checkpoints, sink={"path": out, "partitionBy": ["date"]})
     schema = T.StructType([T.StructField("file_path", T.StringType()),
                            T.StructField("property_id", T.LongType())] + RAW.fields)
@@ -54,10 +54,11 @@ def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
                  files_per_batch: int = 50, table_name: str | None = None) -> DataFrame:
     """Keeps the raw zone equal to the newest valid fetch of each property and day.
 
-    Valid documents are kept by report date. A batch recomputes the winner of
-    each day it touches from every document seen so far, and rewrites only
-    the days whose winner changed: an older fetch arriving late changes
-    nothing, and a day whose newest fetch is empty loses its partition.
+    Valid documents are kept by report date. Only a document of the batch can
+    take over a day, so a batch compares names and fetch times with those
+    kept for its own dates, reads the rows of its own winners alone, and
+    rewrites just their days: an older fetch arriving late changes nothing,
+    and a day whose newest fetch is empty loses its partition.
     """
     store = zones.path("state", "documents")
     table_name = table_name or zones.table(RESTATED_TABLE)
@@ -75,29 +76,24 @@ def restate_days(spark: SparkSession, landing_root: str, zones: Zones,
                 .where(F.col("report_date").isNotNull())
                 .select("file_path", "property_id", "fetched_at", "rows", "report_date"))
         write_batch(docs, store, batch_id, ("report_date",))
-        seen = read_store(spark, store, DOC_STORE).where(F.col("batch_id") <= batch_id)
-        touched = seen.where(F.col("batch_id") == batch_id).select(*day).distinct()
-        # The batch's report dates (at most one per document of the batch)
-        # prune the store to those dates' folders before the semi-join, so a
-        # batch reads the fetches of its own days, not every stored document.
-        dates = [r[0] for r in touched.select("report_date").distinct().collect()]
+        arrived = read_store(spark, store, DOC_STORE, f"report_date=*/batch_id={batch_id}")
+        dates = [r[0] for r in arrived.select("report_date").distinct().collect()]
         if not dates:
             return
-        candidates = (seen.where(F.col("report_date").isin(*dates))
-                      .join(touched, day, "left_semi").withColumn("valid", F.lit(True)))
-        now = L.newest_valid(candidates, ["file_path", "rows"])
-        before = L.newest_valid(candidates.where(F.col("batch_id") < batch_id), ["file_path"])
-        changed = (now.join(before.select(*day, F.col("file_path").alias("_was")), day, "left")
-                   .where(F.col("_was").isNull() | (F.col("_was") != F.col("file_path"))))
-        changed = changed.checkpoint()
+        # Only the folders of the batch's own dates are listed, however much is stored.
+        seen = read_store(spark, store, DOC_STORE, *[f"report_date={d.isoformat()}" for d in dates])
+        known = seen.where(F.col("batch_id") <= batch_id).withColumn("valid", F.lit(True))
+        newest = L.newest_valid(known, ["file_path", "batch_id"]).where(F.col("batch_id") == batch_id)
+        changed = arrived.join(newest.select(*day, "file_path"), [*day, "file_path"], "left_semi")
         rows = FL.flatten_report(changed, F.current_timestamp(), keep=day)
         rows.select(*columns).write.insertInto(table_name, overwrite=True)
         # Days whose newest document holds no rows: their partitions are dropped.
-        empty = changed.where(F.coalesce(F.size("rows"), F.lit(0)) == 0).select(*day)
-        for p, d in empty.collect():
-            spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS PARTITION "
-                      f"(property_id={int(p)}, report_date='{d.isoformat()}')")
+        empty = changed.where(F.coalesce(F.size("rows"), F.lit(0)) == 0).select(*day).collect()
+        if empty:
+            gone = ", ".join(f"PARTITION (property_id={int(p)}, report_date='{d.isoformat()}')" for p, d in empty)
+            spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS {gone}")
 
-    run_available(landing_stream(spark, landing_root, files_per_batch), zones.checkpoints, handle)
+    with small_files(spark):
+        run_available(landing_stream(spark, landing_root, files_per_batch), zones.checkpoints, handle)
     return spark.table(table_name).select(
         "property_id", "report_date", *RAW_COLUMNS)

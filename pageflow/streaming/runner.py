@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
@@ -40,11 +40,15 @@ STATE_CONF = {
 }
 
 
+# A batch of many small files is looked up by a few tasks; by default every file is a task of its own.
+SMALL_FILES_CONF = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
+
+
 @contextmanager
-def keyed_state(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state on executors' disks and save only each batch's changes."""
-    before = {name: spark.conf.get(name, None) for name in STATE_CONF}
-    for name, value in STATE_CONF.items():
+def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold for what is started inside."""
+    before = {name: spark.conf.get(name, None) for name in conf}
+    for name, value in conf.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -53,15 +57,28 @@ def keyed_state(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def keyed_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams started inside keep their state on executors' disks and save only each batch's changes."""
+    return settings(spark, STATE_CONF)
+
+
+def small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Streams and reads started inside expect many small files."""
+    return settings(spark, SMALL_FILES_CONF)
+
+
 def _nothing_stored(err: AnalysisException) -> bool:
     """Whether a read failed only for want of a folder or of files in it; any other failure must surface."""
     return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-def read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A batch-keyed store read back, or an empty frame when nothing is stored yet."""
+def read_store(spark: SparkSession, path: str, schema, *folders: str) -> DataFrame:
+    """A batch-keyed store read back, or an empty frame when nothing is stored yet.
+
+    With ``folders`` (names or patterns below the store), only these are listed and read.
+    """
     try:
-        return spark.read.schema(schema).option("basePath", path).parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/{f}" for f in folders] or [path])
     except AnalysisException as err:
         if not _nothing_stored(err):
             raise
