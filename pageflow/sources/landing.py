@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pageflow.functions.names import PROPERTY_FOLDER_PATTERN
 from pageflow.operators.landing import parse_documents
+from pageflow.session import settings
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
+# What a Python worker gets at a time. A document can hold a whole report, so the usual 10,000 may be gigabytes.
+FEW_DOCUMENTS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16",
+                 "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
+
 WRITTEN = T.StructType([T.StructField("file_path", T.StringType()),
                         T.StructField("bytes", T.LongType()),
                         T.StructField("written", T.BooleanType())])
@@ -35,7 +40,7 @@ def _document_writer(root: str):
         import re as _re
         import uuid
 
-        import pandas as pd
+        import pyarrow as pa
         import pyarrow.fs as pafs
 
         if root.startswith("/") or _re.match(r"^file:", root):
@@ -43,11 +48,11 @@ def _document_writer(root: str):
         else:
             fs, base = pafs.FileSystem.from_uri(root)
             base = base.rstrip("/")
-        for pdf in batches:
+        for batch in batches:
             sizes, written = [], []
-            for rel, body in zip(pdf["file_path"], pdf["body"]):
-                data = body.encode("utf-8")
-                target = f"{base}/{rel.lstrip('/')}"
+            for rel, body in zip(batch.column("file_path"), batch.column("body")):
+                data = body.as_buffer()
+                target = f"{base}/{rel.as_py().lstrip('/')}"
                 parent, name = target.rsplit("/", 1)
                 info = fs.get_file_info(target)
                 if info.type != pafs.FileType.NotFound:
@@ -62,26 +67,32 @@ def _document_writer(root: str):
                 with fs.open_output_stream(tmp) as out:
                     out.write(data)
                 fs.move(tmp, target)
-                sizes.append(len(data))
+                sizes.append(data.size)
                 written.append(True)
-            yield pd.DataFrame({"file_path": pdf["file_path"], "bytes": sizes, "written": written})
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("file_path"), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
+                ["file_path", "bytes", "written"])
+        pa.default_memory_pool().release_unused()
     return write
 
 
 def write_landing(docs: DataFrame, root: str, manifest: str | None = None) -> DataFrame | None:
     """Stores each ``body`` as the file ``root/file_path``; runs as soon as called.
 
-    The writes are spread over the executors; an existing file of the same
-    name is kept as it is. When ``manifest`` names a folder, one row per
-    document (its byte size and whether this run wrote it) is appended there
-    as Parquet and returned; the list never passes through the driver.
+    The writes are spread over the executors, which hold a few documents at a
+    time; an existing file of the same name is kept as it is. When
+    ``manifest`` names a folder, one row per document (its byte size and
+    whether this run wrote it) is appended there as Parquet and returned; the
+    list never passes through the driver.
     """
-    out = docs.select("file_path", "body").mapInPandas(_document_writer(root), WRITTEN)
-    if manifest is None:
-        out.write.format("noop").mode("overwrite").save()
-        return None
-    out.write.mode("append").parquet(manifest)
-    return docs.sparkSession.read.schema(WRITTEN).parquet(manifest)
+    spark = docs.sparkSession
+    out = docs.select("file_path", "body").mapInArrow(_document_writer(root), WRITTEN)
+    with settings(spark, FEW_DOCUMENTS):
+        if manifest is None:
+            out.write.format("noop").mode("overwrite").save()
+            return None
+        out.write.mode("append").parquet(manifest)
+    return spark.read.schema(WRITTEN).parquet(manifest)
 
 
 def relative_path(file_uri, root: str):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
+from pageflow.session import settings
+
 
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None] | None = None,
@@ -44,19 +46,6 @@ STATE_CONF = {
 SMALL_FILES_CONF = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "64"}
 
 
-@contextmanager
-def settings(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Session settings that hold for what is started inside."""
-    before = {name: spark.conf.get(name, None) for name in conf}
-    for name, value in conf.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def keyed_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Streams started inside keep their state on executors' disks and save only each batch's changes."""
     return settings(spark, STATE_CONF)
