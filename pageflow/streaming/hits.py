@@ -22,7 +22,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from pageflow.functions.parsing import (
-    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, floor_micros, utc_date,
+    MICROS_PER_DAY, MICROS_PER_HOUR, MICROS_PER_SECOND, epoch_micros, floor_micros, hour_start, utc_date,
 )
 from pageflow.operators import hits as H, report as R, sessions as S
 from pageflow.plans.zones import Zones
@@ -49,25 +49,31 @@ def _as_utc(value: datetime | None) -> datetime | None:
     return value.astimezone(timezone.utc)
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
+def first_arrivals(stream: DataFrame, columns: list[str] = HIT_COLUMNS) -> DataFrame:
     """Each batch's hits whose ``hit_id`` came in no earlier batch, as their first arrival.
 
     For streams in update mode, which pass on the ids that a batch holds. The time of a batch is the same
     for all of its rows and when it is run again, so an id is new where its first and its last batch have one time.
+    Few hits are re-sent, so they are dealt out by id before they are sorted, not in the few tasks that read a file.
     """
-    others = [c for c in HIT_COLUMNS if c not in ("hit_id", "received_at")]
-    seen = (stream.select(*HIT_COLUMNS, F.current_timestamp().alias("batch_at"))
+    others = [c for c in columns if c not in ("hit_id", "received_at")]
+    seen = (stream.select(*columns, F.current_timestamp().alias("batch_at")).repartition("hit_id")
             .groupBy("hit_id").agg(F.min(F.struct("received_at", *others)).alias("first"),
                                    F.min("batch_at").alias("seen_from"), F.max("batch_at").alias("seen_until")))
-    return seen.where("seen_from = seen_until").select("hit_id", "first.*").select(*HIT_COLUMNS)
+    return seen.where("seen_from = seen_until").select("hit_id", "first.*").select(*columns)
 
 
 class ArrivalJob:
-    """Shared state of one streaming job: first arrivals and arrival progress."""
+    """Shared state of one streaming job: first arrivals and arrival progress.
 
-    def __init__(self, spark: SparkSession, zones: Zones):
+    State keeps the hits' columns up to ``until``. As a leading part of all columns, they are the same
+    whichever of them are compared to choose between copies that arrived together.
+    """
+
+    def __init__(self, spark: SparkSession, zones: Zones, until: str = HIT_COLUMNS[-1]):
         self.spark = spark
         self.zones = zones
+        self.schema = T.StructType(HITS.fields[:HIT_COLUMNS.index(until) + 1])
         self.firsts = zones.path("state", "first_arrivals")
         self.progress = zones.path("state", "progress")
 
@@ -75,10 +81,10 @@ class ArrivalJob:
         """Hands the new hits of each batch, stored and read back, to ``handler``."""
         def handle(batch: DataFrame, batch_id: int) -> None:
             write_batch(batch, self.firsts, batch_id)
-            handler(read_batch(self.spark, self.firsts, HITS, batch_id), batch_id)
+            handler(read_batch(self.spark, self.firsts, self.schema, batch_id), batch_id)
 
         with keyed_state(self.spark):
-            run_available(first_arrivals(stream), self.zones.checkpoints, handle, mode="update")
+            run_available(first_arrivals(stream, self.schema.names), self.zones.checkpoints, handle, mode="update")
 
     def advance(self, fresh: DataFrame, batch_id: int):
         """Records how far arrivals have come; returns (before, after) this batch."""
@@ -102,40 +108,34 @@ def dedupe_hits(spark: SparkSession, stream: DataFrame, zones: Zones) -> DataFra
     return job.all_firsts().select(*HIT_COLUMNS)
 
 
-def _closing_job(spark, stream, zones, accept, deadline, finish):
+def _closing_job(spark, stream, zones, until, accept, deadline, finish):
     """Runs a job whose groups close at a per-hit arrival ``deadline``.
 
-    Accepted hits are stored by deadline day; each batch emits, with
-    ``finish``, the groups whose deadline its arrivals passed. Returns the
-    emitted groups and, separately, the groups still open at the end.
+    Each batch emits, with ``finish``, the groups whose deadline its arrivals
+    passed, and hands the accepted hits of the others on to the next batch.
+    So a batch costs work in proportion to its hits and the open groups, not
+    to the history. Returns the emitted groups and, separately, the groups
+    still open at the end.
     """
-    job = ArrivalJob(spark, zones)
-    pending = zones.path("state", "accepted")
+    job = ArrivalJob(spark, zones, until)
+    pending = zones.path("state", "open")
     closed = zones.path("output", "closed")
-    schema = T.StructType(HITS.fields + [T.StructField("deadline", T.TimestampType()),
-                                         T.StructField("deadline_day", T.DateType()),
-                                         T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(job.schema.fields + [T.StructField("deadline", T.TimestampType())])
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        kept = (fresh.where(accept).withColumn("deadline", deadline)
-                .withColumn("deadline_day", utc_date("deadline")))
-        write_batch(kept, pending, batch_id, ("deadline_day",))
         before, after = job.advance(fresh, batch_id)
         if after is None:
             return
-        lo_day = before.date() if before is not None else None
-        rows = read_store(spark, pending, schema).where(F.col("batch_id") <= batch_id)
-        rows = rows.where(F.col("deadline_day") <= F.lit(after.date()))
-        if lo_day is not None:
-            rows = rows.where(F.col("deadline_day") >= F.lit(lo_day))
+        rows = fresh.where(accept).withColumn("deadline", deadline)
+        if before is not None:
             rows = rows.where(F.col("deadline") > F.lit(before))
-        rows = rows.where(F.col("deadline") <= F.lit(after))
-        write_batch(finish(rows), closed, batch_id)
+        rows = rows.unionByName(read_batch(spark, pending, schema, batch_id - 1))
+        write_batch(rows.where(F.col("deadline") > F.lit(after)), pending, batch_id)
+        write_batch(finish(rows.where(F.col("deadline") <= F.lit(after))), closed, batch_id)
 
     job.run(stream, handle)
-    last = _as_utc(read_store(spark, job.progress, PROGRESS).agg(F.max("arrived_until")).first()[0])
-    rows = read_store(spark, pending, schema)
-    still_open = rows if last is None else rows.where(F.col("deadline") > F.lit(last))
+    last = read_store(spark, job.progress, PROGRESS).agg(F.max("batch_id")).first()[0]
+    still_open = read_batch(spark, pending, schema, -1 if last is None else last)
     return read_output(spark, closed), finish(still_open)
 
 
@@ -148,7 +148,14 @@ def hourly_traffic(spark: SparkSession, stream: DataFrame, zones: Zones,
     close_us = MICROS_PER_HOUR + int(lateness.total_seconds()) * MICROS_PER_SECOND
     deadline = F.timestamp_micros(floor_micros("ts", MICROS_PER_HOUR) + F.lit(close_us))
     accept = F.col("received_at") < deadline
-    done, still_open = _closing_job(spark, stream, zones, accept, deadline, H.hourly_traffic)
+
+    def finish(rows: DataFrame) -> DataFrame:
+        # Each hit is there once, so that only users are counted as distinct.
+        return rows.groupBy("property_id", hour_start("ts").alias("window_start")).agg(
+            F.count(F.lit(1)).alias("hits"), F.count_if(F.col("event_name") == H.PAGE_VIEW).alias("page_views"),
+            F.count_distinct("user_id").alias("users"))
+
+    done, still_open = _closing_job(spark, stream, zones, "event_name", accept, deadline, finish)
     return still_open if done is None else done.unionByName(still_open)
 
 
@@ -165,10 +172,10 @@ def daily_report(spark: SparkSession, stream: DataFrame, zones: Zones,
     keys = ["property_id", "date", *R.REPORT_DIMENSIONS]
 
     def finish(rows: DataFrame) -> DataFrame:
-        s = S.sessionize(rows.select(*HIT_COLUMNS)).withColumn("date", utc_date("ts"))
+        s = S.sessionize(rows.drop("deadline")).withColumn("date", utc_date("ts"))
         return R.run_report(s, keys).select(*keys, *R.REPORT_METRICS)
 
-    done, still_open = _closing_job(spark, stream, zones, accept, deadline, finish)
+    done, still_open = _closing_job(spark, stream, zones, "medium", accept, deadline, finish)
     return still_open if done is None else done.unionByName(still_open)
 
 
