@@ -214,3 +214,26 @@ def test_merged_visit_summaries_equal_visits_of_all_hits(spark, seed, parts):
     merged = merge_visits(union, 1800)
     assert sorted(tuple(r) for r in merged.collect()) == \
         sorted(tuple(r) for r in summaries(df).collect())
+
+
+def test_visits_are_only_looked_for_in_requested_hits(spark):
+    from datetime import date
+
+    from pageflow.operators import specs as SP
+
+    specs = spark.createDataFrame(
+        [(1, 1, "2024-01-02", "2024-01-03", ["source"], ["sessions", "eventCount"], None),
+         (2, 1, "2024-01-05", "2024-01-05", ["source"], ["sessions", "eventCount"], None)],
+        "spec_id long, property_id long, start_date string, end_date string, dimensions array<string>, "
+        "metrics array<string>, row_limit long")
+    # One user's visits go on over midnight; another property has no request.
+    hits = spark.sql("""
+        SELECT id AS hit_id, IF(id % 10 = 9, 2L, 1L) AS property_id, id % 3 AS user_id, 'a' AS source, CAST(NULL AS STRING) AS medium,
+               timestamp'2024-01-01 00:00:00' + make_dt_interval(0, 0, id * 11) AS ts, 'page_view' AS event_name,
+               '/' AS page_path, 'mobile' AS device_category, 'NL' AS country FROM range(0, 900)""")
+    asked = SP.requested_hits(specs, hits, date(2024, 1, 31))
+    assert {(r[0], str(r[1])) for r in asked.selectExpr("property_id", "date(ts)").distinct().collect()} == {
+        (1, "2024-01-02"), (1, "2024-01-03"), (1, "2024-01-05")}
+    whole, part = (sorted(map(str, SP.report_by_spec(specs, S.sessionize(h), date(2024, 1, 31)).collect()))
+                   for h in (hits, asked))
+    assert whole == part and len(part) == 2
