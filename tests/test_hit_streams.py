@@ -62,3 +62,20 @@ def test_every_hit_passes_once_as_its_first_arrival_in_a_batch(spark, tmp_path):
         passed = SH.dedupe_hits(spark, SH.hit_stream(spark, folder), zones).collect()
         assert {r["hit_id"]: r["received_at"].astimezone(timezone.utc) for r in passed} == earliest
         assert len(passed) == len(earliest)
+
+
+def test_a_batch_hands_on_only_hits_of_open_days(spark, tmp_path):
+    zones, folder, first = Zones.fresh(spark, "hits-open"), str(tmp_path / "hits"), {}
+    names = [f.name for f in HITS.fields]
+    for rows in made_up_hits():
+        add_file(spark, folder, rows)
+        new = {}
+        for h in (dict(zip(names, row)) for row in rows):
+            if h["hit_id"] not in first and (h["hit_id"] not in new or h["received_at"] < new[h["hit_id"]]["received_at"]):
+                new[h["hit_id"]] = h
+        first |= new
+    SH.daily_report(spark, SH.hit_stream(spark, folder, files_per_batch=1000), zones)
+    latest = max(h["received_at"] for h in first.values())
+    still_open = {i for i, h in first.items() if h["ts"].replace(hour=0, minute=0) + timedelta(days=3) > latest}
+    kept = spark.read.parquet(zones.path("state", "open"))
+    assert {r["hit_id"] for r in kept.collect()} == still_open and 0 < len(still_open) < len(first)
