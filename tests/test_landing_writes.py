@@ -32,3 +32,18 @@ def test_documents_are_written_whole_and_kept(spark, tmp_path):
     again = LZ.write_landing(docs.selectExpr("file_path", "'other' AS body"), root, manifest=str(tmp_path / "again"))
     assert again.where("written").count() == 0
     assert (tmp_path / "zone/a/3.json").read_text(encoding="utf-8") == body * 4
+
+
+def test_retained_zones_keep_every_document_and_purge_old_ones(spark):
+    from datetime import date
+
+    from pageflow.plans.purge import RetainedZones
+    from pageflow.schemas import RAW
+
+    names = [f"landing/ga_events/property_id=1/ga4_events_2024-01-{d:02d}_20240131_0600{d:02d}.json" for d in range(1, 31)]
+    docs = spark.createDataFrame([(n, '{"rows": []}') for n in names], "file_path string, body string").coalesce(1)
+    run = RetainedZones(spark, "test-retained")
+    run.fill(docs, spark.createDataFrame([], RAW))
+    assert spark.read.text(run.zones.landing, wholetext=True, recursiveFileLookup=True).count() == 30
+    removed = run.purge(date(2024, 2, 10)).collect()
+    assert sorted(r["report_date"].day for r in removed) == list(range(1, 11)) and {r["removed"] for r in removed} == {1}
