@@ -49,24 +49,30 @@ def _as_utc(value: datetime | None) -> datetime | None:
     return value.astimezone(timezone.utc)
 
 
-def first_arrivals(stream: DataFrame, columns: list[str] = HIT_COLUMNS) -> DataFrame:
-    """Each batch's hits whose ``hit_id`` came in no earlier batch, as their first arrival.
+def with_new_ids(stream: DataFrame, columns: list[str] = HIT_COLUMNS) -> DataFrame:
+    """Each batch's hits and, as further rows with ``is_new``, those of its ids that came in no earlier batch.
+
+    So state holds bare ids, not hits, and all copies in a batch stay until its earliest is chosen.
+    """
+    new = stream.select("hit_id").dropDuplicates(["hit_id"]).withColumn("is_new", F.lit(True))
+    return stream.select(*columns).withColumn("is_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
+
+def first_arrivals(batch: DataFrame, columns: list[str] = HIT_COLUMNS) -> DataFrame:
+    """The first arrival of each new id in a batch from ``with_new_ids``.
 
-    For streams in update mode, which pass on the ids that a batch holds. The time of a batch is the same
-    for all of its rows and when it is run again, so an id is new where its first and its last batch have one time.
     Few hits are re-sent, so they are dealt out by id before they are sorted, not in the few tasks that read a file.
     """
     others = [c for c in columns if c not in ("hit_id", "received_at")]
-    seen = (stream.select(*columns, F.current_timestamp().alias("batch_at")).repartition("hit_id")
-            .groupBy("hit_id").agg(F.min(F.struct("received_at", *others)).alias("first"),
-                                   F.min("batch_at").alias("seen_from"), F.max("batch_at").alias("seen_until")))
-    return seen.where("seen_from = seen_until").select("hit_id", "first.*").select(*columns)
+    hit = F.when(~F.col("is_new"), F.struct("received_at", *others))
+    firsts = batch.repartition("hit_id").groupBy("hit_id").agg(F.max("is_new").alias("is_new"), F.min(hit).alias("first"))
+    return firsts.where("is_new").select("hit_id", "first.*").select(*columns)
 
 
 class ArrivalJob:
     """Shared state of one streaming job: first arrivals and arrival progress.
 
-    State keeps the hits' columns up to ``until``. As a leading part of all columns, they are the same
+    First arrivals keep the hits' columns up to ``until``. As a leading part of all columns, they are the same
     whichever of them are compared to choose between copies that arrived together.
     """
 
@@ -80,11 +86,11 @@ class ArrivalJob:
     def run(self, stream: DataFrame, handler: Callable[[DataFrame, int], None]) -> None:
         """Hands the new hits of each batch, stored and read back, to ``handler``."""
         def handle(batch: DataFrame, batch_id: int) -> None:
-            write_batch(batch, self.firsts, batch_id)
+            write_batch(first_arrivals(batch, self.schema.names), self.firsts, batch_id)
             handler(read_batch(self.spark, self.firsts, self.schema, batch_id), batch_id)
 
         with keyed_state(self.spark):
-            run_available(first_arrivals(stream, self.schema.names), self.zones.checkpoints, handle, mode="update")
+            run_available(with_new_ids(stream, self.schema.names), self.zones.checkpoints, handle)
 
     def advance(self, fresh: DataFrame, batch_id: int):
         """Records how far arrivals have come; returns (before, after) this batch."""

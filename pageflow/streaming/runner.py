@@ -13,17 +13,17 @@ from pageflow.session import settings
 
 def run_available(stream: DataFrame, checkpoint: str,
                   handler: Callable[[DataFrame, int], None] | None = None,
-                  sink: dict | None = None, mode: str = "append") -> None:
+                  sink: dict | None = None) -> None:
     """Processes everything available now, then stops.
 
     ``handler(batch, batch_id)`` runs per micro-batch (``foreachBatch``);
     otherwise ``sink`` gives a file sink's ``format``, ``path`` and
-    ``partitionBy``. ``mode`` is the output mode of a handled stream. The checkpoint records which input each batch read, so a
+    ``partitionBy``. The checkpoint records which input each batch read, so a
     rerun with no new input adds nothing.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if handler is not None:
-        writer = writer.outputMode(mode).foreachBatch(handler)
+        writer = writer.foreachBatch(handler)
     else:
         writer = (writer.format(sink.get("format", "parquet")).option("path", sink["path"])
                   .outputMode("append"))
@@ -39,6 +39,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would look up each one again when it is stored.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

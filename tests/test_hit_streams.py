@@ -79,3 +79,15 @@ def test_a_batch_hands_on_only_hits_of_open_days(spark, tmp_path):
     still_open = {i for i, h in first.items() if h["ts"].replace(hour=0, minute=0) + timedelta(days=3) > latest}
     kept = spark.read.parquet(zones.path("state", "open"))
     assert {r["hit_id"] for r in kept.collect()} == still_open and 0 < len(still_open) < len(first)
+
+
+def test_state_keeps_every_id_but_no_hit(spark, tmp_path):
+    zones, folder = Zones.fresh(spark, "hits-ids"), str(tmp_path / "hits")
+    for rows in made_up_hits():
+        add_file(spark, folder, rows)
+    SH.daily_report(spark, SH.hit_stream(spark, folder), zones)
+    state = spark.read.format("statestore").load(zones.checkpoints)
+    at = [f.name for f in HITS.fields].index("hit_id")
+    assert sorted(r["key"]["hit_id"] for r in state.collect()) == sorted({h[at] for rows in made_up_hits() for h in rows})
+    assert not {"page_path", "received_at"} & set(state.select("key.*", "value.*").columns)
+    assert "page_path" not in state.schema.json()
