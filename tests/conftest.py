@@ -35,7 +35,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def tables(data_root: str, name: str) -> str:
-    return os.path.join(data_root, name)

@@ -9,8 +9,6 @@ from pageflow.operators.audience import users_between
 from pageflow.plans.audience import AudienceStore, audience_rollup
 from pageflow.plans.zones import Zones
 
-from conftest import tables
-
 
 def hits_of(spark, rows):
     """Hits made up for the tests: (property, user, day of January 2024)."""
@@ -21,11 +19,11 @@ def hits_of(spark, rows):
 def test_periods_lie_within_five_percent_of_exact_counts(spark, data_root):
     for name in ("sf0.001", "odd"):
         users = defaultdict(set)
-        hits = spark.read.parquet(f"{tables(data_root, name)}/hits.parquet")
+        hits = spark.read.parquet(f"{data_root}/{name}/hits.parquet")
         for p, u, day in hits.selectExpr("property_id", "user_id", "date(ts)").distinct().collect():
             users[p, "week", day - timedelta(days=day.weekday())].add(u)
             users[p, "month", day.replace(day=1)].add(u)
-        got = {tuple(r)[:3]: r.users_estimate for r in audience_rollup(spark, tables(data_root, name)).collect()}
+        got = {tuple(r)[:3]: r.users_estimate for r in audience_rollup(spark, f"{data_root}/{name}").collect()}
         assert got.keys() == users.keys()
         assert all(abs(got[k] - len(users[k])) <= 0.05 * len(users[k]) for k in got)
 
